@@ -26,8 +26,15 @@ def _epoch() -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to the wall-clock time ``ts``."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    """Microseconds from 1970-01-01 00:00 to the wall-clock time ``ts``.
+
+    ``unix_timestamp`` reads a ``TIMESTAMP_NTZ`` as written, without a zone, and the
+    sub-second part comes from the seconds field. (``timestamp_diff`` on ``TIMESTAMP_NTZ``
+    would pass through the session zone and stretch across daylight-saving changes.)
+    """
+    whole = F.unix_timestamp(ts) * F.lit(1_000_000)
+    fraction = F.pmod((F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint"), F.lit(1_000_000))
+    return whole + fraction
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -36,7 +43,7 @@ def from_epoch_micros(micros: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def minutes_between(start: Column, end: Column) -> Column:
@@ -44,6 +51,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return micros_between(start, end) / float(MICROS_PER_MINUTE)
 
 
+def whole_days_between(start: Column, end: Column) -> Column:
+    """Whole 24-hour periods from ``start`` to ``end``, rounded down."""
+    return F.floor(micros_between(start, end) / F.lit(86_400_000_000)).cast("bigint")
+
+
 def weekday_name_of(weekday: Column) -> Column:
     """English name of a weekday number (Monday 0)."""
     return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), weekday + 1)

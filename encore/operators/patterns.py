@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.calendar import WEEKDAY_NAMES, hours, minutes, weekday_name_of
+from encore.functions.calendar import WEEKDAY_NAMES, hours, minutes, weekday_name_of, whole_days_between
 from encore.operators.prepare import LISTENER
 
 
@@ -29,7 +29,7 @@ def basic_stats(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
         F.min("end_time").alias("_first"),
         F.max("end_time").alias("_last"),
     )
-    days = F.timestamp_diff("DAY", F.col("_first"), F.col("_last"))
+    days = whole_days_between(F.col("_first"), F.col("_last"))
     total_hours = F.coalesce(hours(F.col("_ms")), F.lit(0.0))
     return agg.select(
         *keys,
