@@ -116,13 +116,13 @@ def enrichment_coverage(kept: DataFrame, tracks: DataFrame, artists: DataFrame,
     A track counts as matched for genres when its record exists and its first artist is known,
     even when that artist has no genres.
     """
-    played = kept.where(F.col("track_id").isNotNull()).select(*keys, "track_id").distinct()
+    played = kept.select(*keys, "track_id").distinct()
     genres = track_genres(tracks, artists).select("track_id", F.col("artist_found").alias("_g"))
     audio = audio_features.where(F.col("track_id").isNotNull()).select("track_id").distinct() \
         .withColumn("_f", F.lit(True))
     dim = genres.join(audio, "track_id", "full")
     matched = played.join(dim, "track_id", "left")
     return matched.groupBy(*keys).agg(
-        F.count("*").alias("distinct_tracks"),
+        F.count("track_id").alias("distinct_tracks"),
         F.count_if(F.coalesce(F.col("_g"), F.lit(False))).alias("tracks_with_genres"),
         F.count_if(F.coalesce(F.col("_f"), F.lit(False))).alias("tracks_with_features"))
