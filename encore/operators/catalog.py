@@ -60,11 +60,17 @@ def resolve_track_ids(songs: DataFrame, tracks: DataFrame) -> DataFrame:
 GRAM = 3
 
 
+def _substrings_of_length(text, k: int):
+    def at(i):
+        return F.substring(text, i, F.lit(k))
+    return at
+
+
 def _grams(text):
     """Every distinct substring of ``text`` of length 1 to GRAM, and the empty string."""
     n = F.length(text)
     per_len = [F.transform(F.sequence(F.lit(1), F.greatest(n - (k - 1), F.lit(1))),
-                           lambda i, k=k: F.substring(text, i, k)) for k in range(1, GRAM + 1)]
+                           _substrings_of_length(text, k)) for k in range(1, GRAM + 1)]
     return F.array_distinct(F.concat(F.array(F.lit("")), *per_len))
 
 
