@@ -91,17 +91,25 @@ def enrich_audio_features(plays: DataFrame, audio_features: DataFrame) -> DataFr
     return _attach(plays, dim, defaults)
 
 
-def enrich(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
-           audio_features: DataFrame) -> DataFrame:
-    """Genres and audio features with one join of the plays against a combined track dimension."""
+def track_dimension(tracks: DataFrame, artists: DataFrame, audio_features: DataFrame) -> DataFrame:
+    """One row per track id with its first artist's genres and its audio features."""
     genres = track_genres(tracks, artists).select("track_id", "genres")
-    audio = track_audio(audio_features)
-    dim = genres.join(audio, "track_id", "full")
+    return genres.join(track_audio(audio_features), "track_id", "full")
+
+
+def attach_track_dimension(plays: DataFrame, dim: DataFrame) -> DataFrame:
+    """Left-join a :func:`track_dimension` table; unmatched plays get empty genres and null audio."""
     defaults = {"genres": _empty_genres()}
     defaults.update({c: F.lit(None).cast("double" if c in _DOUBLE_AUDIO else "int") for c in AUDIO_COLUMNS})
     return _attach(plays, dim, defaults)
 
 
+def enrich(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
+           audio_features: DataFrame) -> DataFrame:
+    """Genres and audio features with one join of the plays against a combined track dimension."""
+    return attach_track_dimension(plays, track_dimension(tracks, artists, audio_features))
+
+
 def explode_genres(enriched: DataFrame) -> DataFrame:
     """One row per play and genre, dropping null and empty genres; each row keeps the full play."""
     columns = [c for c in enriched.columns if c != "genres"]

@@ -366,3 +366,15 @@ g AS (SELECT listener_id, year(end_time) AS year, month(end_time) AS month, coun
 SELECT b.listener_id, CAST(b.year AS INT) AS year, CAST(b.month AS INT) AS month, plays, hours_played,
        unique_artists, coalesce(g.ug, 0) AS unique_genres, discovery_ratio
 FROM b LEFT JOIN g ON g.listener_id = b.listener_id AND g.year = b.year AND g.month = b.month"""
+
+
+ENRICHED_PLAYS_SQL = f"""
+WITH {KEPT_CTE}, {DIMS_CTE},
+e AS (SELECT {PLAY_COLS}, coalesce(tg.genres, CAST([] AS VARCHAR[])) AS genres, {AUDIO_SELECT}
+      FROM kept k LEFT JOIN tg ON tg.track_id = k.track_id LEFT JOIN af ON af.track_id = k.track_id)
+SELECT *, {MOOD_CASE} AS mood, {CONTEXT_CASE} AS context FROM e"""
+
+
+def enriched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept plays with genres, audio features, mood and context, computed without saving."""
+    return inputs.fully_enriched(spark, data_dir)

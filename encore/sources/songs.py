@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.catalog import SONG, match_lyrics
+from encore.operators.prepare import with_row_index
 from encore.session import ensure_checkpoint_dir
 
 SONG_CATALOG = T.StructType([T.StructField("artistName", T.StringType()),
@@ -78,25 +79,6 @@ def read_saved_lyrics_info(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def with_row_index(df: DataFrame, name: str = "_idx") -> DataFrame:
-    """Add a dense 0-based row index without moving rows to one partition.
-
-    Each partition is counted, the (few) counts become offsets, and a row's index is its
-    partition's offset plus its position there. ``df`` must be materialised (read from storage)
-    so both passes see the same partitions.
-    """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
-        "_pid": F.shiftright(F.col("_mid"), 33),
-        "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
-    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    return (tagged.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(name, F.col("_offset") + F.col("_pos"))
-            .drop("_mid", "_pid", "_pos", "_offset"))
-
-
 def export_lyrics_info(songs: DataFrame, hits: DataFrame, path: str, batch_size: int = 10,
                        batches_per_commit: int = 100, max_commits: int | None = None) -> int:
     """Look up lyrics pages for every song not yet saved under ``path`` and append the results.
