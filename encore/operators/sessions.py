@@ -30,7 +30,7 @@ from encore.operators.prepare import LISTENER, PLAY_COLUMNS
 
 GAP_MINUTES = 30
 BUCKET_MINUTES = 60
-PLAY_ORDER = ["end_time", "artist_name", "track_name", "ms_played"]
+PLAY_ORDER = ["end_time", "artist_name", "track_name", "ms_played", "track_id"]
 
 # Session length bins in minutes, left-closed: [0, 15), [15, 30), ..., [240, infinity).
 LENGTH_BINS = [(0, "0-15min"), (15, "15-30min"), (30, "30-60min"),
@@ -71,7 +71,13 @@ def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
                    .over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     summary = summary.select(*keys, "_bucket", "_prev_last", "_b_opens", "_offset")
 
-    joined = inner.join(summary, [*keys, "_bucket"])
+    # A null-safe join adds no inferred not-null filters, so both branches keep the same plan
+    # below the (listener, bucket) exchange and Spark reuses that shuffle instead of repeating
+    # the scan.
+    s = summary.select(*[F.col(c).alias(f"_s_{c}") for c in summary.columns])
+    cond = [inner[c].eqNullSafe(s[f"_s_{c}"]) for c in [*keys, "_bucket"]]
+    joined = inner.join(s, cond).select(
+        *inner.columns, *[F.col(f"_s_{c}").alias(c) for c in ("_prev_last", "_b_opens", "_offset")])
     first_in_bucket = F.col("_gap_us").isNull()
     gap_us = F.when(first_in_bucket, micros_between(F.col("_prev_last"), F.col("end_time"))) \
         .otherwise(F.col("_gap_us"))

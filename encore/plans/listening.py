@@ -298,30 +298,3 @@ b AS (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY len DESC, s
 SELECT listener_id, CAST(len AS INT) AS longest_streak, s AS longest_streak_start, e AS longest_streak_end
 FROM b WHERE rn = 1"""
 
-
-def listener_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals, activity, streak, sessions and favourite artist per listener."""
-    from encore.operators import profiles, sessions
-
-    kept = inputs.kept(spark, data_dir)
-    return profiles.listener_overview(kept, sessions.session_summary(sessions.detect_sessions(kept)))
-
-
-def _listener_overview_sql() -> str:
-    from encore.plans.sessions import SESSION_TABLE_SQL
-
-    return f"""
-WITH {KEPT_CTE},
-t AS (SELECT listener_id, count(*) AS total_songs_played, sum(ms_played) / 3600000.0 AS total_listening_hours,
-             count(DISTINCT CAST(end_time AS DATE)) AS days_with_activity FROM kept GROUP BY 1),
-ls AS ({LONGEST_STREAK_SQL}),
-st AS ({SESSION_TABLE_SQL}),
-ss AS (SELECT listener_id, count(*) AS total_sessions, avg(length_minutes) AS avg_session_length FROM st GROUP BY 1),
-ta AS ({TOP_ARTISTS_BY_TIME_SQL})
-SELECT t.listener_id, t.total_songs_played, t.total_listening_hours, t.days_with_activity, ls.longest_streak,
-       ss.total_sessions, ss.avg_session_length, ta.artist_name AS top_artist
-FROM t LEFT JOIN ls ON ls.listener_id = t.listener_id LEFT JOIN ss ON ss.listener_id = t.listener_id
-LEFT JOIN ta ON ta.listener_id = t.listener_id AND ta.rank = 1"""
-
-
-LISTENER_OVERVIEW_SQL = _listener_overview_sql()

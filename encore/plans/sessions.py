@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import sessions as ses
 from encore.plans import inputs
-from encore.plans.listening import KEPT_CTE, WEEKDAYS_CTE
+from encore.operators import profiles
+from encore.plans.listening import KEPT_CTE, LONGEST_STREAK_SQL, TOP_ARTISTS_BY_TIME_SQL, WEEKDAYS_CTE
 
-ORDER = "end_time, artist_name NULLS FIRST, track_name NULLS FIRST, ms_played NULLS FIRST"
+ORDER = "end_time, artist_name NULLS FIRST, track_name NULLS FIRST, ms_played NULLS FIRST, track_id NULLS FIRST"
 
 
 def detect_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +158,23 @@ SELECT listener_id,
             ELSE 'mixed' END AS session_type,
        count(*) AS sessions
 FROM st GROUP BY 1, 2"""
+
+
+def listener_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals, activity, streak, sessions and favourite artist per listener."""
+    kept = inputs.kept(spark, data_dir)
+    return profiles.listener_overview(kept, ses.session_summary(ses.detect_sessions(kept)))
+
+
+LISTENER_OVERVIEW_SQL = f"""
+WITH {KEPT_CTE},
+t AS (SELECT listener_id, count(*) AS total_songs_played, sum(ms_played) / 3600000.0 AS total_listening_hours,
+             count(DISTINCT CAST(end_time AS DATE)) AS days_with_activity FROM kept GROUP BY 1),
+ls AS ({LONGEST_STREAK_SQL}),
+st AS ({SESSION_TABLE_SQL}),
+ss AS (SELECT listener_id, count(*) AS total_sessions, avg(length_minutes) AS avg_session_length FROM st GROUP BY 1),
+ta AS ({TOP_ARTISTS_BY_TIME_SQL})
+SELECT t.listener_id, t.total_songs_played, t.total_listening_hours, t.days_with_activity, ls.longest_streak,
+       ss.total_sessions, ss.avg_session_length, ta.artist_name AS top_artist
+FROM t LEFT JOIN ls ON ls.listener_id = t.listener_id LEFT JOIN ss ON ss.listener_id = t.listener_id
+LEFT JOIN ta ON ta.listener_id = t.listener_id AND ta.rank = 1"""
