@@ -47,8 +47,8 @@ def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
 
     plays = kept.withColumn("_bucket", F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)))
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    prev = F.lag("end_time").over(w_in)
-    inner = plays.withColumn("_gap_us", micros_between(prev, F.col("end_time")))
+    inner = plays.withColumn("_prev", F.lag("end_time").over(w_in))
+    inner = inner.withColumn("_gap_us", micros_between(F.col("_prev"), F.col("end_time"))).drop("_prev")
     inner = inner.withColumn(
         "_inner_breaks",
         F.sum(F.when(F.col("_gap_us") > threshold_us, 1).otherwise(0))

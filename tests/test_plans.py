@@ -52,5 +52,5 @@ def test_sessions_window_is_never_per_listener_only(spark):
     # The play-level window partitions by listener and time bucket; only the per-bucket
     # summary is windowed by listener alone.
     assert re.search(r"hashpartitioning\(listener_id#\d+L?, _bucket#\d+L?", text)
-    lag_windows = re.findall(r"Window \[lag\(end_time[^\n]*", text)
+    lag_windows = re.findall(r"Arguments: \[lag\(end_time[^\n]*", text)
     assert lag_windows and all("_bucket" in w for w in lag_windows)
