@@ -17,18 +17,20 @@ from encore.tables import read_table
 PLAY_COLS = "k.listener_id, k.end_time, k.artist_name, k.track_name, k.ms_played, k.track_id"
 
 # One record per dimension key, the least by value (nulls first), as the Spark side chooses.
+# Aggregates rather than windows pick it, so no filter of a later step is applied before the choice.
 DIMS_CTE = """
-t1 AS (SELECT track_id, artist_ids FROM (SELECT *, row_number() OVER (PARTITION BY track_id
-         ORDER BY artist_ids NULLS FIRST) AS rn FROM tracks WHERE track_id IS NOT NULL) WHERE rn = 1),
-a1 AS (SELECT artist_id, genres FROM (SELECT *, row_number() OVER (PARTITION BY artist_id
-         ORDER BY genres NULLS FIRST) AS rn FROM artists WHERE artist_id IS NOT NULL) WHERE rn = 1),
+t1 AS (SELECT track_id, first(artist_ids ORDER BY artist_ids NULLS FIRST) AS artist_ids
+       FROM tracks WHERE track_id IS NOT NULL GROUP BY track_id),
+a1 AS (SELECT artist_id, first(genres ORDER BY genres NULLS FIRST) AS genres
+       FROM artists WHERE artist_id IS NOT NULL GROUP BY artist_id),
 tg AS (SELECT t1.track_id, a1.genres, a1.artist_id IS NOT NULL AS artist_found
        FROM t1 LEFT JOIN a1 ON a1.artist_id = t1.artist_ids[1]),
-af AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY
+af AS (SELECT track_id, r.* FROM (SELECT track_id, first(struct_pack(danceability, energy, key, loudness, mode,
+         speechiness, acousticness, instrumentalness, liveness, valence, tempo) ORDER BY
          danceability NULLS FIRST, energy NULLS FIRST, key NULLS FIRST, loudness NULLS FIRST,
          mode NULLS FIRST, speechiness NULLS FIRST, acousticness NULLS FIRST,
-         instrumentalness NULLS FIRST, liveness NULLS FIRST, valence NULLS FIRST, tempo NULLS FIRST) AS rn
-       FROM audio_features WHERE track_id IS NOT NULL) WHERE rn = 1)"""
+         instrumentalness NULLS FIRST, liveness NULLS FIRST, valence NULLS FIRST, tempo NULLS FIRST) AS r
+       FROM audio_features WHERE track_id IS NOT NULL GROUP BY track_id))"""
 
 
 def _nn(c: str) -> str:
@@ -246,7 +248,7 @@ def mood_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mood_cols() -> str:
-    return ", ".join(f"coalesce(sum(ms_played) FILTER (WHERE mood = '{m}'), 0) / 60000.0 AS \"{m}\""
+    return ", ".join(f"coalesce(sum(CASE WHEN mood = '{m}' THEN ms_played END), 0) / 60000.0 AS \"{m}\""
                      for m in au.MOODS)
 
 
