@@ -37,17 +37,25 @@ LENGTH_BINS = [(0, "0-15min"), (15, "15-30min"), (30, "30-60min"),
                (60, "60-120min"), (120, "120-240min"), (240, "240min+")]
 
 
-def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
-                    keys: Sequence[str] = LISTENER, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Add ``gap_minutes``, ``new_session`` and ``session_id`` (from 0 per key) to kept plays."""
-    columns = [c for c in kept.columns if c not in ("gap_minutes", "new_session", "session_id")]
+def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str],
+                  bucket_minutes: int) -> DataFrame:
+    """Sessions over distinct plays weighted by their number of copies.
+
+    Exact copies are collapsed first (combined map-side, before any shuffle), so even a huge
+    group of repeated rows becomes one weighted row; copies share an end time, so they never
+    open a session. Adds ``_n`` (copies), ``_gap_us``, ``new_session``, ``session_id`` and
+    ``_prev_artist`` (the artist of the previous distinct play of the key, across bucket edges).
+    """
     threshold_us = int(round(threshold_minutes * MICROS_PER_MINUTE))
     bucket_us = int(bucket_minutes) * MICROS_PER_MINUTE
     order = [F.col(c).asc_nulls_first() for c in PLAY_ORDER]
+    columns = kept.columns
 
-    plays = kept.withColumn("_bucket", F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)))
+    weighted = kept.groupBy(*columns).agg(F.count("*").alias("_n"))
+    plays = weighted.withColumn("_bucket", F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)))
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    inner = plays.withColumn("_prev", F.lag("end_time").over(w_in))
+    inner = plays.withColumns({"_prev": F.lag("end_time").over(w_in),
+                               "_prev_artist": F.lag("artist_name").over(w_in)})
     inner = inner.withColumn("_gap_us", micros_between(F.col("_prev"), F.col("end_time"))).drop("_prev")
     inner = inner.withColumn(
         "_inner_breaks",
@@ -57,9 +65,11 @@ def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
     summary = inner.groupBy(*keys, "_bucket").agg(
         F.min("end_time").alias("_b_first"),
         F.max("end_time").alias("_b_last"),
+        F.max_by(F.col("artist_name"), F.struct(*[F.col(c) for c in PLAY_ORDER])).alias("_b_last_artist"),
         F.max("_inner_breaks").alias("_b_breaks"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = summary.withColumn("_prev_last", F.lag("_b_last").over(w_b))
+    summary = summary.withColumns({"_prev_last": F.lag("_b_last").over(w_b),
+                                   "_prev_bucket_artist": F.lag("_b_last_artist").over(w_b)})
     summary = summary.withColumn(
         "_b_opens",
         F.when(F.col("_prev_last").isNull()
@@ -69,40 +79,52 @@ def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
         "_offset",
         F.coalesce(F.sum(F.col("_b_opens") + F.col("_b_breaks"))
                    .over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    summary = summary.select(*keys, "_bucket", "_prev_last", "_b_opens", "_offset")
+    carried = ["_prev_last", "_prev_bucket_artist", "_b_opens", "_offset"]
+    summary = summary.select(*keys, "_bucket", *carried)
 
     # A null-safe join adds no inferred not-null filters, so both branches keep the same plan
-    # below the (listener, bucket) exchange and Spark reuses that shuffle instead of repeating
-    # the scan.
+    # below the (listener, bucket) exchange and Spark can reuse that shuffle.
     s = summary.select(*[F.col(c).alias(f"_s_{c}") for c in summary.columns])
     cond = [inner[c].eqNullSafe(s[f"_s_{c}"]) for c in [*keys, "_bucket"]]
-    joined = inner.join(s, cond).select(
-        *inner.columns, *[F.col(f"_s_{c}").alias(c) for c in ("_prev_last", "_b_opens", "_offset")])
+    joined = inner.join(s, cond).select(*inner.columns, *[F.col(f"_s_{c}").alias(c) for c in carried])
+
     first_in_bucket = F.col("_gap_us").isNull()
-    gap_us = F.when(first_in_bucket, micros_between(F.col("_prev_last"), F.col("end_time"))) \
-        .otherwise(F.col("_gap_us"))
-    new_session = F.when(first_in_bucket, F.col("_b_opens") == 1) \
-        .otherwise(F.col("_gap_us") > threshold_us)
-    session_id = (F.col("_offset") + F.col("_b_opens") + F.col("_inner_breaks") - 1).cast("bigint")
     return joined.select(
-        *columns,
-        (gap_us / float(MICROS_PER_MINUTE)).alias("gap_minutes"),
-        new_session.alias("new_session"),
-        session_id.alias("session_id"))
+        *columns, "_n",
+        F.when(first_in_bucket, micros_between(F.col("_prev_last"), F.col("end_time")))
+        .otherwise(F.col("_gap_us")).alias("_gap_us"),
+        F.when(first_in_bucket, F.col("_b_opens") == 1)
+        .otherwise(F.col("_gap_us") > threshold_us).alias("new_session"),
+        (F.col("_offset") + F.col("_b_opens") + F.col("_inner_breaks") - 1).cast("bigint").alias("session_id"),
+        F.when(first_in_bucket, F.col("_prev_bucket_artist")).otherwise(F.col("_prev_artist"))
+        .alias("_prev_artist"))
 
 
-def session_summary(sessions: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
-    """One row per session: start, end, length in minutes, plays and distinct artists.
+def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
+                    keys: Sequence[str] = LISTENER, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Add ``gap_minutes``, ``new_session`` and ``session_id`` (from 0 per key) to kept plays.
 
-    The start is the first play's end time minus that play's duration; the end is the latest
-    end time.
+    One output row per input row: each distinct play is expanded back to its copies, the
+    later copies with a gap of 0 that never opens a session.
     """
+    columns = [c for c in kept.columns if c not in ("gap_minutes", "new_session", "session_id")]
+    core = _session_core(kept.select(*columns), threshold_minutes, keys, bucket_minutes)
+    copies = core.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    later = F.col("_copy") > 1
+    return copies.select(
+        *columns,
+        F.when(later, F.lit(0.0)).otherwise(F.col("_gap_us") / float(MICROS_PER_MINUTE)).alias("gap_minutes"),
+        F.when(later, F.lit(False)).otherwise(F.col("new_session")).alias("new_session"),
+        "session_id")
+
+
+def _summarise(rows: DataFrame, keys: Sequence[str], weight) -> DataFrame:
     first = F.min_by(F.col("ms_played"), F.struct(*[F.col(c) for c in PLAY_ORDER]))
-    agg = sessions.groupBy(*keys, "session_id").agg(
+    agg = rows.groupBy(*keys, "session_id").agg(
         first.alias("_first_ms"),
         F.min("end_time").alias("_first_end"),
         F.max("end_time").alias("session_end"),
-        F.count("*").alias("tracks"),
+        F.sum(weight).cast("bigint").alias("tracks"),
         F.countDistinct("artist_name").alias("artists"))
     start = F.timestamp_add("MILLISECOND", -F.coalesce(F.col("_first_ms"), F.lit(0)), F.col("_first_end"))
     return (agg.withColumn("session_start", start)
@@ -111,6 +133,23 @@ def session_summary(sessions: DataFrame, keys: Sequence[str] = LISTENER) -> Data
                     "tracks", "artists"))
 
 
+def session_summary(sessions: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """One row per session from plays labelled by :func:`detect_sessions`.
+
+    The start is the first play's end time minus that play's duration; the end is the latest
+    end time; ``tracks`` counts plays and ``artists`` distinct non-null artists.
+    """
+    return _summarise(sessions, keys, F.lit(1))
+
+
+def session_table(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, keys: Sequence[str] = LISTENER,
+                  bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """One row per session straight from kept plays, without expanding copies back to rows."""
+    core = _session_core(kept.select(*[c for c in kept.columns if c in (*keys, *PLAY_ORDER)]),
+                         threshold_minutes, keys, bucket_minutes)
+    return _summarise(core, keys, F.col("_n"))
+
+
 def session_statistics(summary: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Count, mean and exact median length, mean plays and artists, longest and shortest."""
     return summary.groupBy(*keys).agg(
@@ -175,19 +214,21 @@ def session_starts_by_month(summary: DataFrame, keys: Sequence[str] = LISTENER)
     return _spread(counts, keys, rows)
 
 
-def artist_continuity(sessions: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+def artist_continuity(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, keys: Sequence[str] = LISTENER,
+                      bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Mean over sessions of two or more plays of (adjacent same-artist pairs / (plays - 1)).
 
-    A null artist never continues a run. Adjacent pairs are counted with a lag inside each
-    (key, session), so the window is bounded by session size.
+    A null artist never continues a run. Adjacency comes from the same bucketed pass that finds
+    the sessions, and copies of one play form (copies - 1) same-artist pairs among themselves.
     """
-    order = [F.col(c).asc_nulls_first() for c in PLAY_ORDER]
-    w = Window.partitionBy(*keys, "session_id").orderBy(*order)
-    same = F.lag("artist_name").over(w) == F.col("artist_name")
-    pairs = sessions.withColumn("_same", F.coalesce(same, F.lit(False)))
-    per_session = pairs.groupBy(*keys, "session_id").agg(
-        F.count("*").alias("_n"), F.count_if("_same").alias("_same_pairs"))
-    continuity = F.when(F.col("_n") > 1, F.col("_same_pairs") / (F.col("_n") - 1))
+    core = _session_core(kept.select(*[c for c in kept.columns if c in (*keys, *PLAY_ORDER)]),
+                         threshold_minutes, keys, bucket_minutes)
+    continues = (~F.col("new_session")) & F.coalesce(F.col("_prev_artist") == F.col("artist_name"), F.lit(False))
+    among_copies = F.when(F.col("artist_name").isNotNull(), F.col("_n") - 1).otherwise(F.lit(0))
+    per_session = core.groupBy(*keys, "session_id").agg(
+        F.sum("_n").alias("_plays"),
+        F.sum(F.when(continues, 1).otherwise(0) + among_copies).alias("_same_pairs"))
+    continuity = F.when(F.col("_plays") > 1, F.col("_same_pairs") / (F.col("_plays") - 1))
     return (per_session.groupBy(*keys)
             .agg(F.coalesce(F.avg(continuity), F.lit(0.0)).alias("avg_artist_continuity")))
 
@@ -217,6 +258,7 @@ __all__ = [
     "PLAY_COLUMNS",
     "detect_sessions",
     "session_summary",
+    "session_table",
     "session_statistics",
     "approx_session_length_quantiles",
     "session_length_histogram",

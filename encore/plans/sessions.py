@@ -32,7 +32,7 @@ FROM s"""
 
 def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per listener and session, computed without saving."""
-    return ses.session_summary(detect_sessions(spark, data_dir))
+    return ses.session_table(inputs.kept(spark, data_dir))
 
 
 SESSION_TABLE_SQL = f"""
@@ -121,7 +121,7 @@ FROM l CROSS JOIN m LEFT JOIN c ON c.listener_id = l.listener_id AND c.month = m
 
 
 def artist_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ses.artist_continuity(detect_sessions(spark, data_dir))
+    return ses.artist_continuity(inputs.kept(spark, data_dir))
 
 
 ARTIST_CONTINUITY_SQL = f"""
@@ -163,7 +163,7 @@ FROM st GROUP BY 1, 2"""
 def listener_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, activity, streak, sessions and favourite artist per listener."""
     kept = inputs.kept(spark, data_dir)
-    return profiles.listener_overview(kept, ses.session_summary(ses.detect_sessions(kept)))
+    return profiles.listener_overview(kept, ses.session_table(kept))
 
 
 LISTENER_OVERVIEW_SQL = f"""

@@ -96,7 +96,8 @@ def test_three_sessions(spark, keys):
     assert stats.median_session_length == pytest.approx(12)
     assert stats.avg_tracks_per_session == pytest.approx(8 / 3)
     assert stats.avg_artists_per_session == pytest.approx(5 / 3)
-    assert ses.artist_continuity(labelled, keys=keys).first().avg_artist_continuity == pytest.approx(0.5)
+    assert ses.artist_continuity(plays(spark, EIGHT), keys=keys).first().avg_artist_continuity == pytest.approx(0.5)
+    assert collect(ses.session_table(plays(spark, EIGHT), keys=keys), "session_id") == rows
     assert ses.session_artist_variety(summary, keys=keys).first().avg_unique_artists_ratio == pytest.approx(11 / 18)
     hist = {r.bin: r.sessions for r in ses.session_length_histogram(summary, keys=keys).collect()}
     assert hist == {"0-15min": 3, "15-30min": 0, "30-60min": 0, "60-120min": 0, "120-240min": 0, "240min+": 0}

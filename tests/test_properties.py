@@ -103,3 +103,19 @@ def test_approx_session_quantiles_within_rank_tolerance(spark, kept):
             target = math.ceil(q * n)
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(p - target) <= tol for p in positions)
+
+
+def test_a_huge_group_of_copies_stays_whole(spark):
+    from tests.helpers import plays
+
+    rows = [("2023-01-01 10:00", "A", "x", 60000, "t1")] * 3000 + [
+        ("2023-01-01 10:20", "B", "y", 60000, "t2"), ("2023-01-01 11:00", "B", "z", 60000, "t2")]
+    df = plays(spark, rows).repartition(6)
+    labelled = ses.detect_sessions(df)
+    assert labelled.count() == 3002
+    assert labelled.where(F.col("new_session")).count() == 2
+    table = {r.session_id: (r.tracks, r.artists) for r in ses.session_table(df).collect()}
+    assert table == {0: (3001, 2), 1: (1, 1)}
+    cont = ses.artist_continuity(df).first().avg_artist_continuity
+    # Session 0: 3000 copies of A then B, so 2999 same-artist pairs out of 3000; session 1 has one play.
+    assert cont == pytest.approx(2999 / 3000)
