@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.calendar import WEEKDAY_NAMES, hours, minutes
 from encore.operators.enrich import CONTINUOUS_FEATURES, nan_to_null
+from encore.operators.patterns import unpivot_matrix
 from encore.operators.prepare import LISTENER
 
 # Mood labels in column order.
@@ -84,6 +85,11 @@ def mood_by_hour(moods: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     return _mood_minutes(moods, [*keys, F.hour("end_time").alias("hour")])
 
 
+def mood_by_hour_long(wide: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """The hour x mood matrix of :func:`mood_by_hour` as long rows, zero cells kept."""
+    return unpivot_matrix(wide, [*keys, "hour"], MOODS, "mood", "minutes_played")
+
+
 def mood_by_weekday(moods: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Minutes by weekday x mood; one column per mood."""
     wide = _mood_minutes(moods, [*keys, F.weekday("end_time").alias("weekday")])

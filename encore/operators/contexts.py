@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.calendar import WEEKDAY_NAMES, minutes
 from encore.operators.enrich import nan_to_null
+from encore.operators.patterns import unpivot_matrix
 from encore.operators.prepare import LISTENER
 from encore.operators.rankings import top_k
 
@@ -97,6 +98,11 @@ def context_by_hour(labelled: DataFrame, keys: Sequence[str] = LISTENER) -> Data
     return _context_counts(labelled, [*keys, F.hour("end_time").alias("hour")])
 
 
+def context_by_hour_long(wide: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """The hour x context matrix of :func:`context_by_hour` as long rows, zero cells kept."""
+    return unpivot_matrix(wide, [*keys, "hour"], CONTEXTS, "context", "plays")
+
+
 def context_by_weekday(labelled: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Play counts by weekday x context."""
     wide = _context_counts(labelled, [*keys, F.weekday("end_time").alias("weekday")])

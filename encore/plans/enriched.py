@@ -258,6 +258,21 @@ SELECT listener_id, CAST(hour(end_time) AS INT) AS hour, {_mood_cols()}
 FROM md WHERE mood IS NOT NULL GROUP BY 1, 2"""
 
 
+def mood_by_hour_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per listener, hour and mood as long rows; every mood of an hour that occurs."""
+    return au.mood_by_hour_long(mood_by_hour(spark, data_dir))
+
+
+MOOD_BY_HOUR_LONG_SQL = f"""
+WITH {MOOD_CTE},
+h AS (SELECT DISTINCT listener_id, CAST(hour(end_time) AS INT) AS hour FROM md WHERE mood IS NOT NULL),
+m AS (SELECT unnest({au.MOODS!r}) AS mood),
+c AS (SELECT listener_id, CAST(hour(end_time) AS INT) AS hour, mood, sum(ms_played) AS ms
+      FROM md WHERE mood IS NOT NULL GROUP BY 1, 2, 3)
+SELECT h.listener_id, h.hour, m.mood, coalesce(c.ms, 0) / 60000.0 AS minutes_played
+FROM h CROSS JOIN m LEFT JOIN c ON c.listener_id = h.listener_id AND c.hour = h.hour AND c.mood = m.mood"""
+
+
 def mood_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.mood_by_weekday(_moods(spark, data_dir))
 
@@ -328,6 +343,20 @@ WITH {CONTEXT_CTE}
 SELECT listener_id, CAST(hour(end_time) AS INT) AS hour, {_context_cols()} FROM cx GROUP BY 1, 2"""
 
 
+def context_by_hour_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play counts per listener, hour and context as long rows; every context of an hour that occurs."""
+    return cx.context_by_hour_long(context_by_hour(spark, data_dir))
+
+
+CONTEXT_BY_HOUR_LONG_SQL = f"""
+WITH {CONTEXT_CTE},
+h AS (SELECT DISTINCT listener_id, CAST(hour(end_time) AS INT) AS hour FROM cx),
+l AS (SELECT unnest({cx.CONTEXTS!r}) AS context),
+c AS (SELECT listener_id, CAST(hour(end_time) AS INT) AS hour, context, count(*) AS n FROM cx GROUP BY 1, 2, 3)
+SELECT h.listener_id, h.hour, l.context, coalesce(c.n, 0) AS plays
+FROM h CROSS JOIN l LEFT JOIN c ON c.listener_id = h.listener_id AND c.hour = h.hour AND c.context = l.context"""
+
+
 def context_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return cx.context_by_weekday(inputs.with_contexts(spark, data_dir))
 
