@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -39,10 +40,26 @@ def train_context_predictor(labelled: DataFrame, max_depth: int = 5, max_bins: i
     """Fit the tree on rows with every feature present; an empty training set is an error.
 
     ``labelled`` carries the features and a ``context`` label. The returned model adds
-    ``predicted_context``.
+    ``predicted_context``. Fitting passes over the rows several times (label index, split
+    candidates, one pass per tree level), so only the feature and label columns are kept, in
+    memory and spilling to disk, for the duration of the fit. That copy is spread over the
+    configured shuffle partitions (at least one per core), so every pass runs on the whole
+    cluster even when the input arrives in a few large partitions.
     """
     features = list(features or feature_columns(labelled))
-    rows = complete_rows(labelled, features).where(F.col("context").isNotNull())
+    spark = labelled.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    rows = (complete_rows(labelled, features).where(F.col("context").isNotNull())
+            .select(*features, "context").repartition(parts)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _fit(rows, features, max_depth, max_bins, seed)
+    finally:
+        rows.unpersist()
+
+
+def _fit(rows: DataFrame, features: list[str], max_depth: int, max_bins: int, seed: int) -> PipelineModel:
     if rows.limit(1).count() == 0:
         raise ValueError("no complete row to train the context predictor on")
     indexer = StringIndexer(inputCol="context", outputCol="_label", stringOrderType="alphabetAsc")

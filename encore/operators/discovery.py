@@ -60,6 +60,37 @@ def discovery_ratio(flagged: DataFrame, keys: Sequence[str] = LISTENER) -> DataF
         (F.count_if("is_first_listen") / F.count("*")).alias("discovery_ratio"))
 
 
+def monthly_first_listens(rows: DataFrame, entity: str = "artist_name",
+                          keys: Sequence[str] = LISTENER) -> DataFrame:
+    """Rows at their entity's earliest end time, counted per key and calendar month.
+
+    The same count as summing :func:`flag_first_listens` per month, from aggregates alone: rows
+    are counted per (key, entity, end time), the earliest time of each entity keeps its count,
+    and those counts are summed per month of that time. Every step combines map-side, so no
+    play row is shuffled and a very popular entity shrinks before it leaves its task.
+    Months without a first listen are absent.
+    """
+    at_time = (rows.where(F.col(entity).isNotNull() & F.col("end_time").isNotNull())
+               .groupBy(*keys, entity, "end_time").agg(F.count("*").alias("_n")))
+    firsts = at_time.groupBy(*keys, entity).agg(
+        F.min("end_time").alias("_first_time"),
+        F.min_by("_n", "end_time").alias("_n_first"))
+    return firsts.groupBy(*keys, F.year("_first_time").alias("year"),
+                          F.month("_first_time").alias("month")).agg(
+        F.sum("_n_first").alias("first_listens"))
+
+
+def monthly_discovery_ratio(rows: DataFrame, entity: str = "artist_name",
+                            keys: Sequence[str] = LISTENER) -> DataFrame:
+    """First-listen rows / all rows per calendar month, as :func:`discovery_ratio` of the
+    flagged rows, computed with :func:`monthly_first_listens` instead of a join back."""
+    month = [*keys, "year", "month"]
+    totals = rows.groupBy(*_month_keys(keys)).agg(F.count("*").alias("_rows"))
+    joined = totals.join(monthly_first_listens(rows, entity, keys), month, "left")
+    return joined.select(*month, (F.coalesce(F.col("first_listens"), F.lit(0)) / F.col("_rows"))
+                         .alias("discovery_ratio"))
+
+
 def monthly_unique_genres(genre_rows: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Distinct genres per month over play-genre rows."""
     return genre_rows.groupBy(*_month_keys(keys)).agg(F.countDistinct("genre").alias("unique_genres"))

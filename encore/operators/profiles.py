@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import hours
-from encore.operators.discovery import flag_first_listens
+from encore.operators.discovery import monthly_first_listens
 from encore.operators.enrich import explode_genres
 from encore.operators.prepare import LISTENER, join_on_keys
 from encore.operators.rankings import top_artists_by_time
@@ -19,22 +19,24 @@ from encore.operators.streaks import longest_streak
 def monthly_listening_profile(enriched: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Plays, hours, distinct artists and genres, and artist discovery per month.
 
-    ``enriched`` is kept plays with ``genres``. Plays, hours, artists and discovery come from one
-    aggregation over the flagged plays; genres from the exploded rows, 0 for a month without any.
+    ``enriched`` is kept plays with ``genres``. Plays, hours and artists come from one
+    aggregation over the plays, first listens from :func:`monthly_first_listens` (aggregates
+    only, no join of plays back to their artists), genres from the exploded rows; a month
+    without genres has 0.
     """
     month = [*keys, F.year("end_time").alias("year"), F.month("end_time").alias("month")]
-    flagged = flag_first_listens(enriched, "artist_name", keys)
-    base = flagged.groupBy(*month).agg(
+    on = [*keys, "year", "month"]
+    base = enriched.groupBy(*month).agg(
         F.count("*").alias("plays"),
         hours(F.sum("ms_played")).alias("hours_played"),
-        F.countDistinct("artist_name").alias("unique_artists"),
-        (F.count_if("is_first_listen") / F.count("*")).alias("discovery_ratio"))
+        F.countDistinct("artist_name").alias("unique_artists"))
+    firsts = monthly_first_listens(enriched, "artist_name", keys)
     genres = (explode_genres(enriched).groupBy(*month)
               .agg(F.countDistinct("genre").alias("unique_genres")))
-    joined = base.join(genres, [*keys, "year", "month"], "left")
-    return joined.select(*keys, "year", "month", "plays", "hours_played", "unique_artists",
+    joined = base.join(firsts, on, "left").join(genres, on, "left")
+    return joined.select(*on, "plays", "hours_played", "unique_artists",
                          F.coalesce(F.col("unique_genres"), F.lit(0)).alias("unique_genres"),
-                         "discovery_ratio")
+                         (F.coalesce(F.col("first_listens"), F.lit(0)) / F.col("plays")).alias("discovery_ratio"))
 
 
 def listener_overview(kept: DataFrame, session_table: DataFrame,

@@ -80,7 +80,7 @@ def write_report(kept: DataFrame, out_dir: str) -> DataFrame:
         "listening_by_weekday": pat.listening_by_weekday(plays),
         "listening_by_month": pat.listening_by_month(plays),
         "monthly_unique_artists": disc.monthly_unique_artists(plays),
-        "artist_discovery_ratio": disc.discovery_ratio(disc.flag_first_listens(plays)),
+        "artist_discovery_ratio": disc.monthly_discovery_ratio(plays),
         "top_artists_by_count": rk.top_artists_by_count(plays),
         "top_artists_by_time": rk.top_artists_by_time(plays),
         "top_tracks_by_count": rk.top_tracks_by_count(plays),

@@ -24,10 +24,17 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on every complete enriched play, save the model, reload it and score those plays."""
-    rows = training_rows(spark, data_dir)
+    """Train on every complete enriched play, save the model, reload it and score those plays.
+
+    The training rows are saved once next to the model, so the enrichment joins run once and
+    both training and scoring read that copy.
+    """
+    base = work_dir(spark, "context_model")
+    rows_path = os.path.join(base, "training_rows")
+    training_rows(spark, data_dir).write.mode("errorifexists").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     model = cm.train_context_predictor(rows)
-    path = os.path.join(work_dir(spark, "context_model"), "model")
+    path = os.path.join(base, "model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
     scored = cm.predict_context(reloaded, rows)

@@ -106,7 +106,7 @@ FROM ex JOIN f ON f.listener_id = ex.listener_id AND f.genre = ex.genre"""
 
 
 def genre_discovery_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return disc.discovery_ratio(flag_first_genre_listens(spark, data_dir))
+    return disc.monthly_discovery_ratio(inputs.genre_rows(spark, data_dir), "genre")
 
 
 GENRE_DISCOVERY_RATIO_SQL = f"""

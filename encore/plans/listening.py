@@ -263,7 +263,7 @@ def approx_monthly_unique_artists(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def artist_discovery_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return disc.discovery_ratio(flag_first_listens(spark, data_dir))
+    return disc.monthly_discovery_ratio(inputs.kept(spark, data_dir))
 
 
 ARTIST_DISCOVERY_RATIO_SQL = f"""

@@ -119,3 +119,16 @@ def test_a_huge_group_of_copies_stays_whole(spark):
     cont = ses.artist_continuity(df).first().avg_artist_continuity
     # Session 0: 3000 copies of A then B, so 2999 same-artist pairs out of 3000; session 1 has one play.
     assert cont == pytest.approx(2999 / 3000)
+
+
+@pytest.mark.parametrize("keys", [("listener_id",), ()])
+def test_aggregate_discovery_equals_flagged_rows(spark, kept, keys):
+    # Repeated rows and ties at an artist's first time must count once per row in both forms.
+    doubled = kept.unionByName(kept.limit(500))
+    flagged = disc.discovery_ratio(disc.flag_first_listens(doubled, keys=keys), keys)
+    direct = disc.monthly_discovery_ratio(doubled, keys=keys)
+    cols = [*keys, "year", "month"]
+    got = {tuple(r[:-1]): r[-1] for r in direct.select(*cols, "discovery_ratio").collect()}
+    exp = {tuple(r[:-1]): r[-1] for r in flagged.select(*cols, "discovery_ratio").collect()}
+    assert got.keys() == exp.keys()
+    assert all(abs(got[k] - exp[k]) < 1e-12 for k in exp)
