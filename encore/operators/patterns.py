@@ -71,6 +71,22 @@ def listening_by_month(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataF
             .select(*keys, "year", "month", "month_name", "hours_played"))
 
 
+def hourly_rollup(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """Kept plays summed per key and clock hour, in the play table's own columns.
+
+    ``end_time`` becomes the start of the play's hour and ``ms_played`` the hour's total
+    (``plays`` counts the rows). Every operator that reads only the hour, weekday, date or
+    month of ``end_time`` and sums ``ms_played`` (the time patterns, the heatmap, activity
+    coverage and streaks) gives the same answer on this table as on the plays, from at most
+    one row per key and hour instead of one per play.
+    """
+    t = F.col("end_time")
+    hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return (kept.where(t.isNotNull())
+            .groupBy(*keys, hour_start.alias("end_time"))
+            .agg(F.sum("ms_played").alias("ms_played"), F.count("*").alias("plays")))
+
+
 HOUR_COLUMNS = [f"h{h:02d}" for h in range(24)]
 
 

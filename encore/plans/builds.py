@@ -8,6 +8,7 @@ back from what it wrote, so the returned frame has a short lineage and reflects
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,7 @@ def ingest_history_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_uploads(read_table(spark, data_dir, "history_files"), work_dir(spark, "ingest"))
 
 
+REPORT_WRITERS = 4
 REPORT_RESULTS = ["basic_stats", "listening_by_hour", "listening_by_weekday", "listening_by_month",
                   "monthly_unique_artists", "artist_discovery_ratio", "top_artists_by_count",
                   "top_artists_by_time", "top_tracks_by_count", "top_tracks_by_time", "listening_heatmap",
@@ -68,32 +70,42 @@ REPORT_RESULTS = ["basic_stats", "listening_by_hour", "listening_by_weekday", "l
 def write_report(kept: DataFrame, out_dir: str) -> DataFrame:
     """Save the core report bundle, one table per result, and return a manifest of row counts.
 
-    Kept plays are written once and every result reads that copy.
+    Kept plays are written once. Results that need each play (overview, rankings, distinct
+    artists, discovery) read that copy; the time patterns, heatmap, coverage and streak read an
+    hourly rollup of it, written once too, which is far smaller than the plays. The result
+    tables are written by a few concurrent jobs, so small results share the cluster instead of
+    queueing behind each other.
     """
     spark = kept.sparkSession
     base = os.path.join(out_dir, "kept_plays")
     kept.select(*PLAY_COLUMNS).write.mode("errorifexists").parquet(base)
     plays = spark.read.parquet(base)
+    rollup_path = os.path.join(out_dir, "hourly_rollup")
+    pat.hourly_rollup(plays).write.mode("errorifexists").parquet(rollup_path)
+    hourly = spark.read.parquet(rollup_path)
     results = {
         "basic_stats": pat.basic_stats(plays),
-        "listening_by_hour": pat.listening_by_hour(plays),
-        "listening_by_weekday": pat.listening_by_weekday(plays),
-        "listening_by_month": pat.listening_by_month(plays),
+        "listening_by_hour": pat.listening_by_hour(hourly),
+        "listening_by_weekday": pat.listening_by_weekday(hourly),
+        "listening_by_month": pat.listening_by_month(hourly),
         "monthly_unique_artists": disc.monthly_unique_artists(plays),
         "artist_discovery_ratio": disc.monthly_discovery_ratio(plays),
         "top_artists_by_count": rk.top_artists_by_count(plays),
         "top_artists_by_time": rk.top_artists_by_time(plays),
         "top_tracks_by_count": rk.top_tracks_by_count(plays),
         "top_tracks_by_time": rk.top_tracks_by_time(plays),
-        "listening_heatmap": pat.listening_heatmap(plays),
-        "activity_coverage": stk.activity_coverage(plays),
-        "longest_streak": stk.longest_streak(plays),
+        "listening_heatmap": pat.listening_heatmap(hourly),
+        "activity_coverage": stk.activity_coverage(hourly),
+        "longest_streak": stk.longest_streak(hourly),
     }
-    manifest = []
-    for name in REPORT_RESULTS:
+
+    def save(name: str) -> tuple[str, int]:
         path = os.path.join(out_dir, name)
         results[name].write.mode("errorifexists").parquet(path)
-        manifest.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        manifest = list(pool.map(save, REPORT_RESULTS))
     return spark.createDataFrame(manifest, "result string, rows bigint")
 
 
