@@ -3,10 +3,11 @@
 The catalogue stands in for remote lookups. Each dimension is first reduced to one row per key
 (a refetched record takes all its values from one deterministic choice), so joins never add or
 drop plays. The two dimensions are joined to each other before they meet the plays, which then
-need a single join on ``track_id``. Plays without a track id skip the join entirely: sending
-them through it would route every one of them to the same reducer as one huge null key.
-Broadcasting is left to adaptive execution, which measures the dimension at run time;
-catalogues can be large, so no broadcast is forced.
+need a single join on ``track_id``. Plays without a track id must not reach one reducer as
+one huge null key, so in a shuffled join they carry salted keys that match nothing.
+The reduced dimension is measured first and broadcast only when it is within the broadcast
+limit (see :mod:`encore.operators.joins`); catalogues can be large, so beyond the limit the
+join shuffles both sides.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.joins import fits_broadcast
 from encore.operators.prepare import LISTENER
 
 # The nine continuous audio features, in report order.
@@ -62,10 +64,15 @@ def track_audio(audio_features: DataFrame) -> DataFrame:
 def _attach(plays: DataFrame, dim: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Left-join ``dim`` on track_id, filling unmatched plays with ``defaults``.
 
-    A play without a track id gets a salted stand-in key that matches nothing (catalogue ids
-    never start with U+0000), so those plays spread over many reducers instead of one.
+    When the dimension measures within the broadcast limit it is broadcast and the plays are
+    not shuffled at all. Otherwise both sides shuffle on the key, and a play without a track id
+    gets a salted stand-in key that matches nothing (catalogue ids never start with U+0000), so
+    those plays spread over many reducers instead of one.
     """
     columns = [c for c in plays.columns if c not in defaults]
+    if fits_broadcast(dim):
+        joined = plays.select(*columns).join(F.broadcast(dim), "track_id", "left")
+        return joined.select(*columns, *[F.coalesce(F.col(k), v).alias(k) for k, v in defaults.items()])
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(NULL_KEY_SALTS))
     join_key = F.coalesce(F.col("track_id"), F.concat(F.lit("\u0000"), salt.cast("string")))
     left = plays.select(*columns, join_key.alias("_join_key"))
