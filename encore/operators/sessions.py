@@ -48,7 +48,10 @@ def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str]
     """
     threshold_us = int(round(threshold_minutes * MICROS_PER_MINUTE))
     bucket_us = int(bucket_minutes) * MICROS_PER_MINUTE
-    order = [F.col(c).asc_nulls_first() for c in PLAY_ORDER]
+    # Distinct plays are already totally ordered by PLAY_ORDER; the copy count closes the order
+    # only so that both branches below read the same aggregate. Otherwise the summary branch,
+    # which needs no copy count, is pruned to a different plan and the shuffle is run twice.
+    order = [F.col(c).asc_nulls_first() for c in PLAY_ORDER] + [F.col("_n")]
     columns = kept.columns
 
     weighted = kept.groupBy(*columns).agg(F.count("*").alias("_n"))

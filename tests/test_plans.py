@@ -54,3 +54,16 @@ def test_sessions_window_is_never_per_listener_only(spark):
     assert re.search(r"hashpartitioning\(listener_id#\d+L?, _bucket#\d+L?", text)
     lag_windows = re.findall(r"Arguments: \[lag\(end_time[^\n]*", text)
     assert lag_windows and all("_bucket" in w for w in lag_windows)
+
+
+def test_sessions_shuffle_the_plays_once(spark):
+    # Both the per-bucket summary and the row-level labels read the same (listener, bucket)
+    # shuffle; after a run the final plan shows the second use as a reused exchange.
+    df = sessions.detect_sessions(spark, os.path.join(data_root(), "sf0.01"))
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    text = out.getvalue()
+    assert "isFinalPlan=true" in text
+    assert re.search(r"ReusedExchange[^\n]*hashpartitioning\(listener_id#\d+L?, _bucket#", text)
