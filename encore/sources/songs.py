@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from encore.operators.catalog import SONG, match_lyrics
 from encore.operators.prepare import with_row_index
-from encore.session import ensure_checkpoint_dir
+from encore.session import ensure_checkpoint_dir, work_dir
 
 SONG_CATALOG = T.StructType([T.StructField("artistName", T.StringType()),
                              T.StructField("trackName", T.StringType())])
@@ -80,14 +80,15 @@ def read_saved_lyrics_info(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def export_lyrics_info(songs: DataFrame, hits: DataFrame, path: str, batch_size: int = 10,
-                       batches_per_commit: int = 100, max_commits: int | None = None) -> int:
+                       batches_per_commit: int = 10_000, max_commits: int | None = None) -> int:
     """Look up lyrics pages for every song not yet saved under ``path`` and append the results.
 
     Songs already in the saved output are skipped, so a stopped run resumes where it left off
-    and no song is written twice. Pending songs are matched in one distributed job, then
-    appended in batches of ``batch_size`` songs, ``batches_per_commit`` batches per append; a
-    stop loses at most one uncommitted append. ``max_commits`` stops early (for a bounded run).
-    Returns the number of songs appended.
+    and no song is written twice. Pending songs are matched in one distributed job and numbered
+    densely; the numbered matches are staged once, partitioned by commit, and each commit then
+    appends ``batch_size * batches_per_commit`` songs read from its own partition alone, so the
+    appends together read the matches once. A stop loses at most one uncommitted append.
+    ``max_commits`` stops early (for a bounded run). Returns the number of songs appended.
     """
     spark = songs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -96,19 +97,21 @@ def export_lyrics_info(songs: DataFrame, hits: DataFrame, path: str, batch_size:
     if saved is not None:
         pending = pending.join(saved.select(*SONG), SONG, "left_anti")
     matched = match_lyrics(pending, hits).checkpoint()
+    per_commit = batch_size * batches_per_commit
+    staging = work_dir(spark, "lyrics_info_staging")
     indexed = with_row_index(matched).withColumn(
-        "_commit", F.floor(F.floor(F.col("_idx") / batch_size) / batches_per_commit).cast("bigint"))
-    indexed = indexed.checkpoint()
-    n = indexed.count()
+        "_commit", F.floor(F.col("_idx") / per_commit).cast("bigint"))
+    indexed.write.mode("errorifexists").partitionBy("_commit").parquet(staging)
+    staged = spark.read.schema(indexed.schema).parquet(staging)
+    n = staged.count()
     if n == 0:
         return 0
-    per_commit = batch_size * batches_per_commit
     commits = (n + per_commit - 1) // per_commit
     if max_commits is not None:
         commits = min(commits, max_commits)
     written = 0
     for c in range(commits):
-        part = indexed.where(F.col("_commit") == c).orderBy("_idx").drop("_idx", "_commit")
+        part = staged.where(F.col("_commit") == c).orderBy("_idx").drop("_idx", "_commit")
         part.write.mode("append").json(path)
         written += min(per_commit, n - c * per_commit)
     return written
