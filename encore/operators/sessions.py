@@ -4,11 +4,14 @@ A session starts at a key's first play and wherever consecutive end times are mo
 threshold apart; a gap equal to the threshold continues it. Play order is end time, then
 artist, title and duration, nulls first.
 
-A plain window over each key would put a listener's whole history into one task. Instead plays
-are cut into fixed time buckets (an hour by default): the gap window runs within each
-(key, bucket), and a window over the per-bucket summary, at most one row per key and bucket,
-carries the previous bucket's last end time and the running session count across bucket edges.
-Task size is then bounded by plays per bucket, not plays per listener.
+A plain window over each key would put a listener's whole history into one task, and a window
+over its plays in any fixed time bucket would still put every play of a crowded bucket into one
+task. Instead sessions are decided over distinct end times, one row per key and end time
+(plays sharing a time are 0 apart), in fixed time buckets (an hour by default): the gap window
+runs within each (key, bucket), and a window over the per-bucket summary, at most one row per
+key and bucket, carries the previous bucket's last end time and the running session count
+across bucket edges. A window then holds at most the distinct end times of one key in one
+bucket, which the timestamps' precision bounds, whatever the number of plays.
 """
 
 from __future__ import annotations
@@ -37,28 +40,41 @@ LENGTH_BINS = [(0, "0-15min"), (15, "15-30min"), (30, "30-60min"),
                (60, "60-120min"), (120, "120-240min"), (240, "240min+")]
 
 
-def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str],
-                  bucket_minutes: int) -> DataFrame:
-    """Sessions over distinct plays weighted by their number of copies.
+def _play_struct():
+    """A play's fields after its end time, in play order."""
+    return F.struct(*[F.col(c) for c in PLAY_ORDER[1:]])
 
-    Exact copies are collapsed first (combined map-side, before any shuffle), so even a huge
-    group of repeated rows becomes one weighted row; copies share an end time, so they never
-    open a session. Adds ``_n`` (copies), ``_gap_us``, ``new_session``, ``session_id`` and
-    ``_prev_artist`` (the artist of the previous distinct play of the key, across bucket edges).
-    """
-    threshold_us = int(round(threshold_minutes * MICROS_PER_MINUTE))
-    bucket_us = int(bucket_minutes) * MICROS_PER_MINUTE
-    # Distinct plays are already totally ordered by PLAY_ORDER; the copy count closes the order
-    # only so that both branches below read the same aggregate. Otherwise the summary branch,
-    # which needs no copy count, is pruned to a different plan and the shuffle is run twice.
-    order = [F.col(c).asc_nulls_first() for c in PLAY_ORDER] + [F.col("_n")]
-    columns = kept.columns
 
-    weighted = kept.groupBy(*columns).agg(F.count("*").alias("_n"))
-    plays = weighted.withColumn("_bucket", F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)))
+def _time_groups(weighted: DataFrame, keys: Sequence[str], with_pairs: bool) -> DataFrame:
+    """One row per key and end time: plays there, the first and last play in play order, and
+    (``with_pairs``) the same-artist pairs among them: plays of a non-null artist minus its
+    distinct artists, since plays at one time are ordered by artist first. Combined map-side,
+    so any number of plays sharing an end time shrinks to one row before it leaves its task."""
+    aggs = [F.sum("_n").alias("_g_plays"),
+            F.min(_play_struct()).alias("_g_first"),
+            F.max(_play_struct()).alias("_g_last")]
+    if with_pairs:
+        named = F.when(F.col("artist_name").isNotNull(), F.col("_n")).otherwise(F.lit(0))
+        aggs.append((F.sum(named) - F.countDistinct("artist_name")).alias("_g_pairs"))
+    return weighted.groupBy(*keys, "end_time").agg(*aggs)
+
+
+def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], bucket_us: int) -> DataFrame:
+    """Session labels of each (key, end time): ``_gap_us`` from the key's previous end time,
+    ``new_session``, ``session_id`` and ``_prev_artist`` (the last artist at that previous time).
+
+    The gap window runs within (key, time bucket); a window over the per-bucket summary, at
+    most one row per key and bucket, carries the previous bucket's last end time and the
+    running session count across bucket edges.
+    """
+    g = groups.withColumn("_bucket", F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)))
+    # End times are unique per key, so the later sort keys never decide anything; they make
+    # both branches below read every column of the same aggregate, so Spark shuffles it once
+    # and reuses that exchange instead of pruning one branch into a different plan.
+    order = [c for c in ["end_time", "_g_plays", "_g_pairs", "_g_first", "_g_last"] if c in groups.columns]
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    inner = plays.withColumns({"_prev": F.lag("end_time").over(w_in),
-                               "_prev_artist": F.lag("artist_name").over(w_in)})
+    inner = g.withColumns({"_prev": F.lag("end_time").over(w_in),
+                           "_prev_artist": F.lag(F.col("_g_last.artist_name")).over(w_in)})
     inner = inner.withColumn("_gap_us", micros_between(F.col("_prev"), F.col("end_time"))).drop("_prev")
     inner = inner.withColumn(
         "_inner_breaks",
@@ -68,7 +84,7 @@ def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str]
     summary = inner.groupBy(*keys, "_bucket").agg(
         F.min("end_time").alias("_b_first"),
         F.max("end_time").alias("_b_last"),
-        F.max_by(F.col("artist_name"), F.struct(*[F.col(c) for c in PLAY_ORDER])).alias("_b_last_artist"),
+        F.max_by(F.col("_g_last.artist_name"), F.col("end_time")).alias("_b_last_artist"),
         F.max("_inner_breaks").alias("_b_breaks"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket")
     summary = summary.withColumns({"_prev_last": F.lag("_b_last").over(w_b),
@@ -86,14 +102,14 @@ def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str]
     summary = summary.select(*keys, "_bucket", *carried)
 
     # A null-safe join adds no inferred not-null filters, so both branches keep the same plan
-    # below the (listener, bucket) exchange and Spark can reuse that shuffle.
+    # below the (key, bucket) exchange.
     s = summary.select(*[F.col(c).alias(f"_s_{c}") for c in summary.columns])
     cond = [inner[c].eqNullSafe(s[f"_s_{c}"]) for c in [*keys, "_bucket"]]
     joined = inner.join(s, cond).select(*inner.columns, *[F.col(f"_s_{c}").alias(c) for c in carried])
 
     first_in_bucket = F.col("_gap_us").isNull()
     return joined.select(
-        *columns, "_n",
+        *keys, "end_time", *[c for c in groups.columns if c.startswith("_g_")],
         F.when(first_in_bucket, micros_between(F.col("_prev_last"), F.col("end_time")))
         .otherwise(F.col("_gap_us")).alias("_gap_us"),
         F.when(first_in_bucket, F.col("_b_opens") == 1)
@@ -103,6 +119,41 @@ def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str]
         .alias("_prev_artist"))
 
 
+def _labelled_times(kept: DataFrame, threshold_minutes: float, keys: Sequence[str],
+                    bucket_minutes: int, with_pairs: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Distinct plays weighted by their copies (``_n``), and the session labels of their times."""
+    threshold_us = int(round(threshold_minutes * MICROS_PER_MINUTE))
+    bucket_us = int(bucket_minutes) * MICROS_PER_MINUTE
+    weighted = kept.groupBy(*kept.columns).agg(F.count("*").alias("_n"))
+    return weighted, _label_times(_time_groups(weighted, keys, with_pairs), threshold_us, keys, bucket_us)
+
+
+def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str],
+                  bucket_minutes: int) -> DataFrame:
+    """Distinct plays weighted by their number of copies, with their session labels.
+
+    Exact copies are collapsed first (combined map-side, before any shuffle), so even a huge
+    group of repeated rows becomes one weighted row. Sessions are decided over end times alone:
+    plays sharing an end time are 0 apart and never split a session, so each window holds at
+    most one row per distinct end time of its (key, bucket), however many plays share a time.
+    The labels are joined back to the plays on (key, end time); adaptive execution splits a
+    time that holds very many plays. Only the first play of an end time in play order carries
+    the gap and can open a session. Adds ``_n``, ``_gap_us``, ``new_session`` and
+    ``session_id``.
+    """
+    columns = kept.columns
+    weighted, times = _labelled_times(kept, threshold_minutes, keys, bucket_minutes)
+    t = times.select(*[F.col(c).alias(f"_t_{c}") for c in [*keys, "end_time"]],
+                     "_g_first", "_gap_us", "new_session", "session_id")
+    cond = [weighted[c].eqNullSafe(t[f"_t_{c}"]) for c in [*keys, "end_time"]]
+    first = _play_struct() == F.col("_g_first")
+    return weighted.join(t, cond).select(
+        *columns, "_n",
+        F.when(first, F.col("_gap_us")).otherwise(F.lit(0)).cast("bigint").alias("_gap_us"),
+        (first & F.col("new_session")).alias("new_session"),
+        "session_id")
+
+
 def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
                     keys: Sequence[str] = LISTENER, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Add ``gap_minutes``, ``new_session`` and ``session_id`` (from 0 per key) to kept plays.
@@ -221,16 +272,18 @@ def artist_continuity(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, k
                       bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Mean over sessions of two or more plays of (adjacent same-artist pairs / (plays - 1)).
 
-    A null artist never continues a run. Adjacency comes from the same bucketed pass that finds
-    the sessions, and copies of one play form (copies - 1) same-artist pairs among themselves.
+    A null artist never continues a run. Pairs are counted per end time without ordering its
+    plays: those within one time (copies included) come from its aggregate, and one more pair
+    joins a time to the previous one when the last artist there equals the first artist here
+    and no session starts in between.
     """
-    core = _session_core(kept.select(*[c for c in kept.columns if c in (*keys, *PLAY_ORDER)]),
-                         threshold_minutes, keys, bucket_minutes)
-    continues = (~F.col("new_session")) & F.coalesce(F.col("_prev_artist") == F.col("artist_name"), F.lit(False))
-    among_copies = F.when(F.col("artist_name").isNotNull(), F.col("_n") - 1).otherwise(F.lit(0))
-    per_session = core.groupBy(*keys, "session_id").agg(
-        F.sum("_n").alias("_plays"),
-        F.sum(F.when(continues, 1).otherwise(0) + among_copies).alias("_same_pairs"))
+    _, times = _labelled_times(kept.select(*[c for c in kept.columns if c in (*keys, *PLAY_ORDER)]),
+                               threshold_minutes, keys, bucket_minutes, with_pairs=True)
+    across = (~F.col("new_session")) & F.coalesce(
+        F.col("_prev_artist") == F.col("_g_first.artist_name"), F.lit(False))
+    per_session = times.groupBy(*keys, "session_id").agg(
+        F.sum("_g_plays").alias("_plays"),
+        F.sum(F.col("_g_pairs") + F.when(across, 1).otherwise(0)).alias("_same_pairs"))
     continuity = F.when(F.col("_plays") > 1, F.col("_same_pairs") / (F.col("_plays") - 1))
     return (per_session.groupBy(*keys)
             .agg(F.coalesce(F.avg(continuity), F.lit(0.0)).alias("avg_artist_continuity")))

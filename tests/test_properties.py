@@ -132,3 +132,46 @@ def test_aggregate_discovery_equals_flagged_rows(spark, kept, keys):
     exp = {tuple(r[:-1]): r[-1] for r in flagged.select(*cols, "discovery_ratio").collect()}
     assert got.keys() == exp.keys()
     assert all(abs(got[k] - exp[k]) < 1e-12 for k in exp)
+
+
+def _brute_sessions(kept):
+    """Sessions with one plain window per listener: the simple form the bucketed one must equal."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("listener_id").orderBy(*[F.col(c).asc_nulls_first() for c in ses.PLAY_ORDER])
+    gap = (F.unix_micros(F.col("end_time").cast("timestamp"))
+           - F.unix_micros(F.lag("end_time").over(w).cast("timestamp"))) / 60_000_000.0
+    labelled = kept.withColumns({"gap_minutes": gap, "_prev_artist": F.lag("artist_name").over(w)})
+    labelled = labelled.withColumn("new_session", F.col("gap_minutes").isNull() | (F.col("gap_minutes") > 30))
+    return labelled.withColumn("session_id", F.sum(F.col("new_session").cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
+
+
+def test_crowded_end_time_matches_plain_window(spark):
+    from datetime import datetime, timedelta
+    from encore.tables import PLAYS
+    # Made-up plays: one listener with 400 distinct plays and 50 copies all ending at one minute,
+    # inside a normal history with breaks, ties and null artists.
+    t0 = datetime(2024, 3, 1, 20, 0)
+    rows = [(7, t0, f"artist {i % 9}" if i % 13 else None, f"song {i}", 60_000 + i, None) for i in range(400)]
+    rows += [(7, t0, "artist 1", "song 1", 60_001, None)] * 50
+    for k in range(60):
+        rows.append((7, t0 + timedelta(minutes=7 * k + (40 if k % 10 == 0 else 0)), f"artist {k % 3}",
+                     f"tune {k}", 200_000, None))
+        rows.append((8, t0 + timedelta(minutes=31 * k), "solo", f"tune {k}", 45_000, None))
+    kept = spark.createDataFrame(rows, PLAYS)
+    cols = ["listener_id", "end_time", "artist_name", "track_name", "ms_played", "gap_minutes",
+            "new_session", "session_id"]
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*cols).collect()),
+                      key=lambda r: tuple((x is not None, x) for x in r))
+    assert rows(ses.detect_sessions(kept)) == rows(_brute_sessions(kept))
+    brute = _brute_sessions(kept)
+    pairs = brute.groupBy("listener_id", "session_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(~F.col("new_session") & (F.col("_prev_artist") == F.col("artist_name"))).alias("p"))
+    expected = pairs.groupBy("listener_id").agg(F.coalesce(F.avg(
+        F.when(F.col("n") > 1, F.col("p") / (F.col("n") - 1))), F.lit(0.0)).alias("c"))
+    got_c = {r[0]: r[1] for r in ses.artist_continuity(kept).collect()}
+    exp_c = {r[0]: r[1] for r in expected.collect()}
+    assert got_c.keys() == exp_c.keys()
+    assert all(abs(got_c[k] - exp_c[k]) < 1e-12 for k in exp_c)
