@@ -29,8 +29,13 @@ from encore.tables import read_table
 
 
 def write_partitioned_plays(plays: DataFrame, path: str) -> None:
-    """Save a play table partitioned by year and month of the end time."""
+    """Save a play table partitioned by year and month of the end time.
+
+    Rows are sorted by listener and end time within each written file, so Parquet's row-group
+    statistics let a reader that filters on a listener or a time range skip most of a file.
+    """
     (plays.withColumns({"year": F.year("end_time"), "month": F.month("end_time")})
+     .sortWithinPartitions("year", "month", "listener_id", "end_time")
      .write.mode("errorifexists").partitionBy("year", "month").parquet(path))
 
 

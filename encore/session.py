@@ -12,7 +12,8 @@ OUTPUT_DIR_CONF = "encore.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "encore", **conf: str) -> SparkSession:
-    """A session tuned for these jobs: adaptive execution with skew-join splitting on.
+    """A session tuned for these jobs: adaptive execution with skew-join splitting on, and
+    partitions coalesced to the advisory size. Keyword settings override these defaults.
 
     Extra keyword arguments are Spark settings, with dots written as underscores
     (``sql_shuffle_partitions="8"``).
@@ -24,6 +25,9 @@ def build_session(master: str | None = None, app_name: str = "encore", **conf: s
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Coalesce shuffle partitions to the advisory size, not to the number of cores, so a
+        # large cluster does not run thousands of tiny tasks.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
