@@ -23,16 +23,18 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.complete_rows(enriched.select(*MODEL_COLUMNS), cm.TIME_FEATURES + cm.AUDIO_FEATURES)
 
 
-def context_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on every complete enriched play, save the model, reload it and score those plays.
+def saved_training_rows(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """:func:`training_rows` saved under ``base`` and read back, so the enrichment joins run
+    once however many passes training and scoring make."""
+    path = os.path.join(base, "training_rows")
+    training_rows(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
 
-    The training rows are saved once next to the model, so the enrichment joins run once and
-    both training and scoring read that copy.
-    """
+def context_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on every complete enriched play, save the model, reload it and score those plays."""
     base = work_dir(spark, "context_model")
-    rows_path = os.path.join(base, "training_rows")
-    training_rows(spark, data_dir).write.mode("errorifexists").parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+    rows = saved_training_rows(spark, data_dir, base)
     model = cm.train_context_predictor(rows)
     path = os.path.join(base, "model")
     model.write().save(path)
@@ -43,7 +45,7 @@ def context_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 2023 plays, predict 2024 plays, and report agreement with the rule label."""
-    rows = training_rows(spark, data_dir)
+    rows = saved_training_rows(spark, data_dir, work_dir(spark, "context_holdout"))
     train = rows.where(F.year("end_time") == 2023)
     test = rows.where(F.year("end_time") == 2024)
     model = cm.train_context_predictor(train)
