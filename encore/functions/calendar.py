@@ -72,3 +72,10 @@ def minutes(ms: Column) -> Column:
 
 def hours(ms: Column) -> Column:
     return ms / MS_PER_HOUR
+
+
+def parse_end_time(text: Column, strict: bool = False) -> Column:
+    """An export's end-time text (``yyyy-MM-dd HH:mm``, seconds optional, no zone) as
+    ``TIMESTAMP_NTZ``, read as written. Unreadable text gives null, or fails the query when
+    ``strict``."""
+    return text.cast("timestamp_ntz") if strict else text.try_cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.catalog import SONG, match_lyrics
+from encore.operators.lyrics import lyrics_text
 from encore.operators.prepare import with_row_index
 from encore.session import ensure_checkpoint_dir, work_dir
 
@@ -70,6 +71,11 @@ def read_lyrics_file(spark: SparkSession, path: str) -> DataFrame:
                       F.col("lyricsInfo").alias("lyrics_info"))
 
 
+def read_lyrics(spark: SparkSession, path: str) -> DataFrame:
+    """A saved lyrics file as (artist_name, track_name, lyrics): the nested text of each entry."""
+    return lyrics_text(read_lyrics_file(spark, path))
+
+
 def read_saved_lyrics_info(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(LYRICS_INFO).json(path)

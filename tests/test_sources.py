@@ -135,5 +135,46 @@ def test_saved_lyrics_file_reads_nested_field(spark, scratch_dir):
         fh.write(json.dumps({"artistName": "A", "trackName": "x", "lyricsInfo": {"lyrics": "la la"}}) + "\n")
         fh.write(json.dumps({"artistName": "B", "trackName": "y", "lyricsInfo": None}) + "\n")
     from encore.operators import lyrics as ly
-    entries = ly.lyrics_text(sg.read_lyrics_file(spark, path))
+    entries = sg.read_lyrics(spark, path)
+    assert entries.columns == ["artist_name", "track_name", "lyrics"]
     assert ly.word_frequencies(ly.tokenize_lyrics(entries)).collect()[0].word_count == 2
+
+
+def _export_folder(scratch_dir, files):
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    for name, body in files:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    return folder
+
+
+def test_read_history_and_load_audit(spark, scratch_dir):
+    folder = _export_folder(scratch_dir, [("StreamingHistory0.json", GOOD), ("StreamingHistory1.json", OBJECT),
+                                          ("StreamingHistory2.json", TRUNCATED), ("Userdata.json", "{}")])
+    plays = hist.read_history(spark, folder, listener_id=3)
+    assert sorted(r.artist_name for r in plays.collect()) == ["B", "C", "Ä"]
+    audit = {r.file_name: (r.records, r.is_corrupt) for r in hist.load_audit(spark, folder).collect()}
+    assert audit == {"StreamingHistory0.json": (2, False), "StreamingHistory1.json": (1, False),
+                     "StreamingHistory2.json": (0, True)}
+
+
+def test_scans_of_a_folder(spark, scratch_dir):
+    folder = _export_folder(scratch_dir, [("StreamingHistory0.json", GOOD), ("Playlist1.json", "{}"),
+                                          ("unique_songs.json", "[]"), ("notes.txt", "x")])
+    assert [r.file_name for r in hist.scan_history_dir(spark, folder).collect()] == ["StreamingHistory0.json"]
+    names = sorted(r.file_name for r in hist.scan_excluding_outputs(spark, folder).collect())
+    assert names == ["Playlist1.json", "StreamingHistory0.json"]
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    with open(os.path.join(empty, "Userdata.json"), "w", encoding="utf-8") as fh:
+        fh.write("{}")
+    with pytest.raises(FileNotFoundError):
+        hist.scan_history_dir(spark, empty)
+
+
+def test_parse_end_time(spark):
+    from encore.functions.calendar import parse_end_time
+    df = spark.createDataFrame([("2023-05-01 07:08",), ("2023-05-01 07:08:09",), ("soon",)], "t string")
+    got = [r[0] for r in df.select(parse_end_time(F.col("t"))).collect()]
+    assert [str(v) if v else None for v in got] == ["2023-05-01 07:08:00", "2023-05-01 07:08:09", None]
