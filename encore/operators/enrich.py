@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.joins import fits_broadcast
+from encore.operators.joins import broadcast_if_small, fits_broadcast
 from encore.operators.prepare import LISTENER
 
 # The nine continuous audio features, in report order.
@@ -136,7 +136,7 @@ def enrichment_coverage(kept: DataFrame, tracks: DataFrame, artists: DataFrame,
     audio = audio_features.where(F.col("track_id").isNotNull()).select("track_id").distinct() \
         .withColumn("_f", F.lit(True))
     dim = genres.join(audio, "track_id", "full")
-    matched = played.join(dim, "track_id", "left")
+    matched = played.join(broadcast_if_small(dim), "track_id", "left")
     return matched.groupBy(*keys).agg(
         F.count("track_id").alias("distinct_tracks"),
         F.count_if(F.coalesce(F.col("_g"), F.lit(False))).alias("tracks_with_genres"),

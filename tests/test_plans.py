@@ -56,9 +56,10 @@ def test_sessions_window_is_never_per_listener_only(spark):
     assert lag_windows and all("_bucket" in w for w in lag_windows)
 
 
-def test_sessions_shuffle_the_plays_once(spark):
-    # Both the per-bucket summary and the row-level labels read the same (listener, bucket)
-    # shuffle; after a run the final plan shows the second use as a reused exchange.
+def test_session_summary_and_labels_share_one_shuffle(spark):
+    # Both the per-bucket summary and the per-time labels read the same (listener, bucket)
+    # shuffle of the end-time rows; after a run the final plan shows the second use as a
+    # reused exchange.
     df = sessions.detect_sessions(spark, os.path.join(data_root(), "sf0.01"))
     df.collect()
     out = io.StringIO()
