@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import name_key
+from encore.operators.joins import broadcast_if_small
 from encore.operators.prepare import LISTENER
 
 SONG = ["artist_name", "track_name"]
@@ -46,7 +47,7 @@ def resolve_track_ids(songs: DataFrame, tracks: DataFrame) -> DataFrame:
     """At most one catalogue id per song: the least id whose normalised names match.
 
     The catalogue is reduced to one row per normalised (title, artist) before the join, so the
-    join is one-to-one.
+    join is one-to-one, and is broadcast when it measures within the broadcast limit.
     """
     catalogue = (tracks.where(F.col("track_id").isNotNull())
                  .groupBy(name_key(F.col("track_name")).alias("_t"),
@@ -54,7 +55,7 @@ def resolve_track_ids(songs: DataFrame, tracks: DataFrame) -> DataFrame:
                  .agg(F.min("track_id").alias("track_id")))
     keyed = songs.select(*SONG, name_key(F.col("track_name")).alias("_t"),
                          name_key(F.col("artist_name")).alias("_a"))
-    return keyed.join(catalogue, ["_t", "_a"], "left").select(*SONG, "track_id")
+    return keyed.join(broadcast_if_small(catalogue), ["_t", "_a"], "left").select(*SONG, "track_id")
 
 
 GRAM = 3
