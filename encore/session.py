@@ -29,6 +29,10 @@ def build_session(master: str | None = None, app_name: str = "encore", **conf: s
         # large cluster does not run thousands of tiny tasks.
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (hourly windows kept for the allowed lateness, open sessions) lives in
+        # RocksDB on local disk rather than on the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     for key, value in defaults.items():
