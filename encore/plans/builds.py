@@ -43,17 +43,21 @@ def ingest_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
     """Load history uploads into ``out_dir``: ``plays`` (typed, partitioned by year and month),
     ``quarantine`` (corrupt uploads whole) and ``audit`` (one row per taken upload).
 
-    Raises ``ValueError`` when no record loads. The parsed uploads are kept (memory, then disk)
-    across the three writes, so each body is parsed once.
+    Raises ``ValueError`` when no record loads. The parsed records are kept (memory, then disk)
+    across the writes, so each body is parsed once; the body text itself is not kept, and the
+    corrupt uploads are read again whole by their ids for the quarantine.
     """
     spark = uploads.sparkSession
-    parsed = hist.parse_bodies(hist.take_history_uploads(uploads)).persist(StorageLevel.MEMORY_AND_DISK)
+    taken = hist.take_history_uploads(uploads)
+    parsed = hist.parse_bodies(taken).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loaded = parsed.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
         if not loaded:
             raise ValueError("no play record loaded from the history uploads")
         write_partitioned_plays(hist.loaded_records(parsed), os.path.join(out_dir, "plays"))
-        hist.quarantined(parsed).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+        corrupt_ids = parsed.where(F.col("is_corrupt")).select("upload_id")
+        (taken.join(corrupt_ids, "upload_id", "left_semi").select(*taken.columns)
+         .write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine")))
         hist.audit(parsed).write.mode("errorifexists").parquet(os.path.join(out_dir, "audit"))
     finally:
         parsed.unpersist()

@@ -52,7 +52,9 @@ def test_ingest_writes_partitioned_table_and_fails_when_empty(spark, uploads, sc
     assert audit.count() == 6
     loaded = spark.read.parquet(os.path.join(out, "plays"))
     assert {"year", "month"} <= set(loaded.columns) and loaded.count() == 3
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 3
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert quarantine.columns == uploads.columns
+    assert {r.upload_id: r.body for r in quarantine.collect()} == {4: TRUNCATED, 5: BAD_MS, 6: BAD_TIME}
     with pytest.raises(ValueError):
         builds.ingest_uploads(uploads.where(F.col("upload_id").isin(3, 4)), os.path.join(scratch_dir, "none"))
 
