@@ -9,30 +9,31 @@ from pyspark.sql import functions as F
 
 from encore.functions.calendar import hours
 from encore.operators.discovery import monthly_first_listens
-from encore.operators.enrich import explode_genres
 from encore.operators.prepare import LISTENER, join_on_keys
 from encore.operators.rankings import top_artists_by_time
 from encore.operators.sessions import session_statistics
 from encore.operators.streaks import longest_streak
 
 
-def monthly_listening_profile(enriched: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+def monthly_listening_profile(kept: DataFrame, genre_rows: DataFrame,
+                              keys: Sequence[str] = LISTENER) -> DataFrame:
     """Plays, hours, distinct artists and genres, and artist discovery per month.
 
-    ``enriched`` is kept plays with ``genres``. Plays, hours and artists come from one
+    ``kept`` is the kept plays and ``genre_rows`` their play-genre rows
+    (:func:`encore.operators.enrich.explode_genres`). Plays, hours and artists come from one
     aggregation over the plays, first listens from :func:`monthly_first_listens` (aggregates
-    only, no join of plays back to their artists), genres from the exploded rows; a month
-    without genres has 0.
+    only, no join of plays back to their artists), genres from the genre rows; a month without
+    genres has 0. Only the genre rows need the catalogue, so the plays are not joined to it for
+    the other measures.
     """
     month = [*keys, F.year("end_time").alias("year"), F.month("end_time").alias("month")]
     on = [*keys, "year", "month"]
-    base = enriched.groupBy(*month).agg(
+    base = kept.groupBy(*month).agg(
         F.count("*").alias("plays"),
         hours(F.sum("ms_played")).alias("hours_played"),
         F.countDistinct("artist_name").alias("unique_artists"))
-    firsts = monthly_first_listens(enriched, "artist_name", keys)
-    genres = (explode_genres(enriched).groupBy(*month)
-              .agg(F.countDistinct("genre").alias("unique_genres")))
+    firsts = monthly_first_listens(kept, "artist_name", keys)
+    genres = genre_rows.groupBy(*month).agg(F.countDistinct("genre").alias("unique_genres"))
     joined = base.join(firsts, on, "left").join(genres, on, "left")
     return joined.select(*on, "plays", "hours_played", "unique_artists",
                          F.coalesce(F.col("unique_genres"), F.lit(0)).alias("unique_genres"),

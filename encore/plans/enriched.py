@@ -381,7 +381,7 @@ SUGGEST_FOR_CONTEXT_SQL = _ranked_sql(
 
 
 def monthly_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.monthly_listening_profile(inputs.with_genres(spark, data_dir))
+    return pf.monthly_listening_profile(inputs.kept(spark, data_dir), inputs.genre_rows(spark, data_dir))
 
 
 MONTHLY_LISTENING_PROFILE_SQL = f"""
