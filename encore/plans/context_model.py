@@ -17,10 +17,10 @@ MODEL_COLUMNS = ["listener_id", "end_time", "hour", "weekday", "energy", "tempo"
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched kept plays with hour, weekday and the four audio features all present."""
-    enriched = inputs.fully_enriched(spark, data_dir).withColumns(
-        {"hour": F.hour("end_time"), "weekday": F.weekday("end_time")})
-    return cm.complete_rows(enriched.select(*MODEL_COLUMNS), cm.TIME_FEATURES + cm.AUDIO_FEATURES)
+    """Kept plays with their context label and hour, weekday and the four audio features all
+    present. Only the audio features are joined: genres play no part in the model."""
+    labelled = inputs.with_contexts(spark, data_dir)
+    return cm.complete_rows(labelled.select(*MODEL_COLUMNS), cm.TIME_FEATURES + cm.AUDIO_FEATURES)
 
 
 def saved_training_rows(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
