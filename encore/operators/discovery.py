@@ -60,6 +60,23 @@ def discovery_ratio(flagged: DataFrame, keys: Sequence[str] = LISTENER) -> DataF
         (F.count_if("is_first_listen") / F.count("*")).alias("discovery_ratio"))
 
 
+def _counts_at_time(rows: DataFrame, entity: str, keys: Sequence[str]) -> DataFrame:
+    """Rows per (key, entity, end time), null entities and times included; combined map-side."""
+    return rows.groupBy(*keys, entity, "end_time").agg(F.count("*").alias("_n"))
+
+
+def _first_listens_per_month(at_time: DataFrame, entity: str, keys: Sequence[str]) -> DataFrame:
+    # A null entity or time is left out inside the aggregates rather than by a filter, which
+    # Catalyst would push below the shared per-time aggregate and so split its shuffle in two.
+    firsts = at_time.groupBy(*keys, entity).agg(
+        F.min("end_time").alias("_first_time"),
+        F.min_by("_n", "end_time").alias("_n_first"))
+    counted = F.when(F.col(entity).isNotNull() & F.col("_first_time").isNotNull(), F.col("_n_first"))
+    return (firsts.groupBy(*keys, F.year("_first_time").alias("year"), F.month("_first_time").alias("month"))
+            .agg(F.sum(counted).alias("first_listens"))
+            .where(F.col("first_listens").isNotNull()))
+
+
 def monthly_first_listens(rows: DataFrame, entity: str = "artist_name",
                           keys: Sequence[str] = LISTENER) -> DataFrame:
     """Rows at their entity's earliest end time, counted per key and calendar month.
@@ -70,23 +87,23 @@ def monthly_first_listens(rows: DataFrame, entity: str = "artist_name",
     play row is shuffled and a very popular entity shrinks before it leaves its task.
     Months without a first listen are absent.
     """
-    at_time = (rows.where(F.col(entity).isNotNull() & F.col("end_time").isNotNull())
-               .groupBy(*keys, entity, "end_time").agg(F.count("*").alias("_n")))
-    firsts = at_time.groupBy(*keys, entity).agg(
-        F.min("end_time").alias("_first_time"),
-        F.min_by("_n", "end_time").alias("_n_first"))
-    return firsts.groupBy(*keys, F.year("_first_time").alias("year"),
-                          F.month("_first_time").alias("month")).agg(
-        F.sum("_n_first").alias("first_listens"))
+    return _first_listens_per_month(_counts_at_time(rows, entity, keys), entity, keys)
 
 
 def monthly_discovery_ratio(rows: DataFrame, entity: str = "artist_name",
                             keys: Sequence[str] = LISTENER) -> DataFrame:
     """First-listen rows / all rows per calendar month, as :func:`discovery_ratio` of the
-    flagged rows, computed with :func:`monthly_first_listens` instead of a join back."""
+    flagged rows. Both counts come from one per-(key, entity, time) aggregate, so the rows
+    are read and shuffled once."""
     month = [*keys, "year", "month"]
-    totals = rows.groupBy(*_month_keys(keys)).agg(F.count("*").alias("_rows"))
-    joined = totals.join(monthly_first_listens(rows, entity, keys), month, "left")
+    at_time = _counts_at_time(rows, entity, keys)
+    totals = at_time.groupBy(*keys, F.year("end_time").alias("year"), F.month("end_time").alias("month")) \
+        .agg(F.sum("_n").alias("_rows"))
+    firsts = _first_listens_per_month(at_time, entity, keys)
+    # A null-safe join infers no not-null filters, which would otherwise be pushed into one
+    # branch only and keep Spark from reusing the shared aggregate's shuffle.
+    f = firsts.select(*[F.col(c).alias(f"_f_{c}") for c in month], "first_listens")
+    joined = totals.join(f, [totals[c].eqNullSafe(f[f"_f_{c}"]) for c in month], "left")
     return joined.select(*month, (F.coalesce(F.col("first_listens"), F.lit(0)) / F.col("_rows"))
                          .alias("discovery_ratio"))
 

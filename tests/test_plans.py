@@ -68,3 +68,17 @@ def test_session_summary_and_labels_share_one_shuffle(spark):
     text = out.getvalue()
     assert "isFinalPlan=true" in text
     assert re.search(r"ReusedExchange[^\n]*hashpartitioning\(listener_id#\d+L?, _bucket#", text)
+
+
+@pytest.mark.parametrize("job", [listening.artist_discovery_ratio, enriched.genre_discovery_ratio],
+                         ids=lambda f: f.__name__)
+def test_discovery_reads_its_rows_once(spark, job):
+    # Monthly totals and first listens come from one per-time aggregate, shuffled once.
+    df = job(spark, os.path.join(data_root(), "sf0.01"))
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("plays.parquet") == 1
