@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import hours
@@ -12,7 +12,6 @@ from encore.operators.discovery import monthly_first_listens
 from encore.operators.prepare import LISTENER, join_on_keys
 from encore.operators.rankings import top_artists_by_time
 from encore.operators.sessions import session_statistics
-from encore.operators.streaks import longest_streak
 
 
 def monthly_listening_profile(kept: DataFrame, genre_rows: DataFrame,
@@ -42,17 +41,27 @@ def monthly_listening_profile(kept: DataFrame, genre_rows: DataFrame,
 
 def listener_overview(kept: DataFrame, session_table: DataFrame,
                       keys: Sequence[str] = LISTENER) -> DataFrame:
-    """Totals, active days, longest streak, sessions and favourite artist, one row per key."""
-    d = F.to_date("end_time")
-    totals = kept.groupBy(*keys).agg(
-        F.count("*").alias("total_songs_played"),
-        hours(F.sum("ms_played")).alias("total_listening_hours"),
-        F.countDistinct(d).alias("days_with_activity"))
-    streak = longest_streak(kept, keys).select(*keys, "longest_streak")
+    """Totals, active days, longest streak, sessions and favourite artist, one row per key.
+
+    Totals, active days and the streak come from one daily rollup: the streak window runs over
+    at most one row per key and day and carries each day's plays and milliseconds, so one pass
+    over the plays serves all three.
+    """
+    daily = kept.groupBy(*keys, F.to_date("end_time").alias("date")).agg(
+        F.count("*").alias("_plays"), F.sum("ms_played").alias("_ms"))
+    w = Window.partitionBy(*keys).orderBy("date")
+    runs = (daily.withColumn("_run", F.date_sub(F.col("date"), F.row_number().over(w)))
+            .groupBy(*keys, "_run")
+            .agg(F.count("*").alias("_len"), F.sum("_plays").alias("_plays"), F.sum("_ms").alias("_ms")))
+    totals = runs.groupBy(*keys).agg(
+        F.sum("_plays").alias("total_songs_played"),
+        hours(F.sum("_ms")).alias("total_listening_hours"),
+        F.sum("_len").alias("days_with_activity"),
+        F.max("_len").cast("int").alias("longest_streak"))
     sessions = session_statistics(session_table, keys).select(*keys, "total_sessions", "avg_session_length")
     top = top_artists_by_time(kept, 1, keys).select(*keys, F.col("artist_name").alias("top_artist"))
     out = totals
-    for part in (streak, sessions, top):
+    for part in (sessions, top):
         out = join_on_keys(out, part, keys, "left")
     return out.select(*keys, "total_songs_played", "total_listening_hours", "days_with_activity",
                       "longest_streak", "total_sessions", "avg_session_length", "top_artist")
