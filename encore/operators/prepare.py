@@ -56,9 +56,17 @@ def with_labels(plays: DataFrame) -> DataFrame:
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two per-key results on ``keys``; with no keys, ``right`` is a single summary row."""
+    """Join two per-key results on ``keys``; with no keys, ``right`` is a single summary row.
+
+    Keys match null-safely: a null key is a group of its own on both sides. This also keeps
+    Spark from inferring not-null filters for one input only, which would stop the inputs from
+    sharing the shuffles of a common source.
+    """
     if keys:
-        return left.join(right, list(keys), how)
+        renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
+                               *[c for c in right.columns if c not in keys])
+        cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
+        return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
     one = F.lit(1).alias("_one")
     return left.select("*", one).join(F.broadcast(right.select("*", one)), "_one", how).drop("_one")
 
