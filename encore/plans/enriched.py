@@ -11,7 +11,7 @@ from encore.operators import enrich as en
 from encore.operators import profiles as pf
 from encore.operators import rankings as rk
 from encore.plans import inputs
-from encore.plans.listening import KEPT_CTE, WEEKDAYS_CTE, _ranked_sql
+from encore.plans.listening import KEPT_CTE, _ranked_sql
 from encore.tables import read_table
 
 PLAY_COLS = "k.listener_id, k.end_time, k.artist_name, k.track_name, k.ms_played, k.track_id"

@@ -4,7 +4,6 @@ discovery, streaks and profiles. One row set per listener unless the name says g
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import discovery as disc
 from encore.operators import patterns as pat
