@@ -175,3 +175,28 @@ def test_crowded_end_time_matches_plain_window(spark):
     exp_c = {r[0]: r[1] for r in expected.collect()}
     assert got_c.keys() == exp_c.keys()
     assert all(abs(got_c[k] - exp_c[k]) < 1e-12 for k in exp_c)
+
+
+def test_approx_unique_artists_close_to_exact(spark, kept):
+    exact = {(r[0], r[1], r[2]): r[3] for r in disc.monthly_unique_artists(kept).collect()}
+    approx = {(r[0], r[1], r[2]): r[3] for r in disc.approx_monthly_unique_artists(kept).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= max(1, 0.03 * exact[k]) for k in exact)
+
+
+def test_approx_session_quantiles_are_lengths_at_their_rank(spark, kept):
+    import math
+    summary = ses.session_table(kept)
+    lengths = {}
+    for r in summary.select("listener_id", "length_minutes").collect():
+        lengths.setdefault(r[0], []).append(r[1])
+    got = {r[0]: (r[1], r[2]) for r in ses.approx_session_length_quantiles(summary).collect()}
+    assert got.keys() == lengths.keys()
+    for lid, values in lengths.items():
+        values.sort()
+        n = len(values)
+        for p, v in zip((0.5, 0.9), got[lid]):
+            assert v in values
+            # The sketch returns a stored value whose rank is within its error of p * n.
+            rank_lo, rank_hi = values.index(v) + 1, n - values[::-1].index(v)
+            assert rank_lo - 1 <= math.ceil(p * n) + n / 10_000 and rank_hi + 1 >= math.ceil(p * n) - n / 10_000
