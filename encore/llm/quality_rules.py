@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import read_table
+from encore.llm.tables import Scratch, read_table
 from encore.llm.textblocks import SEPARATORS, Block, blocks, mix, window_hashes
 
 WINDOW_WORDS = 8
@@ -135,27 +135,30 @@ def select_cutoffs(tally: Iterable[tuple[str | None, int, int, bool, int]], stra
     return dict(out)
 
 
-def fit_cutoffs(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> dict[str | None, list[int]]:
-    """Cutoffs per value of ``stratum`` from all labelled documents (doc_id, quality 0 or 1).
-
-    Documents that fail the base rules are left out. Only counts by stratum, rule and statistic
-    reach the driver. A stratum gets cutoffs only after hundreds of labels, so few have any.
-    """
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Per row of ``documents``: doc_id, stratum, the ``COUNTS`` of the text and base_failed."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = _all_counts(batch["text"])
-            passed = np.flatnonzero(~base_failed(counts))
-            values = statistics(counts[passed])
-            rows = pa.array(np.repeat(passed, len(RULES)))
-            yield pa.record_batch([batch["stratum"].take(rows), pa.array(np.tile(np.arange(len(RULES), dtype=np.int32), len(passed))),
-                                   pa.array(values.ravel().astype(np.int32)), batch["good"].take(rows)],
-                                  ["stratum", "rule", "value", "good"])
+            yield pa.record_batch([batch["doc_id"], batch["stratum"], *map(pa.array, counts.T.copy()), pa.array(base_failed(counts))],
+                                  ["doc_id", "stratum", *COUNTS, "base_failed"])
+
+    return (documents.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
+            .mapInArrow(rows, f"doc_id long, stratum string, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean"))
 
+
+def fit_cutoffs(measured: DataFrame, labels: DataFrame) -> dict[str | None, list[int]]:
+    """Cutoffs per stratum from all labelled documents (doc_id, quality 0 or 1).
+
+    ``measured`` is what ``measure`` returns; documents that fail the base rules are left out. Only
+    counts by stratum, rule and statistic reach the driver. A stratum gets cutoffs only after
+    hundreds of labels, so few have any.
+    """
     marks = (labels.where("doc_id is not null and quality in (0, 1)")
              .groupBy("doc_id").agg(F.min(F.col("quality") == 1).alias("good")))
-    tally = (documents.select("doc_id", "text", F.col(stratum).cast("string").alias("stratum")).join(marks, "doc_id")
-             .select("text", "stratum", "good").mapInArrow(measure, "stratum string, rule int, value int, good boolean")
-             .groupBy("stratum", "rule", "value", "good").count())
+    values = [F.least(F.expr(f"100 * {a} div greatest({b}, 1)"), F.lit(_TOP)) for a, b in RULES.values()]
+    tally = (measured.where("not base_failed").select("doc_id", "stratum", F.array(*values).alias("values")).join(marks, "doc_id")
+             .select("stratum", "good", F.posexplode("values").alias("rule", "value")).groupBy("stratum", "rule", "value", "good").count())
     rows = [tuple(r) for r in tally.collect()]
     return select_cutoffs(rows, len({r[0] for r in rows}))
 
@@ -173,22 +176,22 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> Dat
     stratum of its own. Repeated rows are each returned, an empty table gives no rows; without
     labels only the base rules reject. Other columns are not read.
     """
-    cutoffs = fit_cutoffs(documents, labels, stratum)
+    measured = Scratch(documents.sparkSession, "quality-rules").save(measure(documents, stratum), "measured")
+    cutoffs = fit_cutoffs(measured, labels)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _all_counts(batch["text"])
-            yield pa.record_batch([batch["doc_id"], *map(pa.array, counts.T.copy()), pa.array(base_failed(counts)),
-                                   pa.array(_verdicts(counts, batch["stratum"], cutoffs))],
-                                  ["doc_id", *COUNTS, "base_failed", "kept"])
+            counts = np.stack([batch[c].to_numpy() for c in COUNTS], 1)
+            kept = pa.array(_verdicts(counts, batch["stratum"], cutoffs))
+            yield pa.record_batch([*(batch[c] for c in names), kept], [*names, "kept"])
 
-    return (documents.select("doc_id", "text", F.col(stratum).cast("string").alias("stratum"))
-            .mapInArrow(rows, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, kept boolean"))
+    names = ["doc_id", *COUNTS, "base_failed"]
+    return measured.mapInArrow(rows, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, kept boolean")
 
 
 def keep_passing(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The documents that pass all rules, with all their columns."""
-    cutoffs = fit_cutoffs(documents, labels, stratum)
+    cutoffs = fit_cutoffs(measure(documents, stratum), labels)
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
