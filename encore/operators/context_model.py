@@ -27,12 +27,11 @@ def feature_columns(df: DataFrame) -> list[str]:
 
 
 def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rows with every feature present (NaN counts as missing)."""
-    cleaned = df.withColumns({c: nan_to_null(F.col(c).cast("double")) for c in features})
+    """Rows with every feature present (NaN counts as missing), their types unchanged."""
     cond = F.lit(True)
     for c in features:
-        cond = cond & F.col(c).isNotNull()
-    return cleaned.where(cond)
+        cond = cond & nan_to_null(F.col(c).cast("double")).isNotNull()
+    return df.where(cond)
 
 
 def train_context_predictor(labelled: DataFrame, max_depth: int = 5, max_bins: int = 256,
@@ -79,5 +78,4 @@ def predict_context(model: PipelineModel, rows: DataFrame) -> DataFrame:
     missing = [c for c in assembler.getInputCols() if c not in rows.columns]
     if missing:
         raise ValueError(f"prediction needs feature columns {missing}")
-    scored = model.transform(rows.withColumns({c: F.col(c).cast("double") for c in assembler.getInputCols()}))
-    return scored.drop("_features", "_raw", "_probability", "_prediction")
+    return model.transform(rows).drop("_features", "_raw", "_probability", "_prediction")

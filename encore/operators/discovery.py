@@ -3,7 +3,8 @@
 A first listen is every play at the entity's earliest end time, so tied and repeated plays at
 that time all count. The earliest time is found with a grouped aggregate (combined map-side) and
 joined back, rather than with a window: a window would put every play of a very popular artist
-into one task, while adaptive execution can split a skewed join partition.
+into one task. The aggregate is rebalanced by a shuffle of its own, without which adaptive
+execution could not split a skewed join partition.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def flag_first_listens(rows: DataFrame, entity: str = "artist_name",
     columns = rows.columns
     firsts = (rows.where(F.col(entity).isNotNull())
               .groupBy(*keys, entity)
-              .agg(F.min("end_time").alias("_first_time")))
+              .agg(F.min("end_time").alias("_first_time")).hint("rebalance"))
     joined = rows.join(firsts, [*keys, entity], "left")
     flag = F.coalesce(F.col("end_time") == F.col("_first_time"), F.lit(False))
     return joined.select(*columns, flag.alias("is_first_listen"))

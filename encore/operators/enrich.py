@@ -76,7 +76,8 @@ def _attach(plays: DataFrame, dim: DataFrame, defaults: dict[str, Column]) -> Da
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(NULL_KEY_SALTS))
     join_key = F.coalesce(F.col("track_id"), F.concat(F.lit("\u0000"), salt.cast("string")))
     left = plays.select(*columns, join_key.alias("_join_key"))
-    right = dim.withColumnRenamed("track_id", "_join_key")
+    # Rebalanced, so that the plays of a hit track can be split over several tasks.
+    right = dim.withColumnRenamed("track_id", "_join_key").hint("rebalance")
     joined = left.join(right, "_join_key", "left")
     return joined.select(*columns, *[F.coalesce(F.col(k), v).alias(k) for k, v in defaults.items()])
 

@@ -64,6 +64,11 @@ def ingest_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "audit"))
 
 
+def history_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taken upload the records read and kept, and the reason it was quarantined, if it was."""
+    return hist.triage(hist.parse_bodies(hist.take_history_uploads(read_table(spark, data_dir, "history_files"))))
+
+
 def ingest_history_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of loading every ``*History*.json`` upload into a typed play table."""
     return ingest_uploads(read_table(spark, data_dir, "history_files"), work_dir(spark, "ingest"))

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import context_model as cm
+from encore.operators.enrich import enrich_audio_features
+from encore.operators.prepare import with_calendar
 from encore.plans import inputs
 from encore.session import work_dir
+from encore.tables import read_table
 
+MODEL_CONF = "encore.context.model"
 MODEL_COLUMNS = ["listener_id", "end_time", "hour", "weekday", "energy", "tempo", "danceability",
                  "valence", "context"]
 
@@ -32,17 +36,43 @@ def saved_training_rows(spark: SparkSession, data_dir: str, base: str) -> DataFr
 
 
 def context_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on every complete enriched play, save the model, reload it and score those plays."""
+    """Train on every complete enriched play, save the model, reload it and score those plays.
+
+    The session setting ``encore.context.model`` then names the saved model.
+    """
     base = work_dir(spark, "context_model")
     rows = saved_training_rows(spark, data_dir, base)
     model = cm.train_context_predictor(rows)
     path = os.path.join(base, "model")
     model.write().save(path)
+    spark.conf.set(MODEL_CONF, path)
     reloaded = PipelineModel.load(path)
     scored = cm.predict_context(reloaded, rows)
     return scored.select(*MODEL_COLUMNS, "predicted_context")
 
 
+def predict_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every play, skips included, with the saved model that ``encore.context.model`` names.
+
+    Trains and saves one first only when the setting is empty. Plays that lack a feature have no
+    prediction.
+    """
+    if not spark.conf.get(MODEL_CONF, None):
+        context_model_build(spark, data_dir)
+    model = PipelineModel.load(spark.conf.get(MODEL_CONF))
+    plays = inputs.plays(spark, data_dir)
+    rows = with_calendar(enrich_audio_features(plays, read_table(spark, data_dir, "audio_features")))
+    features = [*cm.TIME_FEATURES, *cm.AUDIO_FEATURES]
+    rows = rows.select(*plays.columns, *features)
+    complete = F.lit(True)
+    for c in features:
+        complete = complete & F.col(c).isNotNull()
+    # The tree needs numbers everywhere; what it makes of the stand-ins is dropped again.
+    filled = rows.withColumn("_row", F.struct(*rows.columns)).withColumn("_complete", complete).fillna(0, features)
+    return cm.predict_context(model, filled).select(
+        "_row.*", F.when(F.col("_complete"), F.col("predicted_context")).alias("predicted_context"))
+
+
 def context_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 2023 plays, predict 2024 plays, and report agreement with the rule label."""
     rows = saved_training_rows(spark, data_dir, work_dir(spark, "context_holdout"))

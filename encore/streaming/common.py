@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from encore.functions.calendar import epoch_micros, from_epoch_micros
 
@@ -26,6 +27,14 @@ def wall_clock(ts: Column) -> Column:
     return from_epoch_micros(F.unix_micros(ts))
 
 
+def landed(spark: SparkSession, schema: StructType, source: str, files_per_trigger: int | None) -> DataFrame:
+    """Parquet files as they land in ``source``: all new ones per micro-batch, or at most so many."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
 

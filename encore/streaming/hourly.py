@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions.calendar import minutes
 from encore.operators.prepare import kept_plays
-from encore.streaming.common import batch_writer, event_time, read_batches, wall_clock
+from encore.streaming.common import batch_writer, event_time, landed, read_batches, wall_clock
 from encore.tables import PLAYS
 
 
 def start_hourly_listening(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                           lateness: str = "60 days", files_per_trigger: int = 1,
+                           lateness: str = "60 days", files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Keep plays and minutes per listener and hour window up to date as plays land in ``source``.
 
@@ -21,7 +21,7 @@ def start_hourly_listening(spark: SparkSession, source: str, out_root: str, chec
     state for older windows is dropped. Update mode emits each changed window with its new
     totals; every micro-batch goes to its own folder and the latest emission of a window wins.
     """
-    plays = spark.readStream.schema(PLAYS).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    plays = landed(spark, PLAYS, source, files_per_trigger)
     kept = kept_plays(plays).withColumn("_ts", event_time(F.col("end_time")))
     agg = (kept.withWatermark("_ts", lateness)
            .groupBy("listener_id", F.window("_ts", "1 hour").alias("_w"))

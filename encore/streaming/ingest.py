@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.sources import history as hist
-from encore.streaming.common import batch_writer, read_batches
+from encore.streaming.common import batch_writer, landed, read_batches
 from encore.tables import HISTORY_FILES
 
 
 def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                 files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                 files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Parse uploads (rows of history_files landing as Parquet under ``source``) as they arrive.
 
     Each micro-batch writes its loaded records to ``out_dir/plays`` and its corrupt uploads,
     whole, to ``out_dir/quarantine``, both in a folder named by the batch id.
     """
-    uploads = (spark.readStream.schema(HISTORY_FILES).option("maxFilesPerTrigger", files_per_trigger)
-               .parquet(source))
+    uploads = landed(spark, HISTORY_FILES, source, files_per_trigger)
     plays_root = os.path.join(out_dir, "plays")
     quarantine_root = os.path.join(out_dir, "quarantine")
 

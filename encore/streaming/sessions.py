@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore.functions.calendar import MICROS_PER_MINUTE, epoch_micros, from_epoch_micros
 from encore.operators.prepare import kept_plays
-from encore.streaming.common import batch_writer, event_time, read_batches
+from encore.streaming.common import batch_writer, event_time, landed, read_batches
 from encore.tables import PLAYS
 
 STATE_SCHEMA = "firsts array<bigint>, lasts array<bigint>, counts array<bigint>"
@@ -78,13 +78,13 @@ def _session_updater(gap_us: int):
 
 
 def start_sessions(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                   gap_minutes: int = 30, lateness: str = "60 days", files_per_trigger: int = 1,
+                   gap_minutes: int = 30, lateness: str = "60 days", files_per_trigger: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Keep each listener's sessions up to date as plays land in ``source``."""
     gap_us = int(gap_minutes) * MICROS_PER_MINUTE
     # The state function is shipped by value, so Python workers need not have this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    plays = spark.readStream.schema(PLAYS).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    plays = landed(spark, PLAYS, source, files_per_trigger)
     events = kept_plays(plays).select("listener_id", epoch_micros(F.col("end_time")).alias("_us"),
                                       event_time(F.col("end_time")).alias("_ts"))
     sessions = (events.withWatermark("_ts", lateness).groupBy("listener_id")

@@ -180,3 +180,27 @@ def test_parse_end_time(spark):
     df = spark.createDataFrame([("2023-05-01 07:08",), ("2023-05-01 07:08:09",), ("soon",)], "t string")
     got = [r[0] for r in df.select(parse_end_time(F.col("t"))).collect()]
     assert [str(v) if v else None for v in got] == ["2023-05-01 07:08:00", "2023-05-01 07:08:09", None]
+
+
+def test_named_and_empty_files_are_read(spark, scratch_dir):
+    folder = _export_folder(scratch_dir, [("my_plays.json", GOOD), ("StreamingHistory9.json", "")])
+    named = os.path.join(folder, "my_plays.json")
+    assert hist.read_history(spark, named).count() == 2
+    assert hist.scan_history_dir(spark, named).count() == 1
+    row = hist.load_audit(spark, os.path.join(folder, "StreamingHistory9.json")).first()
+    assert (row.records, row.is_corrupt) == (0, True)
+
+
+@pytest.mark.parametrize("body, read, reason", [
+    # Deliberately broken uploads, made up for the test.
+    ('[{"msPlayed": 1}]', 1, None), ('{"msPlayed": 5, "endTime": "2023-01-01 10:00"}', 1, None), ("[]", 0, None), ('[{"msPlayed": null}, {}]', 2, None),
+    ('[{"msPlayed": 1}] trailing text', 0, "invalid_json"), ('[{"msPlayed": 1}][{"msPlayed": 2}]', 0, "invalid_json"), ("", 0, "invalid_json"),
+    ('[{"msPlayed": 1}], 2', 0, "invalid_json"), ("[null]", 1, "not_records"), ("5", 0, "not_records"),
+    ('[{"msPlayed": "12"}]', 1, "bad_ms_played"), ('[{"msPlayed": 99999999999999999999}]', 1, "bad_ms_played"),
+    ('[{"endTime": "2023-02-30 10:00"}]', 1, "bad_end_time"), ('[{"endTime": 5}]', 1, "bad_end_time"),
+])
+def test_reason_of_quarantine(spark, body, read, reason):
+    uploads = spark.createDataFrame([(1, 2, "StreamingHistory0.json", None, body)], HISTORY_FILES)
+    parsed = hist.parse_bodies(uploads)
+    assert tuple(hist.triage(parsed).first())[3:] == (read, 0 if reason else read, reason)
+    assert hist.loaded_records(parsed).count() == (0 if reason else read)
