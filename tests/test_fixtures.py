@@ -18,110 +18,92 @@ from encore.operators import streaks as stk
 from encore.operators.prepare import drop_skips, kept_plays, with_calendar
 from tests.helpers import artists, audio, collect, plays, tracks
 
-FIVE = [("2022-01-01 00:00", "Artist A", "Track 1", 240000, "id1"),
-        ("2022-01-02 00:00", "Artist B", "Track 2", 180000, "id2"),
-        ("2022-01-03 00:00", "Artist A", "Track 3", 210000, "id3"),
-        ("2022-01-04 00:00", "Artist C", "Track 4", 195000, "id4"),
-        ("2022-01-05 00:00", "Artist B", "Track 5", 225000, "id5")]
-FIVE_GENRES = {"id1": ["pop", "rock"], "id2": ["pop"], "id3": ["rock", "alternative"],
-               "id4": ["electronic", "dance"], "id5": ["pop", "dance"]}
+# Made-up plays; every expected value below is worked out by hand.
+WEEK = [("2023-03-01 08:00", "Nora", "Dune", 100000, "p1"), ("2023-03-01 09:00", "Nora", "Reef", 200000, "p2"),
+        ("2023-03-02 20:00", "Otto", "Dune", 300000, "p3"), ("2023-03-04 21:30", "Nora", "Dune", 100000, "p1")]
+WEEK_GENRES = {"p1": ["folk"], "p2": ["folk", "jazz"], "p3": ["metal", "jazz", "folk"]}
 
 
 @pytest.fixture
-def five(spark):
-    return plays(spark, FIVE)
+def week(spark):
+    return plays(spark, WEEK)
 
 
 @pytest.fixture
-def five_genres(spark, five):
-    t = tracks(spark, [(tid, [f"a_{tid}"]) for tid in FIVE_GENRES])
-    a = artists(spark, [(f"a_{tid}", g) for tid, g in FIVE_GENRES.items()])
-    return en.enrich_genres(five, t, a)
+def week_genres(spark, week):
+    t = tracks(spark, [(tid, [f"by_{tid}"]) for tid in WEEK_GENRES])
+    a = artists(spark, [(f"by_{tid}", g) for tid, g in WEEK_GENRES.items()])
+    return en.enrich_genres(week, t, a)
 
 
-def test_overview_of_five_plays(five):
-    row = pat.basic_stats(five).first()
-    assert row.total_songs_played == 5 and row.unique_tracks == 5 and row.unique_artists == 3
-    assert row.total_listening_hours == pytest.approx(1050000 / 3600000)
-    assert row.date_range_days == 4
-    assert row.avg_daily_hours == pytest.approx(1050000 / 3600000 / 4)
+def test_overview(week):
+    row = pat.basic_stats(week).first()
+    assert (row.total_songs_played, row.unique_tracks, row.unique_artists) == (4, 2, 2)
+    assert row.total_listening_hours == pytest.approx(7 / 36)
+    assert row.date_range_days == 3 and row.avg_daily_hours == pytest.approx(7 / 108)
 
 
-def test_genre_counts(five_genres):
-    rows = en.explode_genres(five_genres)
-    top = collect(rk.top_genres_by_count(rows), "rank")
-    assert top[0]["genre"] == "pop" and top[0]["play_count"] == 3
-    assert disc.genre_vocabulary(five_genres).first().unique_genres_count == 5
-    by_time = [r["genre"] for r in collect(rk.top_genres_by_time(rows), "rank")]
-    assert by_time == ["pop", "rock", "dance", "alternative", "electronic"]
+def test_genre_rankings(week_genres):
+    rows = en.explode_genres(week_genres)
+    assert [(r["genre"], r["play_count"]) for r in collect(rk.top_genres_by_count(rows), "rank")] == [("folk", 4), ("jazz", 2), ("metal", 1)]
+    assert [r["genre"] for r in collect(rk.top_genres_by_time(rows), "rank")] == ["folk", "jazz", "metal"]
+    assert disc.genre_vocabulary(week_genres).first().unique_genres_count == 3
 
 
-def test_discovery_ratios(five, five_genres):
-    assert disc.discovery_ratio(disc.flag_first_listens(five)).first().discovery_ratio == pytest.approx(3 / 5)
-    genre_flags = disc.flag_first_listens(en.explode_genres(five_genres), "genre")
-    assert disc.discovery_ratio(genre_flags).first().discovery_ratio == pytest.approx(5 / 9)
-    assert stk.longest_streak(five).first().longest_streak == 5
+def test_discovery_and_streak(week, week_genres):
+    assert disc.discovery_ratio(disc.flag_first_listens(week)).first().discovery_ratio == pytest.approx(1 / 2)
+    genre_flags = disc.flag_first_listens(en.explode_genres(week_genres), "genre")
+    assert disc.discovery_ratio(genre_flags).first().discovery_ratio == pytest.approx(3 / 7)
+    assert stk.longest_streak(week).first().longest_streak == 2
 
 
-def test_weighted_energy_and_moods(spark, five):
-    energy = [0.8, 0.6, 0.7, 0.5, 0.9]
-    dance = [0.7, 0.5, 0.6, 0.8, 0.7]
-    a = audio(spark, [(f"id{i + 1}", energy[i], 0.5, 120.0, dance[i]) for i in range(5)])
-    avg = {r.feature: r.weighted_avg for r in au.average_audio_features(en.enrich_audio_features(five, a)).collect()}
-    assert avg["energy"] == pytest.approx(0.711429, abs=1e-6)
-    assert avg["danceability"] == pytest.approx(0.664286, abs=1e-6)
-    e2 = [0.8, 0.3, 0.7, 0.2, 0.9]
-    v2 = [0.7, 0.2, 0.3, 0.8, 0.6]
-    a2 = audio(spark, [(f"id{i + 1}", e2[i], v2[i], 120.0, 0.5) for i in range(5)])
-    moods = [r.mood for r in au.classify_moods(en.enrich_audio_features(five, a2)).orderBy("end_time").collect()]
-    assert moods == ["Happy", "Sad", "Angry", "Relaxed", "Happy"]
+def test_weighted_features_and_moods(spark, week):
+    a = audio(spark, [("p1", 0.2, 0.9, 90.0, 0.1), ("p2", 0.4, 0.3, 90.0, 0.9), ("p3", 0.6, 0.1, 90.0, 0.5)])
+    enriched = en.enrich_audio_features(week, a)
+    avg = {r.feature: r.weighted_avg for r in au.average_audio_features(enriched).collect()}
+    assert avg["energy"] == pytest.approx(3 / 7) and avg["danceability"] == pytest.approx(1 / 2)
+    moods = [r.mood for r in au.classify_moods(enriched).orderBy("end_time").collect()]
+    assert moods == ["Relaxed", "Sad", "Angry", "Relaxed"]
 
 
-EIGHT = [("2022-01-01 10:00", "A", "Track 1", 240000), ("2022-01-01 10:04", "A", "Track 2", 180000),
-         ("2022-01-01 10:08", "B", "Track 3", 210000), ("2022-01-01 14:00", "C", "Track 4", 195000),
-         ("2022-01-01 14:05", "C", "Track 5", 225000), ("2022-01-02 09:00", "D", "Track 6", 230000),
-         ("2022-01-02 09:05", "E", "Track 7", 210000), ("2022-01-02 09:10", "D", "Track 8", 180000)]
+TWO_EVENINGS = [("2023-05-06 22:50", "Ida", "a", 300000), ("2023-05-06 23:10", "Ida", "b", 240000),
+                ("2023-05-06 23:40", "Jo", "c", 60000), ("2023-05-08 07:30", "Kim", "d", 120000), ("2023-05-08 07:33", "Lee", "e", 60000)]
 
 
 @pytest.mark.parametrize("keys", [("listener_id",), ()])
-def test_three_sessions(spark, keys):
-    labelled = ses.detect_sessions(plays(spark, EIGHT), keys=keys)
+def test_two_sessions(spark, keys):
+    labelled = ses.detect_sessions(plays(spark, TWO_EVENINGS), keys=keys)
     summary = ses.session_summary(labelled, keys=keys)
     rows = collect(summary, "session_id")
-    assert [r["tracks"] for r in rows] == [3, 2, 3]
-    assert [r["session_start"].hour for r in rows] == [9, 13, 8]
-    assert [r["length_minutes"] for r in rows] == pytest.approx([12, 8.25, 13.833333], abs=1e-5)
+    assert [(r["tracks"], r["artists"]) for r in rows] == [(3, 2), (2, 2)]
+    assert [(r["session_start"].hour, r["session_start"].minute) for r in rows] == [(22, 45), (7, 28)]
+    assert [r["length_minutes"] for r in rows] == pytest.approx([55, 5])
     stats = ses.session_statistics(summary, keys=keys).first()
-    assert stats.avg_session_length == pytest.approx(11.361111, abs=1e-5)
-    assert stats.median_session_length == pytest.approx(12)
-    assert stats.avg_tracks_per_session == pytest.approx(8 / 3)
-    assert stats.avg_artists_per_session == pytest.approx(5 / 3)
-    assert ses.artist_continuity(plays(spark, EIGHT), keys=keys).first().avg_artist_continuity == pytest.approx(0.5)
-    assert collect(ses.session_table(plays(spark, EIGHT), keys=keys), "session_id") == rows
-    assert ses.session_artist_variety(summary, keys=keys).first().avg_unique_artists_ratio == pytest.approx(11 / 18)
+    assert stats.avg_session_length == pytest.approx(30) and stats.median_session_length == pytest.approx(30)
+    assert stats.avg_tracks_per_session == pytest.approx(2.5) and stats.avg_artists_per_session == pytest.approx(2)
+    assert ses.artist_continuity(plays(spark, TWO_EVENINGS), keys=keys).first().avg_artist_continuity == pytest.approx(1 / 4)
+    assert collect(ses.session_table(plays(spark, TWO_EVENINGS), keys=keys), "session_id") == rows
+    assert ses.session_artist_variety(summary, keys=keys).first().avg_unique_artists_ratio == pytest.approx(5 / 6)
     hist = {r.bin: r.sessions for r in ses.session_length_histogram(summary, keys=keys).collect()}
-    assert hist == {"0-15min": 3, "15-30min": 0, "30-60min": 0, "60-120min": 0, "120-240min": 0, "240min+": 0}
+    assert hist == {"0-15min": 1, "15-30min": 0, "30-60min": 1, "60-120min": 0, "120-240min": 0, "240min+": 0}
     days = {r.weekday_name: r.sessions for r in ses.session_starts_by_weekday(summary, keys=keys).collect()}
-    assert days["Saturday"] == 2 and days["Sunday"] == 1 and sum(days.values()) == 3
+    assert days["Saturday"] == 1 and days["Monday"] == 1 and sum(days.values()) == 2
 
 
-FIVE_CONTEXTS = [("2022-01-03 07:00", 0.9, 160.0, "workout", "commute"),
-                 ("2022-01-03 12:00", 0.4, 100.0, "work", "work"),
-                 ("2022-01-03 18:00", 0.6, 120.0, "commute", "commute"),
-                 ("2022-01-03 22:00", 0.3, 80.0, "relaxation", "relaxation"),
-                 ("2022-01-08 21:00", 0.8, 140.0, "party", "party")]
+# End time, energy, tempo, then the label with and without audio features.
+CONTEXT_CASES = [("2023-06-06 08:15", 0.2, 90.0, "commute", "commute"), ("2023-06-06 14:00", 0.65, 110.0, "work", "work"),
+                 ("2023-06-06 18:30", 0.75, 130.0, "workout", "commute"), ("2023-06-07 23:10", 0.1, 60.0, "relaxation", "relaxation"),
+                 ("2023-06-08 03:00", 0.5, 100.0, "other", "other"), ("2023-06-11 22:00", 0.75, 100.0, "party", "party")]
 
 
-def test_five_contexts(spark):
-    base = plays(spark, [(t, "A", f"T{i}", 200000, f"id{i}") for i, (t, *_r) in enumerate(FIVE_CONTEXTS)])
-    a = audio(spark, [(f"id{i}", e, 0.5, tempo, 0.5) for i, (_t, e, tempo, *_r) in enumerate(FIVE_CONTEXTS)])
+def test_context_labels(spark):
+    base = plays(spark, [(t, "A", f"T{i}", 200000, f"id{i}") for i, (t, *_r) in enumerate(CONTEXT_CASES)])
+    a = audio(spark, [(f"id{i}", e, 0.5, tempo, 0.5) for i, (_t, e, tempo, *_r) in enumerate(CONTEXT_CASES)])
     enriched = en.enrich_audio_features(base, a)
-    full = [r.context for r in cx.categorize_contexts(enriched).orderBy("end_time").collect()]
-    assert full == [c[3] for c in FIVE_CONTEXTS]
-    timed = [r.context for r in cx.categorize_contexts_by_time(base).orderBy("end_time").collect()]
-    assert timed == [c[4] for c in FIVE_CONTEXTS]
+    assert [r.context for r in cx.categorize_contexts(enriched).orderBy("end_time").collect()] == [c[3] for c in CONTEXT_CASES]
+    assert [r.context for r in cx.categorize_contexts_by_time(base).orderBy("end_time").collect()] == [c[4] for c in CONTEXT_CASES]
     shares = cx.context_distribution(cx.categorize_contexts(enriched)).collect()
-    assert sorted(r.proportion for r in shares) == pytest.approx([0.2] * 5)
+    assert sorted(r.proportion for r in shares) == pytest.approx([1 / 6] * 6)
 
 
 def test_skip_threshold_and_null_duration(spark):

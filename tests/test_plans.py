@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from encore.operators.discovery import flag_first_listens
 from encore.plans import catalog, enriched, listening, sessions
 from tests.support import data_root
 
@@ -82,3 +83,23 @@ def test_discovery_reads_its_rows_once(spark, job):
     final = out.getvalue().split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
     assert final.count("plays.parquet") == 1
+
+
+def test_plays_of_one_dominant_artist_are_split_over_tasks(spark):
+    """A third of the plays share listener and artist; adaptive execution must split their join."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.files.maxPartitionBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 120_000, 1, 8).selectExpr(
+            "cast(1 as bigint) as listener_id", "timestamp_ntz'2023-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) as end_time",
+            "if(id % 3 = 0, 'hit', concat('artist ', id % 5000)) as artist_name", "sha2(cast(id as string), 256) as track_name")
+        flagged = flag_first_listens(rows)
+        assert sum(r.is_first_listen for r in flagged.collect()) == 5_001
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
