@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash with sequential Bayesian verification.
 
-Documents are compared as sets of word shingles. Banded MinHash signatures propose pairs; their
-signatures are then compared a batch at a time, and a pair is dropped as soon as the posterior
-probability that it is similar enough falls under the accepted miss probability. What survives is
-verified on the full sets, so a reported link is always exact.
+Documents are compared as sets of word shingles. Banded MinHash signatures bring candidates into
+buckets; their signatures are then compared a batch at a time, and a pair is dropped as soon as the
+posterior probability that it is similar enough falls under the accepted miss probability. What
+survives is verified on the full sets, so a reported link is always exact.
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ from encore.llm.textblocks import blocks, mix, multipliers, window_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BANDS, BAND_ROWS = 40, 6
+BANDS, BAND_ROWS = 20, 4
+SIGNATURE = 240
 BATCH = 40
 MISS_PROBABILITY = 1e-5
+#: Members of a bucket that are compared at once, and those of its first that join each such block.
+BLOCK, ANCHORS = 1024, 32
 
 _SEED = 20_177
 
@@ -42,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.nda
             yield np.unique(window_hashes(words, min(width, len(words)))) if len(words) else words
 
 
-def signature(shingles: np.ndarray, count: int = BANDS * BAND_ROWS) -> np.ndarray:
+def signature(shingles: np.ndarray, count: int = SIGNATURE) -> np.ndarray:
     """``count`` minima of 32-bit hash functions over a set that is not empty."""
     factors, offsets = multipliers(count, _SEED)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -55,7 +58,7 @@ def signature(shingles: np.ndarray, count: int = BANDS * BAND_ROWS) -> np.ndarra
 def _band_keys(minima: np.ndarray) -> np.ndarray:
     """A 64-bit bucket key for each band, different for equal rows of different bands."""
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in minima.reshape(BANDS, BAND_ROWS).T:
+    for column in minima[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column.astype(np.uint64))
     return key.view(np.int64)
 
@@ -107,43 +110,108 @@ def least_matches(batch: int, batches: int, percent: int, miss: float) -> tuple[
     return tuple(out)
 
 
-def _by_posterior(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the pairs whose signatures make the needed similarity too unlikely."""
-    needed = least_matches(BATCH, BANDS * BAND_ROWS // BATCH, PERCENT, MISS_PROBABILITY)
-    for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                       for c in ("sig_a", "sig_b"))
-        alive, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-        for k, least in enumerate(needed):
-            part = slice(k * BATCH, (k + 1) * BATCH)
-            equal = equal + (left[alive, part] == right[alive, part]).sum(axis=1)
-            alive, equal = alive[equal >= least], equal[equal >= least]
-        yield batch.select(["a", "b"]).take(pa.array(alive))
+def _alike(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Equal minima of each signature with one other, or -1 once the posterior rules a pair out."""
+    alive, out = np.arange(len(signatures)), np.full(len(signatures), -1)
+    equal = np.zeros(len(signatures), np.int64)
+    for k, least in enumerate(least_matches(BATCH, SIGNATURE // BATCH, PERCENT, MISS_PROBABILITY)):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        equal = equal + (signatures[alive, part] == one[part]).sum(axis=1)
+        alive, equal = alive[equal >= least], equal[equal >= least]
+    out[alive] = equal
+    return out
 
 
-def _by_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose full sets are similar enough."""
+def _likeliest_links(signatures: np.ndarray) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs that may be similar enough, by the most equal minima."""
+    n = len(signatures)
+    best, other, outside, links = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool), []
+    now = 0
+    for _ in range(n - 1):
+        outside[now] = False
+        equal = _alike(signatures, signatures[now])
+        better = (equal > best) & outside
+        best[better], other[better] = equal[better], now
+        now = int(np.where(outside, best, -2).argmax())
+        if best[now] >= 0:
+            links.append((int(other[now]), now))
+    return links
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The likeliest links of each bucket, from rows sorted by bucket: about one per member.
+
+    Where a bucket may go on elsewhere, each member is paired with itself too, so none is lost.
+    """
     for batch in batches:
-        kept = []
-        for a, b in zip(batch["set_a"], batch["set_b"]):
-            x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            if len(x) > len(y):
-                x, y = y, x
-            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-            kept.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        bucket, digest, signatures = batch["bucket"].to_numpy(), batch["digest"].to_pylist(), _matrix(batch["signature"])
+        borders = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
+        links = []
+        for first, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            if first == 0 or end == len(bucket) or end - first > BLOCK:
+                links += [(d, d) for d in digest[first:end]]
+            for start in range(first, end, BLOCK):
+                rows = np.arange(start, min(start + BLOCK, end))
+                if start > first:
+                    rows = np.concatenate([np.arange(first, first + ANCHORS), rows])
+                links += [(digest[rows[a]], digest[rows[b]]) for a, b in _likeliest_links(signatures[rows])]
+        yield pa.record_batch([pa.array([min(x) for x in links], pa.binary()), pa.array([max(x) for x in links], pa.binary())], ["a", "b"])
+
+
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    if len(x) > len(y):
+        x, y = y, x
+    if 100 * len(x) < PERCENT * len(y):
+        return False
+    common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * common >= PERCENT * (len(x) + len(y) - common)
+
+
+def _bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket at a time, from rows sorted by bucket."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        bucket = batch["bucket"].to_numpy()
+        borders = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
+        for start, end in zip(borders[:-1], borders[1:]):
+            if held and held[0]["bucket"][0].as_py() != bucket[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("digest").alias(side), F.col(column).alias(f"{name}_{side}")), side)
-    return pairs.select("a", "b", f"{name}_a", f"{name}_b")
+def _between_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact links between the parts of each bucket, found by comparing all pairs that may have one.
 
+    The largest part is never compared within itself; parts that a link joins are one from then on.
+    """
+    for rows in _bucket_rows(batches):
+        digest, signatures = rows["digest"].to_pylist(), _matrix(rows["signature"].combine_chunks())
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
+        _, part = np.unique(np.array([x.hex() for x in rows["part"].to_pylist()]), return_inverse=True)
+        links = []
+        for i in np.flatnonzero(part != np.bincount(part).argmax()).tolist():
+            equal = np.where(part != part[i], _alike(signatures, signatures[i]), -1)
+            for j in np.argsort(-equal, kind="stable")[:int((equal >= 0).sum())].tolist():
+                if part[j] != part[i] and _similar(sets[i], sets[j]):
+                    links.append((digest[i], digest[j]))
+                    part[part == part[j]] = part[i]
+        if links:
+            yield pa.record_batch([pa.array(side, pa.binary()) for side in zip(*links)], ["a", "b"])
 
-def _links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
-    schema = pairs.schema
-    likely = _with_both(pairs, signatures, "signature", "sig").mapInArrow(_by_posterior, schema)
-    return _with_both(likely, sets, "shingles", "set").mapInArrow(_by_sets, schema)
+
+def _by_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose full sets are similar enough."""
+    for batch in batches:
+        kept = [_similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))
+                for a, b in zip(batch["set_a"], batch["set_b"])]
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -155,43 +223,44 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     each returned. Rows without a doc_id take part in links but lend their group no id. Other
     columns of the input are not read.
 
-    Equal sets are one vertex, so exact copies cost nothing further. Within a bucket every set is
-    first compared with one centre only; the sets that this leaves in different components are
-    then compared pair by pair. Groups of near copies, however large, cost about their size.
+    Equal sets are one vertex, so exact copies cost nothing further. Within a bucket the likeliest
+    links are verified first, about one per member, which joins most groups of near copies. Only
+    buckets that this leaves in several parts have their other likely pairs compared, where their
+    sets lie together, so no step passes on all pairs of a group.
     """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     prints = scratch.save(texts.mapInArrow(
         _fingerprints, "doc_id long, text_hash long, n_shingles long, digest binary, buckets array<long>, signature binary"), "prints")
     worded = prints.where("digest is not null")
-    vertices = worded.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("origin"),
-                                            F.first("buckets").alias("buckets"))
+    vertices = worded.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("origin"), F.first("buckets").alias("buckets"))
     members = vertices.select("digest", "origin", F.explode("buckets").alias("bucket"))
-    centres = (members.groupBy("bucket").agg(F.min("digest").alias("centre"), F.max("digest").alias("last"))
-               .where("centre <> last").select("bucket", "centre").hint("rebalance"))
-    shared = scratch.save(members.join(centres, "bucket"), "shared")
-
-    origins = shared.select("origin.*").distinct().withColumnsRenamed({"doc_id": "o_id", "text_hash": "o_hash"})
-    sets = texts.join(origins, F.col("doc_id").eqNullSafe(F.col("o_id")) & (F.col("text_hash") == F.col("o_hash")), "left_semi")
-    sets = scratch.save(sets.select("text").mapInArrow(_full_sets, "digest binary, shingles binary")
-                        .dropDuplicates(["digest"]), "sets")
-    signatures = scratch.save(worded.select("digest", "signature").join(sets.select("digest"), "digest", "left_semi")
-                              .dropDuplicates(["digest"]), "signatures")
-
-    stars = shared.where("digest <> centre").select(F.col("digest").alias("a"), F.col("centre").alias("b")).distinct()
-    links = scratch.save(_links(stars, signatures, sets), "links")
+    crowded = members.groupBy("bucket").count().where("count > 1").select("bucket").hint("rebalance")
+    shared = scratch.save(members.join(crowded, "bucket"), "shared")
+    signatures = worded.select("digest", "signature").join(shared.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
+    shared = scratch.save(shared.join(signatures.hint("rebalance"), "digest"), "signed")
+
+    pairs = scratch.save(shared.select("bucket", "digest", "signature").hint("rebalance", "bucket").sortWithinPartitions("bucket")
+                         .mapInArrow(_propose, "a binary, b binary").distinct(), "pairs")
+    # Whoever may have a link is in one of the pairs, so no other set is needed.
+    likely = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    origins = (shared.join(likely, "digest", "left_semi").select("origin.*").distinct()
+               .withColumnsRenamed({"doc_id": "o_id", "text_hash": "o_hash"}))
+    # The ids grow with the corpus, so they are merged with the texts at every size.
+    sets = texts.join(origins.hint("merge"), F.col("doc_id").eqNullSafe(F.col("o_id")) & (F.col("text_hash") == F.col("o_hash")), "left_semi")
+    sets = scratch.save(sets.select("text").mapInArrow(_full_sets, "digest binary, shingles binary").dropDuplicates(["digest"]), "sets")
+    both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    links = scratch.save(both.select("a", "b", "set_a", "set_b").mapInArrow(_by_sets, "a binary, b binary"), "links")
+
     groups = connected_components(links, scratch)
-    placed = (shared.select("bucket", "digest").join(groups, F.col("digest") == F.col("node"), "left")
-              .select("bucket", "digest", F.coalesce("component", "digest").alias("part")))
-    split = placed.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
-    placed = scratch.save(placed.join(split.select("bucket").hint("rebalance"), "bucket"), "apart")
-    parts = placed.select("bucket", "part").distinct()
-    across = (parts.withColumnRenamed("part", "p").join(parts.withColumnRenamed("part", "q"), "bucket").where("p < q"))
-    rest = (across.join(placed.select("bucket", F.col("part").alias("p"), F.col("digest").alias("a")), ["bucket", "p"])
-            .join(placed.select("bucket", F.col("part").alias("q"), F.col("digest").alias("b")), ["bucket", "q"])
-            .select("a", "b").distinct())
-    more = _links(rest, signatures, sets)
-    groups = scratch.save(connected_components(links.union(more), scratch), "groups")
+    placed = (shared.join(likely, "digest", "left_semi").join(groups, F.col("digest") == F.col("node"), "left")
+              .select("bucket", "digest", "signature", F.coalesce("component", "digest").alias("part")))
+    split = placed.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("bucket")
+    apart = placed.join(split.hint("rebalance"), "bucket").join(sets, "digest")
+    more = (apart.select("bucket", "digest", "signature", "part", "shingles").repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_between_parts, "a binary, b binary"))
+    groups = scratch.save(connected_components(scratch.save(links.union(more), "all-links"), scratch), "groups")
 
     rooted = (worded.select("doc_id", "n_shingles", "digest").join(groups, F.col("digest") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "digest").alias("root")))
