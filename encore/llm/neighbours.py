@@ -103,6 +103,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = np.diff(np.append(begin, len(centre)))
         begin = np.concatenate([np.arange(a, a + n, MEETING) for a, n in zip(begin, length)])
         length = np.diff(np.append(begin, len(centre)))
+        order = np.argsort(length)  # meetings of like size share an array
+        begin, length = begin[order], length[order]
         for k in range(0, len(begin), 64):
             start, size = begin[k:k + 64, None], length[k:k + 64, None]
             place = np.arange(size.max())[None]
