@@ -7,6 +7,7 @@ back from what it wrote, so the returned frame has a short lineage and reflects
 
 from __future__ import annotations
 
+import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,7 +23,7 @@ from encore.operators import sessions as ses
 from encore.operators import streaks as stk
 from encore.operators.prepare import PLAY_COLUMNS
 from encore.plans import inputs
-from encore.session import work_dir
+from encore.session import shared_root, work_dir
 from encore.sources import history as hist
 from encore.sources import songs as sg
 from encore.tables import read_table
@@ -31,11 +32,13 @@ from encore.tables import read_table
 def write_partitioned_plays(plays: DataFrame, path: str) -> None:
     """Save a play table partitioned by year and month of the end time.
 
+    Plays are gathered by month before the write, so a month has few files, of the advisory
+    partition size; adaptive execution splits a month that is larger.
     Rows are sorted by listener and end time within each written file, so Parquet's row-group
     statistics let a reader that filters on a listener or a time range skip most of a file.
     """
     (plays.withColumns({"year": F.year("end_time"), "month": F.month("end_time")})
-     .sortWithinPartitions("year", "month", "listener_id", "end_time")
+     .hint("rebalance", "year", "month").sortWithinPartitions("year", "month", "listener_id", "end_time")
      .write.mode("errorifexists").partitionBy("year", "month").parquet(path))
 
 
@@ -186,9 +189,17 @@ def song_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_song_catalog(read_table(spark, data_dir, "history_files"), work_dir(spark, "song_catalog"))
 
 
+def lyrics_output(spark: SparkSession, data_dir: str) -> str:
+    """Where the lyrics lookup of one data folder is kept, the same for every run."""
+    return os.path.join(shared_root(spark), "lyrics_info", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
 def lyrics_info_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved lyrics lookup of every distinct song played."""
-    path = os.path.join(work_dir(spark, "lyrics_info"), "lyrics_info")
+    """The saved lyrics lookup of every distinct song played.
+
+    A run after a stopped one looks up only the songs that are not saved yet.
+    """
+    path = lyrics_output(spark, data_dir)
     songs = cat.named_songs(inputs.plays(spark, data_dir))
     sg.export_lyrics_info(songs, read_table(spark, data_dir, "lyrics_hits"), path)
     return sg.read_saved_lyrics_info(spark, path)
