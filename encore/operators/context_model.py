@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from encore.operators.enrich import nan_to_null
 
 TIME_FEATURES = ["hour", "weekday"]
+TRAINING_ROWS = 5_000_000
 AUDIO_FEATURES = ["energy", "tempo", "danceability", "valence"]
 
 
@@ -35,7 +36,8 @@ def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def train_context_predictor(labelled: DataFrame, max_depth: int = 5, max_bins: int = 256,
-                            seed: int = 42, features: Sequence[str] | None = None) -> PipelineModel:
+                            seed: int = 42, features: Sequence[str] | None = None,
+                            max_rows: int = TRAINING_ROWS) -> PipelineModel:
     """Fit the tree on rows with every feature present; an empty training set is an error.
 
     ``labelled`` carries the features and a ``context`` label. The returned model adds
@@ -43,14 +45,18 @@ def train_context_predictor(labelled: DataFrame, max_depth: int = 5, max_bins: i
     candidates, one pass per tree level), so only the feature and label columns are kept, in
     memory and spilling to disk, for the duration of the fit. That copy is spread over the
     configured shuffle partitions (at least one per core), so every pass runs on the whole
-    cluster even when the input arrives in a few large partitions.
+    cluster even when the input arrives in a few large partitions. Of more than ``max_rows`` rows
+    about that many are sampled: a tree this shallow gains nothing from more.
     """
     features = list(features or feature_columns(labelled))
     spark = labelled.sparkSession
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    rows = (complete_rows(labelled, features).where(F.col("context").isNotNull())
-            .select(*features, "context").repartition(parts)
+    rows = complete_rows(labelled, features).where(F.col("context").isNotNull()).select(*features, "context")
+    found = rows.count()
+    if found > max_rows:
+        rows = rows.sample(max_rows / found, seed)
+    rows = (rows.repartition(parts)
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _fit(rows, features, max_depth, max_bins, seed)
