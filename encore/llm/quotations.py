@@ -84,16 +84,15 @@ def conversations(messages: DataFrame) -> DataFrame:
     scratch = Scratch(messages.sparkSession, "quotations")
     lines = messages.select("message_id", "author", _lines(F.col("text")).alias("lines"))
     parents = scratch.save(reply_links(quoted_sources(lines.select("message_id", "lines"), scratch)), "parents")
-    # Each round doubles the distance to the ancestor known, so long threads need few rounds.
-    known = parents.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("turn"))
-    while True:
+    # Each round doubles the distance to the ancestor known, so long threads need few rounds, and
+    # only messages whose ancestor may itself be an answer take part in the next.
+    known = parents.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("turn"), F.lit(True).alias("open"))
+    while not known.where("open").isEmpty():
         further = known.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("beyond"), F.col("turn").alias("more"))
-        known = scratch.save(known.join(further, "ancestor", "left").select(
+        moved = known.where("open").join(further, "ancestor", "left").select(
             "message_id", F.coalesce("beyond", "ancestor").alias("ancestor"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
-            F.col("beyond").isNotNull().alias("moved")), "ancestors")
-        if known.where("moved").isEmpty():
-            break
-        known = known.drop("moved")
+            F.col("beyond").isNotNull().alias("open"))
+        known = scratch.save(known.where("not open").union(moved), "ancestors")
     placed = known.join(parents, "message_id").select("message_id", "ancestor", "turn", "parent_id")
     return (lines.select("message_id", "author", _own_text(F.col("lines")).alias("text")).join(placed, "message_id", "left")
             .select(F.coalesce("ancestor", "message_id").alias("conversation_id"), F.coalesce("turn", F.lit(0)).alias("turn"),
