@@ -24,7 +24,7 @@ from encore.llm.textblocks import mix, span_hashes, text_array
 #: The pre-token pattern that the cuts below reproduce.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 250_000
 CACHED_WORDS = 400_000
 
 _WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]

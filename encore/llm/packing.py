@@ -10,6 +10,7 @@ number's place in the plan.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,8 +151,9 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int
     for length, count in counted:
         histogram[length] = count
     places = plan(histogram, window)
-    order = np.lexsort((places[:, 1], places[:, 0]))
-    places = places[order]
+    by_length = defaultdict(list)
+    for length, first, end, sequence, offset in places.tolist():
+        by_length[length].append((first, end, sequence, offset))
     # Number the pieces of each length in shares of bounded size, so a common length is no one task's.
     shares = int(histogram.max()) // ROWS_PER_NUMBERING + 1
     cut = cut.withColumn("share", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(shares)))
@@ -161,16 +163,13 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int
     own = Window.partitionBy("length", "share").orderBy("doc_id", "start", "ids_crc32")
     numbered = (cut.withColumn("number", F.row_number().over(own) - 1).join(sizes, ["length", "share"])
                 .withColumn("number", F.col("number") + F.col("before")).drop("share", "before"))
-    fields = [f for f in cut.columns if f != "share"]
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = places[:, 0] << 44 | places[:, 1]
-        for batch in batches:
-            length, number = (batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "number"))
-            row = places[np.searchsorted(keys, length << 44 | number, "right") - 1]
-            yield pa.record_batch([*(batch[f] for f in fields), pa.array(row[:, 3] + number - row[:, 1]), pa.array(row[:, 4])],
-                                  [*fields, "sequence_id", "offset"])
-    return numbered.mapInArrow(look_up, _PIECES + ", ids array<int>" * keep_ids + ", sequence_id long, offset long")
+    # The plan has a row per length at most, so it can be broadcast whatever the corpus.
+    table = cut.sparkSession.createDataFrame(
+        list(by_length.items()), "length long, places array<struct<head: long, tail: long, sequence: long, offset: long>>")
+    place = F.get(F.filter("places", lambda p: (p["head"] <= F.col("number")) & (F.col("number") < p["tail"])), F.lit(0))
+    return (numbered.join(F.broadcast(table), "length").withColumn("place", place)
+            .select(*(f for f in cut.columns if f != "share"), (F.col("place.sequence") + F.col("number") - F.col("place.head")).alias("sequence_id"),
+                    F.col("place.offset").alias("offset")))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
