@@ -28,7 +28,7 @@ BANDS, BAND_ROWS = 20, 4
 SIGNATURE = 240
 BATCH = 40
 MISS_PROBABILITY = 1e-5
-#: Members of a bucket that are compared at once, and those of its first that join each such block.
+#: Members of a bucket that are compared at once, and how many of them join each such block.
 BLOCK, ANCHORS = 1024, 32
 
 _SEED = 20_177
@@ -214,6 +214,18 @@ def _by_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _in_blocks(shared: DataFrame) -> DataFrame:
+    """The members by bucket, where one of more than ``BLOCK`` is dealt out in blocks.
+
+    Any other bucket is whole in one task: unlike a rebalanced table, this one is never cut again.
+    """
+    blocks = F.ceil(F.col("count") / BLOCK)
+    own = F.pmod(F.xxhash64("bucket", "digest"), blocks)
+    anchor = (blocks > 1) & (F.pmod(F.xxhash64("digest"), "count") < ANCHORS)
+    block = F.explode(F.when(anchor, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own)))
+    return shared.withColumn("block", block).repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): n_shingles, component_id, kept.
 
@@ -235,13 +247,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     worded = prints.where("digest is not null")
     vertices = worded.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("origin"), F.first("buckets").alias("buckets"))
     members = vertices.select("digest", "origin", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where("count > 1").select("bucket").hint("rebalance")
+    crowded = members.groupBy("bucket").count().where("count > 1").hint("rebalance")
     shared = scratch.save(members.join(crowded, "bucket"), "shared")
     signatures = worded.select("digest", "signature").join(shared.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
     shared = scratch.save(shared.join(signatures.hint("rebalance"), "digest"), "signed")
 
-    pairs = scratch.save(shared.select("bucket", "digest", "signature").hint("rebalance", "bucket").sortWithinPartitions("bucket")
-                         .mapInArrow(_propose, "a binary, b binary").distinct(), "pairs")
+    near = _in_blocks(shared).select("bucket", "digest", "signature").mapInArrow(_propose, "a binary, b binary")
+    # A link may lie between two blocks of a bucket, so each member there is paired with itself too.
+    parted = shared.where(F.col("count") > BLOCK).select(F.col("digest").alias("a"), F.col("digest").alias("b"))
+    pairs = scratch.save(near.union(parted).distinct(), "pairs")
     # Whoever may have a link is in one of the pairs, so no other set is needed.
     likely = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     origins = (shared.join(likely, "digest", "left_semi").select("origin.*").distinct()

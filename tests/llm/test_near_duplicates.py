@@ -84,3 +84,20 @@ def test_a_split_bucket_loses_no_member():
     batch = pa.record_batch([pa.array([7] * n), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())], ["bucket", "digest", "signature"])
     pairs = next(nd._propose(iter([batch])))
     assert set(pairs["a"].to_pylist()) == set(digests)
+
+
+def test_small_partitions_cut_no_bucket_apart(spark):
+    rng, n = random.Random(3), 700
+    texts = [sentence(rng, 40) for _ in range(n)]
+    # What a table far larger than a partition meets: joins by shuffle, and partitions above the advisory size.
+    large = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in large}
+    try:
+        for k, v in large.items():
+            spark.conf.set(k, v)
+        got = {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, texts + [t + " end" for t in texts])).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [k for k in range(1, n + 1) if got[k + n] != k] == []
