@@ -132,7 +132,7 @@ def neighbour_graph(vectors: DataFrame, scratch: Scratch, size: int = LIST_SIZE)
     for more in first[1:]:
         graph = graph.union(more)
     graph = scratch.save(_nearest(_dealt(graph, count * size * FIRST_PASSES), size), "graph")
-    for _ in range(MOST_ROUNDS):
+    for turn in range(MOST_ROUNDS):
         edges, fresh = graph.agg(F.count("*"), F.count_if("fresh")).first()
         if fresh <= SETTLED * edges:
             break
@@ -140,8 +140,14 @@ def neighbour_graph(vectors: DataFrame, scratch: Scratch, size: int = LIST_SIZE)
         members = vectors.join(bars, "node").select(F.col("node").alias("member"), "code", "bar").hint("rebalance", "member")
         both = graph.select(F.explode(F.array(F.struct(F.col("node").alias("centre"), F.col("other").alias("member"), "fresh"),
                                               F.struct(F.col("other").alias("centre"), F.col("node").alias("member"), "fresh"))).alias("e"))
-        met = (both.select("e.*").join(members, "member").hint("rebalance", "centre")
-               .sortWithinPartitions("centre").select("centre", "member", "fresh", "bar", "code").mapInArrow(_meet, _EDGES))
+        # Centres of very many members are dealt out in several meetings, anew each round. All others are
+        # whole in one task: unlike a rebalanced table, this one is never cut again.
+        crowds = (graph.groupBy(F.col("other").alias("centre")).agg(F.ceil((F.count("*") + size) / MEETING).alias("meetings"))
+                  .where("meetings > 1"))
+        meeting = F.coalesce(F.pmod(F.xxhash64("centre", "member", F.lit(turn)), "meetings"), F.lit(0))
+        met = (both.select("e.*").join(crowds, "centre", "left").withColumn("meeting", meeting).drop("meetings")
+               .join(members, "member").repartition("centre", "meeting")
+               .sortWithinPartitions("centre", "meeting").select("centre", "member", "fresh", "bar", "code").mapInArrow(_meet, _EDGES))
         known = graph.withColumn("fresh", F.lit(False))
         graph = scratch.save(_nearest(_dealt(known.union(met), 4 * edges), size), "graph")
     return graph

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from encore.llm.neighbours import nearest_neighbours
+from encore.llm.neighbours import nearest_neighbours, neighbour_graph
+from encore.llm.tables import Scratch
 
 SCHEMA = "vec_id long, embedding array<float>, node long, code string"
 
@@ -44,3 +45,28 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r)[:3] for r in nearest_neighbours(table(spark, [(0, [1.0]), (1, [1.0])])).collect()] == [(0, 1, 1)]
     assert nearest_neighbours(table(spark, [(0, [1.0])])).count() == 0
     assert nearest_neighbours(table(spark, [])).count() == 0
+
+
+def test_small_partitions_keep_the_recall(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(4_000, 24)).astype(np.float32)
+    # What a table far larger than a partition meets: joins by shuffle, and partitions above the advisory size.
+    large = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in large}
+    codes = [(k, np.rint(v / np.abs(v).max() * 127).astype(np.int8).tobytes()) for k, v in enumerate(x)]
+    try:
+        for k, v in large.items():
+            spark.conf.set(k, v)
+        vectors = spark.createDataFrame(codes, "node long, code binary")
+        edges = neighbour_graph(vectors, Scratch(spark, "graph")).select("node", "other").toPandas().to_numpy()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    near = (unit := x / np.linalg.norm(x, axis=1, keepdims=True)) @ unit.T
+    np.fill_diagonal(near, -2)
+    wanted = np.argsort(-near, axis=1)[:, :5]
+    found = np.zeros(near.shape, bool)
+    found[edges[:, 0], edges[:, 1]] = True
+    recall = np.take_along_axis(found, wanted, 1).mean()
+    assert recall >= 0.95, recall
