@@ -8,6 +8,7 @@ Queries then walk the finished graph, always on from the nearest vectors seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -201,16 +202,26 @@ def nearest_neighbours(embeddings: DataFrame, wanted: int = 5, every: int = QUER
 
     ``embeddings`` has vec_id and embedding. Returns query_id, rank from 1, vec_id and score, the
     cosine in double precision; ties go to the smaller vec_id. Vectors that are null, empty, zero,
-    hold null, NaN or infinite components, or lack an id, take no part; nor do vectors of another
-    length than the longest. Equal vectors are one node of the graph, of which the copies with the
-    smallest ids are returned, so no number of copies crowds a list. Other columns are not read.
+    hold null, NaN or infinite components, or lack an id, take no part. Only vectors of the same
+    length are neighbours; each length is searched on its own. Equal vectors are one node of the
+    graph, of which the copies with the smallest ids are returned, so no number of copies crowds a
+    list. Other columns are not read.
     """
     scratch = Scratch(embeddings.sparkSession, "neighbours")
     usable = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
         " and exists(embedding, x -> x <> 0)")
-    dims = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
-    usable = usable.where(F.size("embedding") == dims).distinct()
+    # A length that no query has, or a single vector only, has no answers.
+    lengths = (usable.groupBy(F.size("embedding").alias("length"))
+               .agg(F.count("*").alias("rows"), F.count_if(F.col("vec_id") % every == 0).alias("asked"))
+               .where("rows > 1 and asked > 0").orderBy("length").collect())
+    found = [_nearest_of_length(usable.where(F.size("embedding") == n), wanted, every, scratch) for n in [r["length"] for r in lengths] or [0]]
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(usable: DataFrame, wanted: int, every: int, scratch: Scratch) -> DataFrame:
+    """The answers among usable vectors of one length."""
+    usable = usable.distinct()
     copies = Window.partitionBy("embedding").orderBy("vec_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kept = scratch.save(usable.withColumn("place", F.row_number().over(copies)).withColumn("node", F.first("vec_id").over(copies))
                         .where(F.col("place") <= wanted + 1), "vectors")

@@ -41,6 +41,12 @@ def test_copies_ties_and_unusable_vectors(spark):
         0: [101, 40, 41, 42, 43], 50: [40, 41, 42, 43, 44], 100: [40, 41, 42, 43, 44]}
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [1.0, 0.5]), (50, [1.0, 0.0, 0.0]), (51, [1.0, 0.0, 1.0]), (52, [1.0, 0.0, 0.0, 0.0])]
+    found = sorted(tuple(r)[:3] for r in nearest_neighbours(table(spark, rows)).collect())
+    assert found == [(0, 1, 1), (0, 2, 2), (50, 1, 51)]
+
+
 def test_few_or_no_vectors(spark):
     assert [tuple(r)[:3] for r in nearest_neighbours(table(spark, [(0, [1.0]), (1, [1.0])])).collect()] == [(0, 1, 1)]
     assert nearest_neighbours(table(spark, [(0, [1.0])])).count() == 0
