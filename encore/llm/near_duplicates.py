@@ -15,7 +15,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
@@ -30,6 +30,8 @@ BATCH = 40
 MISS_PROBABILITY = 1e-5
 #: Members of a bucket that are compared at once, and how many of them join each such block.
 BLOCK, ANCHORS = 1024, 32
+#: About as many shingles are held at once where full sets are compared (8 bytes each).
+BLOCK_SHINGLES = 1 << 21
 
 _SEED = 20_177
 
@@ -171,37 +173,57 @@ def _similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(x) + len(y) - common)
 
 
-def _bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of one bucket at a time, from rows sorted by bucket."""
-    held: list[pa.RecordBatch] = []
+def _calls(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The members of each block with some of its callers at a time, and the parts of both as numbers.
+
+    Rows come sorted by bucket, block and whether they call. Only the members of a block are held.
+    """
+    key, members = None, []
     for batch in batches:
-        bucket = batch["bucket"].to_numpy()
-        borders = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
-        for start, end in zip(borders[:-1], borders[1:]):
-            if held and held[0]["bucket"][0].as_py() != bucket[start]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
+        bucket, block, calls = (batch[c].to_numpy(zero_copy_only=False) for c in ("bucket", "block", "calls"))
+        changes = np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1]) | (calls[1:] != calls[:-1])) + 1
+        for start, end in zip([0, *changes.tolist()], [*changes.tolist(), len(batch)]):
+            if key != (bucket[start], block[start]):
+                key, members = (bucket[start], block[start]), []
+            rows = batch.slice(start, end - start)
+            if not calls[start]:
+                members.append(rows)
+            elif members:
+                held = pa.Table.from_batches(members)
+                parts = pa.chunked_array([*held["part"].chunks, rows["part"]]).combine_chunks().dictionary_encode().indices.to_numpy()
+                yield held, rows, parts[:len(held)].copy(), parts[len(held):].copy()
+
+
+def _maybe_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each bucket that may be similar enough to one of another part, by signature."""
+    for members, callers, part, own in _calls(batches):
+        signatures, met, meets = _matrix(members["signature"]), np.zeros(len(members), bool), np.zeros(len(callers), bool)
+        for i, one in enumerate(_matrix(callers["signature"])):
+            others = np.flatnonzero(part != own[i])
+            near = others[_alike(signatures[others], one) >= 0]
+            met[near], meets[i] = True, len(near) > 0
+        for rows, kept in ((members.combine_chunks().to_batches()[0], met), (callers, meets)):
+            if kept.any():
+                yield rows.select(["bucket", "digest"]).filter(pa.array(kept))
 
 
 def _between_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact links between the parts of each bucket, found by comparing all pairs that may have one.
+    """Exact links between callers and members of other parts, from all pairs that may have one.
 
-    The largest part is never compared within itself; parts that a link joins are one from then on.
+    Parts that a link joins are one from then on.
     """
-    for rows in _bucket_rows(batches):
-        digest, signatures = rows["digest"].to_pylist(), _matrix(rows["signature"].combine_chunks())
-        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
-        _, part = np.unique(np.array([x.hex() for x in rows["part"].to_pylist()]), return_inverse=True)
+    for members, callers, part, own in _calls(batches):
+        signatures, digest = _matrix(members["signature"]), members["digest"]
+        sets = [np.frombuffer(x, np.uint64) for x in members["shingles"].to_pylist()]
         links = []
-        for i in np.flatnonzero(part != np.bincount(part).argmax()).tolist():
-            equal = np.where(part != part[i], _alike(signatures, signatures[i]), -1)
+        for i, one in enumerate(_matrix(callers["signature"])):
+            mine = np.frombuffer(callers["shingles"][i].as_buffer(), np.uint64)
+            equal = np.where(part != own[i], _alike(signatures, one), -1)
             for j in np.argsort(-equal, kind="stable")[:int((equal >= 0).sum())].tolist():
-                if part[j] != part[i] and _similar(sets[i], sets[j]):
-                    links.append((digest[i], digest[j]))
-                    part[part == part[j]] = part[i]
+                if part[j] != own[i] and _similar(mine, sets[j]):
+                    links.append((callers["digest"][i].as_py(), digest[j].as_py()))
+                    joined = part[j]
+                    part[part == joined], own[own == joined] = own[i], own[i]
         if links:
             yield pa.record_batch([pa.array(side, pa.binary()) for side in zip(*links)], ["a", "b"])
 
@@ -226,6 +248,26 @@ def _in_blocks(shared: DataFrame) -> DataFrame:
     return shared.withColumn("block", block).repartition("bucket", "block").sortWithinPartitions("bucket", "block")
 
 
+def _split_buckets(placed: DataFrame) -> DataFrame:
+    """The members of buckets in several parts, with their bucket's largest part and number of blocks."""
+    parts = placed.groupBy("bucket", "part").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.sum("size") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES))
+    split = (parts.groupBy("bucket").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), blocks.alias("blocks"), F.count("*").alias("parts"))
+             .where("parts > 1").drop("parts"))
+    return placed.drop("n_shingles").join(split.hint("rebalance"), "bucket")
+
+
+def _with_callers(apart: DataFrame) -> DataFrame:
+    """Each member in a block of its bucket; those outside the largest part also call on every block."""
+    def place(block: Column, calls: bool) -> Column:
+        return F.struct(block.alias("block"), F.lit(calls).alias("calls"))
+    home = F.array(place(F.pmod(F.xxhash64("bucket", "digest"), "blocks"), False))
+    calls = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda block: place(block, True))
+    places = F.when(F.col("part") == F.col("largest"), home).otherwise(F.concat(home, calls))
+    return (apart.withColumn("place", F.explode(places)).select("*", "place.*").drop("place", "largest", "blocks")
+            .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "calls"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): n_shingles, component_id, kept.
 
@@ -237,8 +279,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Equal sets are one vertex, so exact copies cost nothing further. Within a bucket the likeliest
     links are verified first, about one per member, which joins most groups of near copies. Only
-    buckets that this leaves in several parts have their other likely pairs compared, where their
-    sets lie together, so no step passes on all pairs of a group.
+    buckets that this leaves in several parts have their other likely pairs compared, a block of
+    bounded size at a time: first by signature, then by the sets of those that may have a link.
     """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -249,7 +291,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = vertices.select("digest", "origin", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").count().where("count > 1").hint("rebalance")
     shared = scratch.save(members.join(crowded, "bucket"), "shared")
-    signatures = worded.select("digest", "signature").join(shared.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
+    signatures = worded.select("digest", "signature", "n_shingles").join(shared.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
     shared = scratch.save(shared.join(signatures.hint("rebalance"), "digest"), "signed")
 
     near = _in_blocks(shared).select("bucket", "digest", "signature").mapInArrow(_propose, "a binary, b binary")
@@ -269,11 +311,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     groups = connected_components(links, scratch)
     placed = (shared.join(likely, "digest", "left_semi").join(groups, F.col("digest") == F.col("node"), "left")
-              .select("bucket", "digest", "signature", F.coalesce("component", "digest").alias("part")))
-    split = placed.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("bucket")
-    apart = placed.join(split.hint("rebalance"), "bucket").join(sets, "digest")
-    more = (apart.select("bucket", "digest", "signature", "part", "shingles").repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(_between_parts, "a binary, b binary"))
+              .select("bucket", "digest", "signature", "n_shingles", F.coalesce("component", "digest").alias("part")))
+    apart = scratch.save(_split_buckets(placed), "apart")
+    maybe = _with_callers(apart).mapInArrow(_maybe_linked, "bucket long, digest binary").distinct()
+    near = apart.join(maybe, ["bucket", "digest"], "left_semi").join(sets, "digest")
+    more = _with_callers(near).mapInArrow(_between_parts, "a binary, b binary")
     groups = scratch.save(connected_components(scratch.save(links.union(more), "all-links"), scratch), "groups")
 
     rooted = (worded.select("doc_id", "n_shingles", "digest").join(groups, F.col("digest") == F.col("node"), "left")

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from encore.llm import near_duplicates as nd
 from tests.llm.texts import ODD_TEXTS, documents, sentence
@@ -101,3 +102,22 @@ def test_small_partitions_cut_no_bucket_apart(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert [k for k in range(1, n + 1) if got[k + n] != k] == []
+
+
+def test_a_bucket_in_several_parts_is_compared_in_blocks(spark):
+    n = 5 * nd.BLOCK
+    placed = spark.range(n).selectExpr("7L as bucket", "cast(cast(id as string) as binary) as digest", "binary('s') as signature", "100L as n_shingles",
+                                       "binary(if(id = 5, 'other', 'most')) as part")
+    blocks = nd._with_callers(nd._split_buckets(placed)).groupBy("block").agg(
+        F.count_if(~F.col("calls")).alias("members"), F.count_if("calls").alias("callers")).collect()
+    assert len(blocks) == 5 and sum(b.members for b in blocks) == n
+    assert max(b.members for b in blocks) < 1.2 * nd.BLOCK
+    assert {b.callers for b in blocks} == {1}
+
+
+def test_blocks_find_the_groups_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 2)
+    monkeypatch.setattr(nd, "ANCHORS", 0)
+    docs = documents(spark, corpus(6))
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert {r.doc_id: tuple(r)[1:] for r in nd.near_duplicates(docs).collect()} == expected(texts)
