@@ -42,16 +42,21 @@ def _own_text(lines: Column) -> Column:
 def quoted_sources(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """(message_id, level, source): the message that each quote level of a message comes from.
 
-    A sentence belongs to the first message that wrote it; the source is the one with the most
-    quoted text. ``lines`` has message_id and the lines.
+    A sentence belongs to the first message that wrote it above the same quote, as what is quoted a
+    level deeper tells equal messages apart; without such a message, to the first that wrote it. The
+    source is the one with the most quoted text. ``lines`` has message_id and the lines.
     """
     levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
     passages = (lines.where("message_id is not null").select("message_id", "lines", F.explode(levels).alias("level"))
-                .select("message_id", "level", F.explode(_sentences(F.col("lines"), F.col("level"))).alias("sentence"))
-                .select("message_id", "level", F.xxhash64("sentence").alias("passage"), F.length("sentence").alias("size")))
+                .select("message_id", "level", F.xxhash64(_sentences(F.col("lines"), F.col("level") + 1)).alias("context"),
+                        F.explode(_sentences(F.col("lines"), F.col("level"))).alias("sentence"))
+                .select("message_id", "level", "context", F.xxhash64("sentence").alias("passage"), F.length("sentence").alias("size")))
     passages = scratch.save(passages, "passages")
-    first = passages.where("level = 0").groupBy("passage").agg(F.min("message_id").alias("source")).hint("rebalance")
-    found = passages.where("level > 0").join(first, "passage").where("source < message_id")
+    written = passages.where("level = 0").groupBy("passage", "context").agg(F.min("message_id").alias("writer"))
+    first = written.groupBy("passage").agg(F.min("writer").alias("first")).hint("rebalance")
+    found = (passages.where("level > 0").join(first, "passage").where("first < message_id")
+             .join(written.hint("rebalance"), ["passage", "context"], "left")
+             .withColumn("source", F.when(F.col("writer") < F.col("message_id"), F.col("writer")).otherwise(F.col("first"))))
     shared = found.groupBy("message_id", "level", "source").agg(F.sum("size").alias("size"))
     return shared.groupBy("message_id", "level").agg(F.max_by("source", F.struct("size", -F.col("source"))).alias("source"))
 
@@ -79,7 +84,8 @@ def conversations(messages: DataFrame) -> DataFrame:
     ``turn`` the number of answers between the two, so order by turn and message_id puts every
     message behind the one it answers. Messages that quote nothing known, or have no id, begin
     a conversation. Null texts are empty; repeated rows are each returned, an empty table gives no
-    rows, other columns are not read. Equal messages count as one original, the first of them.
+    rows, other columns are not read. Equal messages that quote the same count as one original, the
+    first of them.
     """
     scratch = Scratch(messages.sparkSession, "quotations")
     lines = messages.select("message_id", "author", _lines(F.col("text")).alias("lines"))

@@ -32,3 +32,13 @@ def test_long_threads_repeats_and_no_rows(spark):
     found = conversations(messages).collect()
     assert len(found) == 41 and all((r.conversation_id, r.turn) == (0, r.message_id) for r in found)
     assert conversations(messages.limit(0)).count() == 0
+
+
+def test_equal_messages_of_two_threads_are_told_apart(spark):
+    rows = []
+    for first, topic in ((10, "tea"), (20, "rain")):
+        rows += [(first, "ann", f"A note on {topic}."), (first + 1, "ben", f"Thanks!\n> A note on {topic}."),
+                 (first + 2, "ann", f"You are welcome.\n> Thanks!\n>> A note on {topic}.")]
+    messages = spark.createDataFrame(rows, "message_id long, author string, text string")
+    assert {r.message_id: (r.conversation_id, r.turn, r.parent_id) for r in conversations(messages).collect()} == {
+        10: (10, 0, None), 11: (10, 1, 10), 12: (10, 2, 11), 20: (20, 0, None), 21: (20, 1, 20), 22: (20, 2, 21)}
