@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.bytelevel import WordIds, load_vocabulary, point_hashes, pretoken_blocks, ragged, tokenizer_file
+from encore.llm.bytelevel import HeldWords, Pretokens, WordIds, load_vocabulary, pretoken_blocks, ragged, tokenizer_file
 from encore.llm.tables import read_table
-from encore.llm.textblocks import mix
+from encore.llm.textblocks import mix, span_hashes
 
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,18 +106,21 @@ class WholeWords:
                 ids.append(rank)
             except UnicodeDecodeError:
                 pass  # part of a character, so never a whole pre-token
-        joined = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-        keys = point_hashes(joined, np.concatenate([[0], ends[:-1]]), ends)
-        self.slot = PerfectHash(keys)
+        tokens = HeldWords()
+        tokens.add(texts)
+        keys = span_hashes(tokens.points, tokens.starts, tokens.starts + tokens.sizes)
+        self.slot, self.tokens = PerfectHash(keys), tokens
         place = self.slot(keys)
-        self.keys, self.ids = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint32)
-        self.keys[place], self.ids[place] = keys, ids
+        self.keys, self.ids, self.row = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.int64)
+        self.keys[place], self.ids[place], self.row[place] = keys, ids, np.arange(len(keys))
 
-    def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, cut: Pretokens, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each pre-token, whether it is a token, and its slot."""
         slot = self.slot(hashes)
-        return self.keys[slot] == hashes, slot
+        hit = self.keys[slot] == hashes
+        at = np.flatnonzero(hit)
+        hit[at] = self.tokens.equal(self.row[slot[at]], cut.points, cut.starts[at], cut.ends[at])
+        return hit, slot
 
 
 @lru_cache(maxsize=2)
@@ -138,10 +141,10 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for a, b, cut in pretoken_blocks(batch["text"]):
                 hashes = cut.hashes()
-                hit, slot = whole(hashes)
+                hit, slot = whole(cut, hashes)
                 missed = np.flatnonzero(~hit)
                 first, count = slot, np.ones(len(hashes), np.int64)
-                row = merged.look_up(hashes[missed], lambda at: cut.words(missed[at]))
+                row = merged.look_up(cut, hashes, missed)
                 first[missed], count[missed] = merged.first[row] + len(whole.ids), merged.count[row]
                 ids = np.concatenate([whole.ids, merged.ids])[ragged(first, count)]
                 ends = np.concatenate([[0], np.cumsum(count)])[cut.offsets]

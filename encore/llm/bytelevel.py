@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from encore.llm.textblocks import mix, span_hashes, text_array
+from encore.llm.textblocks import span_hashes, text_array
 
 #: The pre-token pattern that the cuts below reproduce.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,11 +40,6 @@ def _classes() -> np.ndarray:
     return table
 
 
-def point_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of spans of code points."""
-    return span_hashes(mix(points.astype(np.uint64) + np.uint64(1)), starts, ends)
-
-
 def white_space(points: np.ndarray) -> np.ndarray:
     return _classes()[points] == _SPACE
 
@@ -117,10 +112,41 @@ def load_vocabulary(path: str) -> Vocabulary:
                        if token not in special}, special)
 
 
+def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The positions first[i], first[i] + 1, ... (count[i] of them) of all i in turn."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)
+
+
+class HeldWords:
+    """Words as code points, one after another, to compare others with."""
+
+    def __init__(self):
+        self.points, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, words: list[str]) -> None:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.starts = np.concatenate([self.starts, len(self.points) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.points = np.concatenate([self.points, np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)])
+
+    def equal(self, rows: np.ndarray, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each span of ``points`` is the word held in its row."""
+        same = self.sizes[rows] == ends - starts
+        at = np.flatnonzero(same)
+        sizes = self.sizes[rows[at]]
+        unlike = points[ragged(starts[at], sizes)] != self.points[ragged(self.starts[rows[at]], sizes)]
+        if unlike.any():
+            same[at[np.repeat(np.arange(len(at)), sizes)[unlike]]] = False
+        return same
+
+
 class WordIds:
-    """A list of numbers for each distinct pre-token, found by hash.
+    """A list of numbers for each distinct pre-token, found by hash and confirmed by its text.
 
-    ``encode`` makes the lists (its ids, say) of pre-tokens that are new to this worker. Holds at most about ``CACHED_WORDS`` words of earlier blocks, then starts afresh.
+    ``encode`` makes the lists (its ids, say) of pre-tokens that are new to this worker: those of
+    word i are ``ids[first[i]:first[i] + count[i]]``. Holds at most about ``CACHED_WORDS`` words of
+    earlier blocks, then starts afresh.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
@@ -128,28 +154,39 @@ class WordIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys, self.first, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def look_up(self, hashes: np.ndarray, words: Callable[[np.ndarray], list[str]]) -> np.ndarray:
-        """The row of each hash in ``first`` and ``count``; ``words`` gives pre-tokens by position."""
-        if len(self.keys) > CACHED_WORDS:
+        self.keys, self.rows, self.held = np.zeros(0, np.uint64), np.zeros(0, np.int64), HeldWords()
+        self.first, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _add(self, words: list[str]) -> np.ndarray:
+        found = self.encode(words)
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        rows = len(self.first) + np.arange(len(found))
+        self.held.add(words)
+        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(counts) - counts])
+        self.count = np.concatenate([self.count, counts])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))])
+        return rows
+
+    def look_up(self, cut: Pretokens, hashes: np.ndarray | None = None, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The row of each pre-token of ``cut`` (or of the chosen ones) in ``first`` and ``count``."""
+        if len(self.first) > CACHED_WORDS:
             self._clear()
+        hashes = (cut.hashes() if hashes is None else hashes)[chosen]
+        starts, ends = cut.starts[chosen], cut.ends[chosen]
         distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
         place = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
         new = self.keys[place] != distinct if len(self.keys) else np.ones(len(distinct), bool)
         if new.any():
-            found = self.encode(words(at[new]))
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
             keys = np.concatenate([self.keys, distinct[new]])
-            first = np.concatenate([self.first, len(self.ids) + np.cumsum(counts) - counts])
+            rows = np.concatenate([self.rows, self._add(cut.texts(starts[at[new]], ends[at[new]]))])
             order = np.argsort(keys, kind="stable")
-            self.keys, self.first = keys[order], first[order]
-            self.count = np.concatenate([self.count, counts])[order]
-            self.ids = np.concatenate([self.ids, flat])
+            self.keys, self.rows = keys[order], rows[order]
             place = np.searchsorted(self.keys, distinct)
-        return place[back]
+        rows = self.rows[place][back]
+        other = np.flatnonzero(~self.held.equal(rows, cut.points, starts, ends))
+        if len(other):  # another word of the same hash
+            rows[other] = self._add(cut.texts(starts[other], ends[other]))
+        return rows
 
 
 class Pretokens:
@@ -177,11 +214,11 @@ class Pretokens:
         self.ends = np.append(self.starts[1:], len(points)) if len(self.starts) else self.starts
         self.offsets = np.searchsorted(self.starts, offsets)
 
-    def words(self, rows: np.ndarray | slice = slice(None)) -> list[str]:
-        return [self.text[a:b] for a, b in zip(self.starts[rows].tolist(), self.ends[rows].tolist())]
+    def texts(self, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+        return [self.text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
     def hashes(self) -> np.ndarray:
-        return point_hashes(self.points, self.starts, self.ends)
+        return span_hashes(self.points, self.starts, self.ends)
 
 
 def pretoken_blocks(column: pa.Array, special: Iterable[str] = ()) -> Iterator[tuple[int, int, Pretokens]]:
@@ -197,12 +234,6 @@ def pretoken_blocks(column: pa.Array, special: Iterable[str] = ()) -> Iterator[t
             first, held, size = i + 1, [], 0
 
 
-def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The positions first[i], first[i] + 1, ... (count[i] of them) of all i in turn."""
-    ends = np.cumsum(count)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)
-
-
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The tokens of a short word, merging the neighbours of the lowest rank first."""
     parts = [word[i:i + 1] for i in range(len(word))]

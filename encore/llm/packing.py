@@ -37,13 +37,12 @@ def pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: i
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(tokenizer)
-        merge = tiktoken.Encoding("pretokens", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-        merge = merge._core_bpe.encode_single_piece if hasattr(merge, "_core_bpe") else merge.encode_ordinary
+        merge = tiktoken.Encoding("pretokens", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
         special = vocabulary.special
-        words = WordIds(lambda new: [[special[w]] if w in special else merge(w.encode()) for w in new])
+        words = WordIds(lambda new: [[special[w]] if w in special else merge(w) for w in new])
         for batch in batches:
             for a, b, cut in pretoken_blocks(batch["text"], special):
-                row = words.look_up(cut.hashes(), cut.words)
+                row = words.look_up(cut)
                 count = words.count[row]
                 ids = words.ids[ragged(words.first[row], count)]
                 ends = np.concatenate([[0], np.cumsum(count)])[cut.offsets]

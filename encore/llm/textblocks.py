@@ -17,7 +17,6 @@ import pyarrow as pa
 BLOCK_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
@@ -36,31 +35,45 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Span hashes are polynomials modulo this prime, in two bases. (Modulo a power of two, some unlike
+#: long words would share their hash whatever the base.)
+_PRIME = (1 << 31) - 1
+_BASES = (1_103_515_245, 1_812_433_253 % _PRIME)
+_powers: list[tuple[np.ndarray, np.ndarray]] = []
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
+def _fold(x: np.ndarray) -> np.ndarray:
+    """A smaller number equal to ``x`` modulo the prime."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+
+
+def _power_table(base: int, size: int) -> np.ndarray:
+    out = np.ones(1, np.uint64)
+    while len(out) < size:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), _PRIME)) % np.uint64(_PRIME)])
+    return out
+
+
+def _powers_to(n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each base its first ``n`` powers and those of its inverse."""
+    if not _powers or len(_powers[0][0]) < n:
         size = max(n, BLOCK_BYTES)
-        for k, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[0][:n], _powers[1][:n]
+        _powers[:] = [(_power_table(base, size), _power_table(pow(base, -1, _PRIME), size)) for base in _BASES]
+    return [(up[:n], down[:n]) for up, down in _powers]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span ``values[start:end]``; equal spans hash alike anywhere.
 
-    ``values`` are 64-bit codes of the symbols. The hash is a polynomial in an odd base, taken
-    from prefix sums, so its cost does not depend on the number of spans that overlap.
+    ``values`` are whole numbers below 2^31. The hash is taken from prefix sums, so its cost does
+    not depend on the number of spans that overlap.
     """
-    up, down = _powers_to(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:], dtype=np.uint64)
-    raw = (sums[ends] - sums[starts]) * down[starts]
-    return mix(raw + (ends - starts).astype(np.uint64) * _STEP)
+    values, halves = values.astype(np.uint64) + np.uint64(1), []
+    for up, down in _powers_to(len(values) + 1):
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(_fold(values * up[:-1]), out=sums[1:], dtype=np.uint64)
+        halves.append((sums[ends] - sums[starts]) % np.uint64(_PRIME) * down[starts] % np.uint64(_PRIME))
+    return mix((halves[0] << np.uint64(32) | halves[1]) + (ends - starts).astype(np.uint64) * _STEP)
 
 
 class Block:
@@ -113,7 +126,7 @@ class Block:
         return starts, ends, offsets
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.data], starts, ends)
+        return span_hashes(self.data, starts, ends)
 
 
 def text_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:

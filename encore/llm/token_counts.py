@@ -98,7 +98,7 @@ def prefix_counts(texts: pa.Array, prefix: PrefixTokens, words: WordIds) -> Iter
         if not len(cut.points):
             yield from (np.zeros(0, np.int64) for _ in range(len(cut.offsets) - 1))
             continue
-        row = words.look_up(cut.hashes(), cut.words)
+        row = words.look_up(cut)
         first, size = words.first[row], words.count[row]
         totals = words.ids[first + size - 1].astype(np.int64)
         sums = np.concatenate([[0], np.cumsum(totals)])

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from encore.llm import near_duplicates as nd
-from tests.llm.texts import ODD_TEXTS, documents, sentence
+from tests.llm.texts import ODD_TEXTS, TWINS, documents, sentence
 
 
 def shingles(text):
@@ -33,7 +33,7 @@ def expected(texts: dict) -> dict:
 
 
 def corpus(seed=5):
-    rng, texts = random.Random(seed), list(ODD_TEXTS)
+    rng, texts = random.Random(seed), ODD_TEXTS + TWINS
     for _ in range(12):
         base = sentence(rng, rng.choice([6, 30, 120])).split()
         texts.append(" ".join(base))

@@ -9,13 +9,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from encore.llm import byte_bpe, packing, token_counts
+from encore.llm import bpe, byte_bpe, bytelevel, packing, token_counts
 from encore.llm.bytelevel import PATTERN, load_vocabulary, tokenizer_file
-from tests.llm.texts import ODD_TEXTS, documents, sentence
+from tests.llm.texts import ODD_TEXTS, TWINS, documents, sentence
 
 JSON, RANKS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
@@ -24,7 +25,7 @@ JSON, RANKS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_mult
 def texts():
     rng = random.Random(3)
     pieces = ["'s", "'ll", " ", "  ", "\n", "\t", "\r\n", "é", "ß", "東", "a", "The", " the", "ing", "!", "$$", "9", "\xa0", " ", "<|endoftext|>", "😀"]
-    return ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(1, 60))) for _ in range(300)] + [sentence(rng, 900)] * 2
+    return ODD_TEXTS + TWINS + ["".join(rng.choices(pieces, k=rng.randrange(1, 60))) for _ in range(300)] + [sentence(rng, 900)] * 2
 
 
 def test_counts_of_every_prefix(spark, texts):
@@ -52,6 +53,30 @@ def test_encoding_equals_the_library_and_decodes_back(spark, texts):
         assert rows[k] == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
 
 
+def test_merge_queue_equals_the_library_and_decodes_back(spark, texts):
+    library = Tokenizer.from_file(JSON)
+    docs = documents(spark, texts)
+    rows = {r.doc_id: tuple(r)[1:] for r in bpe.round_trip_digests(docs, JSON).collect()}
+    for k, text in enumerate(texts, 1):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert rows[k] == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+    lists = [None, [], [50256, 220], [255, 255], [10**6, 40], [None, 40]]
+    decoded = bpe.decode(spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>"), JSON).orderBy("doc_id").collect()
+    known = [[i for i in ids or [] if i is not None and i < 50257] for ids in lists]
+    assert [r.decoded for r in decoded] == [library.decode(ids, skip_special_tokens=False) for ids in known]
+
+
+def test_words_of_one_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr("encore.llm.bytelevel.span_hashes", lambda points, starts, ends: (ends - starts).astype(np.uint64) % np.uint64(3))
+    table = bpe.MergeTable(JSON)
+    words = bytelevel.WordIds(lambda new: [table.encode(w) for w in new])
+    text = "some words of one length more or less, some words again"
+    (_, _, cut), = bytelevel.pretoken_blocks(pa.array([text]))
+    rows = words.look_up(cut)
+    assert [i for r in rows for i in words.ids[words.first[r]:words.first[r] + words.count[r]]] == Tokenizer.from_file(JSON).encode(text).ids
+
+
 def test_perfect_hash_gives_every_token_a_slot_of_its_own():
     words = byte_bpe.WholeWords(load_vocabulary(RANKS).ranks)
     assert sorted(words.slot(words.keys).tolist()) == list(range(len(words.keys)))
@@ -95,4 +120,5 @@ def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert token_counts.token_counts(none, JSON).count() == 0
     assert byte_bpe.round_trip_digests(none, RANKS).count() == 0
+    assert bpe.round_trip_digests(none, JSON).count() == 0
     assert packing.pack(none, JSON).count() == 0

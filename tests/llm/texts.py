@@ -10,6 +10,10 @@ ODD_TEXTS = [None, "", " \n\t ", "one", "A B", "a\x0bb\x0cc\r\nd", "naïve Stra
              "tab\tand   blanks   \n\n\n  end  ", "<|endoftext|> inside <|endoftext|>", "12345 67,890.5 !!! ??", "word " * 300, "\U0001f600‍\U0001f600 é"]
 
 
+#: Two long words of a and b that many polynomial hashes cannot tell apart.
+TWINS = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in (0, 1)]
+
+
 def sentence(rng: random.Random, words: int) -> str:
     return " ".join(rng.choice("ab cd efg hij klmn opq rst uvw xyz lorem ipsum dolor sit amet magna".split()) + str(rng.randrange(40)) for _ in range(words))
 
