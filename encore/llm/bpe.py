@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from encore.llm.bytelevel import WordIds, load_vocabulary, pretoken_blocks, ragged, tokenizer_file
 from encore.llm.tables import read_table
 
+BLOCK_IDS = 100_000
+
 
 class MergeTable:
     """The merges of a byte-level BPE: two neighbouring ids give a rank and the id they become."""
@@ -110,10 +112,15 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _tables(tokenizer)[0]
         for batch in batches:
-            lengths = batch["ids"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ids = batch["ids"].flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            texts = table.decode(ids, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64))
-            yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+            ends = np.concatenate([[0], np.cumsum(batch["ids"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+            first = 0
+            while first < len(batch):  # a bounded number of ids at a time, or one long list
+                end = max(int(np.searchsorted(ends, ends[first] + BLOCK_IDS, "right")) - 1, first + 1)
+                part = batch.slice(first, end - first)
+                ids = part["ids"].flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+                texts = table.decode(ids, ends[first:end + 1] - ends[first])
+                yield pa.record_batch([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+                first = end
     return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, ids array<int>, decoded string")
 
 
