@@ -183,19 +183,21 @@ def test_parse_end_time(spark):
 
 
 def test_named_and_empty_files_are_read(spark, scratch_dir):
-    folder = _export_folder(scratch_dir, [("my_plays.json", GOOD), ("StreamingHistory9.json", "")])
+    folder = _export_folder(scratch_dir, [("my_plays.json", GOOD), ("StreamingHistory9.json", ""), ("My+History 1%.json", GOOD)])
     named = os.path.join(folder, "my_plays.json")
     assert hist.read_history(spark, named).count() == 2
     assert hist.scan_history_dir(spark, named).count() == 1
     row = hist.load_audit(spark, os.path.join(folder, "StreamingHistory9.json")).first()
     assert (row.records, row.is_corrupt) == (0, True)
+    assert hist.load_audit(spark, os.path.join(folder, "My+History 1%.json")).first().file_name == "My+History 1%.json"
 
 
 @pytest.mark.parametrize("body, read, reason", [
     # Deliberately broken uploads, made up for the test.
     ('[{"msPlayed": 1}]', 1, None), ('{"msPlayed": 5, "endTime": "2023-01-01 10:00"}', 1, None), ("[]", 0, None), ('[{"msPlayed": null}, {}]', 2, None),
     ('[{"msPlayed": 1}] trailing text', 0, "invalid_json"), ('[{"msPlayed": 1}][{"msPlayed": 2}]', 0, "invalid_json"), ("", 0, "invalid_json"),
-    ('[{"msPlayed": 1}], 2', 0, "invalid_json"), ("[null]", 1, "not_records"), ("5", 0, "not_records"),
+    ('[{"msPlayed": 1}]] trailing text', 0, "invalid_json"), ('{"msPlayed": 1}] trailing text', 0, "invalid_json"), ('{"msPlayed": 1}]', 0, "invalid_json"),
+    ('[{"msPlayed": 1}], "2"', 0, "invalid_json"), (' \n[{"msPlayed": 1}]\n ', 1, None), ('[{"msPlayed": 1}], 2', 0, "invalid_json"), ("[null]", 1, "not_records"), ("5", 0, "not_records"),
     ('[{"msPlayed": "12"}]', 1, "bad_ms_played"), ('[{"msPlayed": 99999999999999999999}]', 1, "bad_ms_played"),
     ('[{"endTime": "2023-02-30 10:00"}]', 1, "bad_end_time"), ('[{"endTime": 5}]', 1, "bad_end_time"),
 ])
