@@ -7,11 +7,10 @@ import os
 
 import pytest
 
-from encore.plans import builds, catalog, enriched, listening, sessions
+from encore.plans import builds, catalog, enriched, listening, merge, sessions
 from tests.support import assert_same_rows, data_root, duckdb_frame
 
-MODULES = [listening, sessions, enriched, catalog, builds]
-
+MODULES = [listening, sessions, enriched, catalog, builds, merge]
 
 
 def _cases():
