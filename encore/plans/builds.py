@@ -23,7 +23,7 @@ from encore.operators import sessions as ses
 from encore.operators import streaks as stk
 from encore.operators.prepare import PLAY_COLUMNS
 from encore.plans import inputs
-from encore.session import shared_root, work_dir
+from encore.session import kept_dir, work_dir
 from encore.sources import history as hist
 from encore.sources import songs as sg
 from encore.tables import read_table
@@ -189,19 +189,27 @@ def song_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_song_catalog(read_table(spark, data_dir, "history_files"), work_dir(spark, "song_catalog"))
 
 
-def lyrics_output(spark: SparkSession, data_dir: str) -> str:
-    """Where the lyrics lookup of one data folder is kept, the same for every run."""
-    return os.path.join(shared_root(spark), "lyrics_info", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+def _fingerprint(table: DataFrame) -> str:
+    """A text that changes with the rows of a table, whatever their order."""
+    row = F.xxhash64(*table.columns)
+    return "-".join(map(str, table.agg(F.count("*"), F.coalesce(F.bit_xor(row), F.lit(0)), F.coalesce(F.sum(row.cast("decimal(38,0)")), F.lit(0))).first()))
+
+
+def lyrics_output(spark: SparkSession, data_dir: str, songs: DataFrame, hits: DataFrame) -> str:
+    """Where the lyrics lookup of these songs and hits is kept; other songs or hits have another place."""
+    inputs_read = hashlib.sha256(f"{_fingerprint(songs)} {_fingerprint(hits)}".encode()).hexdigest()[:16]
+    return os.path.join(kept_dir(spark, "lyrics_info", data_dir), inputs_read)
 
 
 def lyrics_info_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved lyrics lookup of every distinct song played.
 
-    A run after a stopped one looks up only the songs that are not saved yet.
+    A run after a stopped one looks up only the songs that are not saved yet. Once the songs played
+    or the search results have changed, the lookup begins anew.
     """
-    path = lyrics_output(spark, data_dir)
-    songs = cat.named_songs(inputs.plays(spark, data_dir))
-    sg.export_lyrics_info(songs, read_table(spark, data_dir, "lyrics_hits"), path)
+    songs, hits = cat.named_songs(inputs.plays(spark, data_dir)), read_table(spark, data_dir, "lyrics_hits")
+    path = lyrics_output(spark, data_dir, songs, hits)
+    sg.export_lyrics_info(songs, hits, path)
     return sg.read_saved_lyrics_info(spark, path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from encore.operators import context_model as cm
 from encore.operators.enrich import enrich_audio_features
 from encore.operators.prepare import with_calendar
 from encore.plans import inputs
-from encore.session import work_dir
+from encore.session import kept_dir, work_dir
+from encore.sources import ledger
 from encore.tables import read_table
 
-MODEL_CONF = "encore.context.model"
 MODEL_COLUMNS = ["listener_id", "end_time", "hour", "weekday", "energy", "tempo", "danceability",
                  "valence", "context"]
 
@@ -35,31 +36,35 @@ def saved_training_rows(spark: SparkSession, data_dir: str, base: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def current_model(spark: SparkSession, data_dir: str) -> str | None:
+    """The path of the model last saved for ``data_dir``, by whatever session, or None."""
+    base = kept_dir(spark, "context_model", data_dir)
+    newest = ledger.latest(spark, base)
+    return newest and os.path.join(base, newest["run"], "model")
+
+
 def context_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on every complete enriched play, save the model, reload it and score those plays.
 
-    The session setting ``encore.context.model`` then names the saved model.
+    Once saved whole, the model replaces the one that ``predict_context`` used until then.
     """
-    base = work_dir(spark, "context_model")
-    rows = saved_training_rows(spark, data_dir, base)
-    model = cm.train_context_predictor(rows)
-    path = os.path.join(base, "model")
-    model.write().save(path)
-    spark.conf.set(MODEL_CONF, path)
-    reloaded = PipelineModel.load(path)
-    scored = cm.predict_context(reloaded, rows)
+    base, run = kept_dir(spark, "context_model", data_dir), uuid.uuid4().hex
+    rows = saved_training_rows(spark, data_dir, os.path.join(base, run))
+    cm.train_context_predictor(rows).write().save(os.path.join(base, run, "model"))
+    ledger.record(spark, base, {"run": run})
+    scored = cm.predict_context(PipelineModel.load(os.path.join(base, run, "model")), rows)
     return scored.select(*MODEL_COLUMNS, "predicted_context")
 
 
 def predict_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every play, skips included, with the saved model that ``encore.context.model`` names.
+    """Score every play, skips included, with the model last saved for ``data_dir``.
 
-    Trains and saves one first only when the setting is empty. Plays that lack a feature have no
+    Trains and saves one first only when there is none yet. Plays that lack a feature have no
     prediction.
     """
-    if not spark.conf.get(MODEL_CONF, None):
+    if not current_model(spark, data_dir):
         context_model_build(spark, data_dir)
-    model = PipelineModel.load(spark.conf.get(MODEL_CONF))
+    model = PipelineModel.load(current_model(spark, data_dir))
     plays = inputs.plays(spark, data_dir)
     rows = with_calendar(enrich_audio_features(plays, read_table(spark, data_dir, "audio_features")))
     features = [*cm.TIME_FEATURES, *cm.AUDIO_FEATURES]

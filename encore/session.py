@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -80,3 +81,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), job, uuid.uuid4().hex)
+
+
+def kept_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` keeps what its later runs over ``data_dir`` go on with, in any session."""
+    return os.path.join(shared_root(spark), job, hashlib.sha256(data_dir.encode()).hexdigest()[:16])

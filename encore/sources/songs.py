@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from encore.operators.catalog import SONG, match_lyrics
 from encore.operators.lyrics import lyrics_text
 from encore.operators.prepare import with_row_index
 from encore.session import ensure_checkpoint_dir, work_dir
+from encore.sources.ledger import read_json_if_saved
 
 SONG_CATALOG = T.StructType([T.StructField("artistName", T.StringType()),
                              T.StructField("trackName", T.StringType())])
@@ -77,12 +77,8 @@ def read_lyrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_saved_lyrics_info(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LYRICS_INFO).json(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    """What the lyrics lookup has saved under ``path`` so far, or None."""
+    return read_json_if_saved(spark, LYRICS_INFO, path)
 
 
 def export_lyrics_info(songs: DataFrame, hits: DataFrame, path: str, batch_size: int = 10,

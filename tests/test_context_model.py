@@ -51,9 +51,11 @@ def test_build_agrees_with_rules(spark):
 def test_saved_model_scores_every_play(spark):
     folder = os.path.join(data_root(), "sf0.001")
     built = jobs.context_model_build(spark, folder)
-    saved = spark.conf.get(jobs.MODEL_CONF)
-    scored = jobs.predict_context(spark, folder)
-    assert spark.conf.get(jobs.MODEL_CONF) == saved
+    saved = jobs.current_model(spark, folder)
+    scored = jobs.predict_context(spark.newSession(), folder)  # a session that trained nothing
+    assert jobs.current_model(spark, folder) == saved
+    jobs.context_model_build(spark, folder)
+    assert jobs.current_model(spark, folder) != saved
     assert dict(built.dtypes)["hour"] == dict(scored.dtypes)["weekday"] == "int"
     assert scored.count() == jobs.inputs.plays(spark, folder).count()
     features = F.col("hour").isNotNull() & F.col("energy").isNotNull() & F.col("tempo").isNotNull()
