@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import name_key
-from encore.operators.joins import broadcast_if_small
+from encore.operators.joins import broadcast_if_small, fits_broadcast
 from encore.operators.prepare import LISTENER
 
 SONG = ["artist_name", "track_name"]
@@ -43,6 +43,23 @@ def named_songs(plays: DataFrame) -> DataFrame:
             .select(*SONG).distinct())
 
 
+def backfill_track_ids(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Every play, with its missing track id filled in from the catalogue where a record matches.
+
+    Ids that are there stay, also unknown ones. ``id_added`` marks the ids filled in. The songs
+    without an id are looked up once each, not play by play; plays with an id take no part in the
+    join, which spreads them over all tasks if it shuffles.
+    """
+    missing = F.col("track_id").isNull() & F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()
+    found = (resolve_track_ids(plays.where(missing).select(*SONG).distinct(), tracks).where("track_id is not null")
+             .select(*SONG, F.lit(0).alias("_spread"), F.col("track_id").alias("_found")))
+    found = F.broadcast(found) if fits_broadcast(found) else found.hint("rebalance")
+    spread = F.when(missing, 0).otherwise(1 + F.pmod(F.xxhash64(*plays.columns), F.lit(1024)).cast("int"))
+    joined = plays.withColumn("_spread", spread).join(found, [*SONG, "_spread"], "left")
+    ids = F.coalesce("track_id", "_found").alias("track_id")
+    return joined.select(*[ids if c == "track_id" else c for c in plays.columns], F.col("_found").isNotNull().alias("id_added"))
+
+
 def resolve_track_ids(songs: DataFrame, tracks: DataFrame) -> DataFrame:
     """At most one catalogue id per song: the least id whose normalised names match.
 

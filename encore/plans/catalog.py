@@ -3,11 +3,15 @@ resolution, lyrics tokens and word frequencies."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import catalog as cat
 from encore.operators import lyrics as ly
 from encore.plans import inputs
+from encore.plans.builds import write_partitioned_plays
+from encore.session import work_dir
 from encore.tables import read_table
 
 
@@ -88,3 +92,29 @@ LYRICS_WORD_CLOUD_SQL = f"""
 WITH f AS ({WORD_FREQUENCIES_SQL}),
 r AS (SELECT CAST(row_number() OVER (ORDER BY word_count DESC, word) AS INT) AS rank, word, word_count FROM f)
 SELECT * FROM r WHERE rank <= 100"""
+
+
+def listener_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent words in the lyrics of each listener's songs."""
+    return ly.listener_words(inputs.plays(spark, data_dir), tokenize_lyrics(spark, data_dir))
+
+
+LISTENER_WORD_CLOUD_SQL = f"""
+WITH t AS ({TOKENIZE_LYRICS_SQL}), w AS (SELECT artist_name, track_name, unnest(words) AS word FROM t),
+c AS (SELECT listener_id, word, count(*) AS word_count FROM ({UNIQUE_SONGS_SQL}) JOIN w USING (artist_name, track_name) GROUP BY 1, 2),
+r AS (SELECT listener_id, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY word_count DESC, word) AS INT) AS rank, word, word_count FROM c)
+SELECT * FROM r WHERE rank <= 100"""
+
+
+def backfill_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved play table with missing track ids filled in from the catalogue."""
+    path = os.path.join(work_dir(spark, "completed_plays"), "plays")
+    write_partitioned_plays(cat.backfill_track_ids(inputs.plays(spark, data_dir), read_table(spark, data_dir, "tracks")), path)
+    return spark.read.parquet(path).drop("year", "month")
+
+
+BACKFILL_TRACK_IDS_SQL = """
+WITH t AS (SELECT lower(trim(track_name, ' ')) AS tk, lower(trim(artist_name, ' ')) AS ak, min(track_id) AS found FROM tracks GROUP BY 1, 2)
+SELECT listener_id, end_time, artist_name, track_name, ms_played, coalesce(track_id, found) AS track_id,
+       track_id IS NULL AND found IS NOT NULL AS id_added
+FROM plays LEFT JOIN t ON tk = lower(trim(track_name, ' ')) AND ak = lower(trim(artist_name, ' '))"""

@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.patterns import basic_stats
+from encore.operators.prepare import kept_plays
 from encore.plans import inputs
 from encore.plans.builds import write_partitioned_plays
 from encore.session import work_dir
@@ -114,9 +116,9 @@ bad AS (SELECT upload_id FROM r
            OR (json_extract(rec, '$.msPlayed') IS NOT NULL AND json_type(rec, '$.msPlayed') NOT IN ('NULL', 'UBIGINT', 'BIGINT'))
            OR (json_extract_string(rec, '$.endTime') IS NOT NULL AND (try_cast(json_extract_string(rec, '$.endTime') AS TIMESTAMP) IS NULL
                OR NOT regexp_full_match(json_extract_string(rec, '$.endTime'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?')))),
-loaded AS (SELECT upload_id, listener_id, file_name, CAST(json_extract_string(rec, '$.endTime') AS TIMESTAMP) AS end_time,
+loaded AS (SELECT upload_id, listener_id, file_name, try_cast(json_extract_string(rec, '$.endTime') AS TIMESTAMP) AS end_time,
                   json_extract_string(rec, '$.artistName') AS artist_name, json_extract_string(rec, '$.trackName') AS track_name,
-                  CAST(json_extract_string(rec, '$.msPlayed') AS BIGINT) AS ms_played, json_extract_string(rec, '$.trackId') AS track_id
+                  try_cast(json_extract_string(rec, '$.msPlayed') AS BIGINT) AS ms_played, json_extract_string(rec, '$.trackId') AS track_id
            FROM r WHERE upload_id NOT IN (SELECT upload_id FROM bad))"""
 
 
@@ -127,3 +129,20 @@ both_sides AS (SELECT listener_id, end_time, artist_name, track_name, ms_played,
 SELECT listener_id, end_time, artist_name, track_name, ms_played, min(track_id) AS track_id, bool_or(in_history) AS in_history,
        count(DISTINCT upload_id) AS uploads
 FROM both_sides GROUP BY 1, 2, 3, 4, 5"""
+
+
+def single_export_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic statistics of each uploaded ``.json`` file on its own; files without a kept play have none."""
+    uploads = hist.take_json_uploads(read_table(spark, data_dir, "history_files"), exclude=())
+    records = hist.loaded_records(hist.parse_bodies(uploads), hist.UPLOAD_META)
+    return basic_stats(kept_plays(records), keys=hist.UPLOAD_META)
+
+
+SINGLE_EXPORT_STATS_SQL = f"""
+WITH {sound_records_cte("file_name LIKE '%.json'")},
+k AS (SELECT upload_id, listener_id, file_name, count(*) AS total_songs_played, count(DISTINCT track_name) AS unique_tracks,
+             count(DISTINCT artist_name) AS unique_artists, sum(ms_played) / 3600000.0 AS total_listening_hours,
+             CAST(floor((epoch_us(max(end_time)) - epoch_us(min(end_time))) / 86400000000) AS BIGINT) AS date_range_days,
+             CAST(min(end_time) AS DATE) AS start_date, CAST(max(end_time) AS DATE) AS end_date
+      FROM loaded WHERE ms_played > 30000 AND end_time IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN date_range_days > 0 THEN total_listening_hours / date_range_days ELSE 0.0 END AS avg_daily_hours FROM k"""
