@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import (
@@ -29,7 +29,7 @@ from encore.functions.calendar import (
     micros_between,
     minutes_between,
 )
-from encore.operators.prepare import LISTENER, PLAY_COLUMNS
+from encore.operators.prepare import LISTENER, PLAY_COLUMNS, join_on_keys
 
 GAP_MINUTES = 30
 BUCKET_MINUTES = 60
@@ -67,12 +67,16 @@ def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], buck
     most one row per key and bucket, carries the previous bucket's last end time and the
     running session count across bucket edges.
     """
-    g = groups.withColumn("_bucket", F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)))
+    # The keys travel as one struct, which is never null and equal where its fields are, nulls too.
+    # So plain joins on it match null keys and keep the partitioning of the windows.
+    bucket = F.coalesce(F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)), F.lit(0))
+    values = [c for c in groups.columns if c not in keys]
+    g = groups.select(F.struct(*keys, F.lit(0).alias("_")).alias("_key"), *values, bucket.alias("_bucket"))
     # End times are unique per key, so the later sort keys never decide anything; they make
     # both branches below read every column of the same aggregate, so Spark shuffles it once
     # and reuses that exchange instead of pruning one branch into a different plan.
     order = [c for c in ["end_time", "_g_plays", "_g_pairs", "_g_first", "_g_last"] if c in groups.columns]
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    w_in = Window.partitionBy("_key", "_bucket").orderBy(*order)
     inner = g.withColumns({"_prev": F.lag("end_time").over(w_in),
                            "_prev_artist": F.lag(F.col("_g_last.artist_name")).over(w_in)})
     inner = inner.withColumn("_gap_us", micros_between(F.col("_prev"), F.col("end_time"))).drop("_prev")
@@ -81,12 +85,12 @@ def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], buck
         F.sum(F.when(F.col("_gap_us") > threshold_us, 1).otherwise(0))
         .over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    summary = inner.groupBy(*keys, "_bucket").agg(
+    summary = inner.groupBy("_key", "_bucket").agg(
         F.min("end_time").alias("_b_first"),
         F.max("end_time").alias("_b_last"),
         F.max_by(F.col("_g_last.artist_name"), F.col("end_time")).alias("_b_last_artist"),
         F.max("_inner_breaks").alias("_b_breaks"))
-    w_b = Window.partitionBy(*keys).orderBy("_bucket")
+    w_b = Window.partitionBy("_key").orderBy("_bucket")
     summary = summary.withColumns({"_prev_last": F.lag("_b_last").over(w_b),
                                    "_prev_bucket_artist": F.lag("_b_last_artist").over(w_b)})
     summary = summary.withColumn(
@@ -99,17 +103,11 @@ def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], buck
         F.coalesce(F.sum(F.col("_b_opens") + F.col("_b_breaks"))
                    .over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     carried = ["_prev_last", "_prev_bucket_artist", "_b_opens", "_offset"]
-    summary = summary.select(*keys, "_bucket", *carried)
-
-    # A null-safe join adds no inferred not-null filters, so both branches keep the same plan
-    # below the (key, bucket) exchange.
-    s = summary.select(*[F.col(c).alias(f"_s_{c}") for c in summary.columns])
-    cond = [inner[c].eqNullSafe(s[f"_s_{c}"]) for c in [*keys, "_bucket"]]
-    joined = inner.join(s, cond).select(*inner.columns, *[F.col(f"_s_{c}").alias(c) for c in carried])
+    joined = inner.join(summary.select("_key", "_bucket", *carried), ["_key", "_bucket"])
 
     first_in_bucket = F.col("_gap_us").isNull()
     return joined.select(
-        *keys, "end_time", *[c for c in groups.columns if c.startswith("_g_")],
+        *[F.col("_key")[c].alias(c) for c in keys], "end_time", *[c for c in groups.columns if c.startswith("_g_")],
         F.when(first_in_bucket, micros_between(F.col("_prev_last"), F.col("end_time")))
         .otherwise(F.col("_gap_us")).alias("_gap_us"),
         F.when(first_in_bucket, F.col("_b_opens") == 1)
@@ -172,16 +170,10 @@ def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
         "session_id")
 
 
-def _summarise(rows: DataFrame, keys: Sequence[str], weight) -> DataFrame:
-    first = F.min_by(F.col("ms_played"), F.struct(*[F.col(c) for c in PLAY_ORDER]))
-    agg = rows.groupBy(*keys, "session_id").agg(
-        first.alias("_first_ms"),
-        F.min("end_time").alias("_first_end"),
-        F.max("end_time").alias("session_end"),
-        F.sum(weight).cast("bigint").alias("tracks"),
-        F.countDistinct("artist_name").alias("artists"))
-    start = F.timestamp_add("MILLISECOND", -F.coalesce(F.col("_first_ms"), F.lit(0)), F.col("_first_end"))
-    return (agg.withColumn("session_start", start)
+def _with_length(sessions: DataFrame, first_ms: Column, first_end: Column, keys: Sequence[str]) -> DataFrame:
+    """Sessions from the start of their first play to their last end time."""
+    start = F.timestamp_add("MILLISECOND", -F.coalesce(first_ms, F.lit(0)), first_end)
+    return (sessions.withColumn("session_start", start)
             .select(*keys, "session_id", "session_start", "session_end",
                     minutes_between(F.col("session_start"), F.col("session_end")).alias("length_minutes"),
                     "tracks", "artists"))
@@ -193,15 +185,36 @@ def session_summary(sessions: DataFrame, keys: Sequence[str] = LISTENER) -> Data
     The start is the first play's end time minus that play's duration; the end is the latest
     end time; ``tracks`` counts plays and ``artists`` distinct non-null artists.
     """
-    return _summarise(sessions, keys, F.lit(1))
+    first = F.min_by(F.col("ms_played"), F.struct(*[F.col(c) for c in PLAY_ORDER]))
+    agg = sessions.groupBy(*keys, "session_id").agg(
+        first.alias("_first_ms"), F.min("end_time").alias("_first_end"), F.max("end_time").alias("session_end"),
+        F.count("*").alias("tracks"), F.countDistinct("artist_name").alias("artists"))
+    return _with_length(agg, F.col("_first_ms"), F.col("_first_end"), keys)
 
 
-def session_table(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, keys: Sequence[str] = LISTENER,
-                  bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """One row per session straight from kept plays, without expanding copies back to rows."""
-    core = _session_core(kept.select(*[c for c in kept.columns if c in (*keys, *PLAY_ORDER)]),
-                         threshold_minutes, keys, bucket_minutes)
-    return _summarise(core, keys, F.col("_n"))
+def session_table(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """One row per session straight from kept plays, as :func:`session_summary` of their labels.
+
+    Times are cut into slots as long as the threshold, so no session can end and another begin
+    within one slot. That leaves sessions to be decided between slots, from their first and last
+    end times alone. Plays are combined by slot and artist before anything is shuffled, and never
+    meet again as single rows.
+    """
+    threshold_us = int(round(threshold_minutes * MICROS_PER_MINUTE))
+    slot = F.floor(epoch_micros(F.col("end_time")) / F.lit(max(threshold_us, 1))).alias("_slot")
+    parts = kept.groupBy(*keys, slot, "artist_name").agg(
+        F.min(F.struct(*PLAY_ORDER)).alias("_first"), F.max("end_time").alias("_last"), F.count("*").alias("_plays"))
+    in_order = Window.partitionBy(*keys).orderBy("_slot")
+    # All columns of the parts are read here too, so that both uses of them share one shuffle.
+    slots = (parts.groupBy(*keys, "_slot").agg(F.min("_first").alias("_from"), F.max(F.struct("_last", "_plays")).alias("_to"))
+             .withColumn("_gap_us", micros_between(F.lag("_to._last").over(in_order), F.col("_from.end_time"))))
+    opens = F.when(F.col("_gap_us") <= threshold_us, 0).otherwise(1)
+    slots = slots.select(*keys, "_slot", (F.sum(opens).over(in_order) - 1).cast("bigint").alias("session_id"))
+    rows = join_on_keys(parts, slots, [*keys, "_slot"])
+    agg = rows.groupBy(*keys, "session_id").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("session_end"),
+        F.sum("_plays").cast("bigint").alias("tracks"), F.countDistinct("artist_name").alias("artists"))
+    return _with_length(agg, F.col("_first.ms_played"), F.col("_first.end_time"), keys)
 
 
 def session_statistics(summary: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:

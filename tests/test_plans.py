@@ -52,11 +52,31 @@ def test_sessions_window_is_never_per_listener_only(spark):
     text = plan_text(sessions.detect_sessions(spark, os.path.join(data_root(), "sf0.01")))
     # The play-level window partitions by listener and time bucket; only the per-bucket
     # summary is windowed by listener alone.
-    assert re.search(r"hashpartitioning\(listener_id#\d+L?, _bucket#\d+L?", text)
+    assert re.search(r"hashpartitioning\(_key#\d+, _bucket#\d+L?", text)
     lag_windows = re.findall(r"Arguments: \[lag\(end_time[^\n]*", text)
     assert lag_windows and all("_bucket" in w for w in lag_windows)
 
 
+def _shuffles(df) -> int:
+    """Shuffles of a finished plan, without those that it reuses."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return len(re.findall(r"[-] Exchange ", out.getvalue().split("Initial Plan")[0]))
+
+
+def test_session_table_shuffles_combined_plays_only(spark):
+    df = sessions.session_table(spark, os.path.join(data_root(), "sf0.01"))
+    df.collect()
+    assert _shuffles(df) < 8
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    # The scan feeds a partial aggregate, so no play is shuffled as a row of its own.
+    above_scan = out.getvalue().split("Initial Plan")[0].split("FileScan")[0].rsplit("Exchange", 1)[1]
+    assert "partial_min" in above_scan and "partial_count" in above_scan
+
+
 def test_session_summary_and_labels_share_one_shuffle(spark):
     # Both the per-bucket summary and the per-time labels read the same (listener, bucket)
     # shuffle of the end-time rows; after a run the final plan shows the second use as a
@@ -68,7 +88,8 @@ def test_session_summary_and_labels_share_one_shuffle(spark):
         df.explain()
     text = out.getvalue()
     assert "isFinalPlan=true" in text
-    assert re.search(r"ReusedExchange[^\n]*hashpartitioning\(listener_id#\d+L?, _bucket#", text)
+    assert re.search(r"ReusedExchange[^\n]*hashpartitioning\(_key#\d+, _bucket#", text)
+    assert _shuffles(df) < 8
 
 
 @pytest.mark.parametrize("job", [listening.artist_discovery_ratio, enriched.genre_discovery_ratio],
