@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import WEEKDAY_NAMES, hours, minutes, weekday_name_of, whole_days_between
-from encore.operators.prepare import LISTENER
+from encore.operators.prepare import LISTENER, number_of_plays
 
 
 def basic_stats(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
@@ -22,12 +22,12 @@ def basic_stats(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     the first to the last end time, and the daily average is 0 when it is 0.
     """
     agg = kept.groupBy(*keys).agg(
-        F.count("*").alias("total_songs_played"),
+        number_of_plays(kept).alias("total_songs_played"),
         F.countDistinct("track_name").alias("unique_tracks"),
         F.countDistinct("artist_name").alias("unique_artists"),
         F.sum("ms_played").alias("_ms"),
         F.min("end_time").alias("_first"),
-        F.max("end_time").alias("_last"),
+        F.max("last_end_time" if "last_end_time" in kept.columns else "end_time").alias("_last"),
     )
     days = whole_days_between(F.col("_first"), F.col("_last"))
     total_hours = F.coalesce(hours(F.col("_ms")), F.lit(0.0))
@@ -87,6 +87,19 @@ def hourly_rollup(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
             .agg(F.sum("ms_played").alias("ms_played"), F.count("*").alias("plays")))
 
 
+def song_rollup(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """Kept plays summed per key, calendar month and song, in the play table's own columns.
+
+    ``end_time`` becomes the song's first end time of the month and ``ms_played`` its total there
+    (``plays`` counts the rows, ``last_end_time`` is the last). The overview, the monthly artists
+    and the artist and track rankings are the same on this table as on the plays.
+    """
+    t = F.col("end_time")
+    return (kept.groupBy(*keys, F.year(t).alias("_year"), F.month(t).alias("_month"), "artist_name", "track_name")
+            .agg(F.min(t).alias("end_time"), F.max(t).alias("last_end_time"), F.sum("ms_played").alias("ms_played"), F.count("*").alias("plays"))
+            .drop("_year", "_month"))
+
+
 HOUR_COLUMNS = [f"h{h:02d}" for h in range(24)]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import hours, minutes
@@ -55,6 +55,11 @@ def with_labels(plays: DataFrame) -> DataFrame:
     })
 
 
+def number_of_plays(rows: DataFrame) -> Column:
+    """Aggregate that counts plays, also over a rollup, whose rows stand for ``plays`` each."""
+    return F.sum("plays") if "plays" in rows.columns else F.count("*")
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two per-key results on ``keys``; with no keys, ``right`` is a single summary row.
 

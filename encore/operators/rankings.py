@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import hours, minutes
-from encore.operators.prepare import LISTENER
+from encore.operators.prepare import LISTENER, number_of_plays
 
 
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
@@ -40,7 +40,7 @@ def _ranked(df: DataFrame, keys: Sequence[str], group: Sequence[str], measure: C
 def top_artists_by_count(kept: DataFrame, limit: int = 10, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Most played artists by number of kept plays; null artists left out."""
     ranked = _ranked(kept.where(F.col("artist_name").isNotNull()), keys, ["artist_name"],
-                     F.count("*"), "play_count", limit)
+                     number_of_plays(kept), "play_count", limit)
     return ranked.select(*keys, "rank", "artist_name", "play_count")
 
 
@@ -57,7 +57,7 @@ def _songs(kept: DataFrame) -> DataFrame:
 
 def top_tracks_by_count(kept: DataFrame, limit: int = 10, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Most played songs, a song being a (title, artist) pair."""
-    ranked = _ranked(_songs(kept), keys, ["track_name", "artist_name"], F.count("*"),
+    ranked = _ranked(_songs(kept), keys, ["track_name", "artist_name"], number_of_plays(kept),
                      "play_count", limit)
     return ranked.select(*keys, "rank", "track_name", "artist_name", "play_count")
 

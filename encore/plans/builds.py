@@ -87,9 +87,9 @@ REPORT_RESULTS = ["basic_stats", "listening_by_hour", "listening_by_weekday", "l
 def write_report(kept: DataFrame, out_dir: str) -> DataFrame:
     """Save the core report bundle, one table per result, and return a manifest of row counts.
 
-    Kept plays are written once. Results that need each play (overview, rankings, distinct
-    artists, discovery) read that copy; the time patterns, heatmap, coverage and streak read an
-    hourly rollup of it, written once too, which is far smaller than the plays. The result
+    Kept plays are written once and read three times. The time patterns, heatmap, coverage and
+    streak come from an hourly rollup of them; the overview, the monthly artists and all four
+    rankings from a monthly rollup by song. Only discovery needs the plays themselves. The result
     tables are written by a few concurrent jobs, so small results share the cluster instead of
     queueing behind each other.
     """
@@ -97,20 +97,22 @@ def write_report(kept: DataFrame, out_dir: str) -> DataFrame:
     base = os.path.join(out_dir, "kept_plays")
     kept.select(*PLAY_COLUMNS).write.mode("errorifexists").parquet(base)
     plays = spark.read.parquet(base)
-    rollup_path = os.path.join(out_dir, "hourly_rollup")
-    pat.hourly_rollup(plays).write.mode("errorifexists").parquet(rollup_path)
-    hourly = spark.read.parquet(rollup_path)
+    rollups = []
+    for name, rollup in (("hourly_rollup", pat.hourly_rollup), ("song_rollup", pat.song_rollup)):
+        rollup(plays).write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+        rollups.append(spark.read.parquet(os.path.join(out_dir, name)))
+    hourly, songs = rollups
     results = {
-        "basic_stats": pat.basic_stats(plays),
+        "basic_stats": pat.basic_stats(songs),
         "listening_by_hour": pat.listening_by_hour(hourly),
         "listening_by_weekday": pat.listening_by_weekday(hourly),
         "listening_by_month": pat.listening_by_month(hourly),
-        "monthly_unique_artists": disc.monthly_unique_artists(plays),
+        "monthly_unique_artists": disc.monthly_unique_artists(songs),
         "artist_discovery_ratio": disc.monthly_discovery_ratio(plays),
-        "top_artists_by_count": rk.top_artists_by_count(plays),
-        "top_artists_by_time": rk.top_artists_by_time(plays),
-        "top_tracks_by_count": rk.top_tracks_by_count(plays),
-        "top_tracks_by_time": rk.top_tracks_by_time(plays),
+        "top_artists_by_count": rk.top_artists_by_count(songs),
+        "top_artists_by_time": rk.top_artists_by_time(songs),
+        "top_tracks_by_count": rk.top_tracks_by_count(songs),
+        "top_tracks_by_time": rk.top_tracks_by_time(songs),
         "listening_heatmap": pat.listening_heatmap(hourly),
         "activity_coverage": stk.activity_coverage(hourly),
         "longest_streak": stk.longest_streak(hourly),

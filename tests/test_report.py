@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from encore.operators import discovery as disc
 from encore.operators import patterns as pat
+from encore.operators import rankings as rk
 from encore.operators import streaks as stk
 from encore.operators.prepare import kept_plays
 from encore.plans import builds, listening
@@ -37,3 +39,11 @@ def test_saved_table_equals_job(spark, report, name):
 def test_hourly_rollup_gives_the_same_patterns(spark, op, keys):
     kept = kept_plays(read_table(spark, os.path.join(data_root(), "odd"), "plays"))
     assert_same_rows(op(pat.hourly_rollup(kept, keys), keys), op(kept, keys).toPandas())
+
+
+@pytest.mark.parametrize("op", [pat.basic_stats, disc.monthly_unique_artists, rk.top_artists_by_count, rk.top_artists_by_time,
+                                rk.top_tracks_by_count, rk.top_tracks_by_time], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("keys", [("listener_id",), ()])
+def test_song_rollup_gives_the_same_answers(spark, op, keys):
+    kept = kept_plays(read_table(spark, os.path.join(data_root(), "odd"), "plays"))
+    assert_same_rows(op(pat.song_rollup(kept, keys), keys=keys), op(kept, keys=keys).toPandas())
