@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import name_key
@@ -78,18 +78,18 @@ def resolve_track_ids(songs: DataFrame, tracks: DataFrame) -> DataFrame:
 GRAM = 3
 
 
-def _substrings_of_length(text, k: int):
-    def at(i):
-        return F.substring(text, i, F.lit(k))
-    return at
+def _substrings(text: Column, length: int) -> Column:
+    """Every substring of that length in turn, or the whole text if it is shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (length - 1), F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(text, i, F.lit(length)))
 
 
-def _grams(text):
-    """Every distinct substring of ``text`` of length 1 to GRAM, and the empty string."""
-    n = F.length(text)
-    per_len = [F.transform(F.sequence(F.lit(1), F.greatest(n - (k - 1), F.lit(1))),
-                           _substrings_of_length(text, k)) for k in range(1, GRAM + 1)]
-    return F.array_distinct(F.concat(F.array(F.lit("")), *per_len))
+def _rarest_substrings(artists: DataFrame, index: DataFrame) -> DataFrame:
+    """For each ``_artist`` the substring of up to ``GRAM`` characters that the fewest hits contain."""
+    counts = index.groupBy("_gram").agg(F.count("*").alias("_hits"))
+    grams = artists.select("_artist", F.explode(F.array_distinct(_substrings(F.col("_artist"), GRAM))).alias("_gram"))
+    return (grams.join(broadcast_if_small(counts), "_gram", "left").groupBy("_artist")
+            .agg(F.min_by("_gram", F.struct(F.coalesce("_hits", F.lit(0)), "_gram")).alias("_gram")))
 
 
 def match_lyrics(songs: DataFrame, hits: DataFrame) -> DataFrame:
@@ -97,20 +97,21 @@ def match_lyrics(songs: DataFrame, hits: DataFrame) -> DataFrame:
 
     A hit matches when its lower-cased title equals the song's and its lower-cased primary
     artist contains the song's lower-cased artist. Among matches the least (hit_rank, song_id)
-    wins. Containment is not an equality, so the join is blocked on the title plus the first
-    three characters of the artist, which any containing primary artist also contains: each hit
-    is indexed under its short substrings, and only candidates that share the block are tested.
+    wins. Containment is not an equality, so an index lists each hit's id under the short
+    substrings of its primary artist. A song looks up its title under the rarest substring of its
+    artist, and only the hits found there are fetched and tested.
     """
-    s = songs.select(*SONG, F.lower("track_name").alias("_title"),
-                     F.lower("artist_name").alias("_artist"))
-    s = s.withColumn("_block", F.substring("_artist", 1, GRAM))
-    h = (hits.where(F.col("primary_artist").isNotNull())
-         .select("song_id", "title", "primary_artist", "url", "hit_rank",
-                 F.lower("title").alias("_title"), F.lower("primary_artist").alias("_pa")))
-    h = h.select("*", F.explode(_grams(F.col("_pa"))).alias("_block"))
-    cand = (s.join(h, ["_title", "_block"])
-            .where(F.col("_pa").contains(F.col("_artist"))))
-    best = cand.groupBy(*SONG).agg(F.min_by(
+    s = songs.select(*SONG, F.lower("track_name").alias("_title"), F.lower("artist_name").alias("_artist"))
+    h = hits.where(F.col("primary_artist").isNotNull())
+    performer = F.lower("primary_artist")
+    grams = F.array_distinct(F.concat(F.array(F.lit("")), *[_substrings(performer, k) for k in range(1, GRAM + 1)]))
+    index = h.select("song_id", F.xxhash64(F.lower("title")).alias("_title_hash"), F.explode(grams).alias("_gram"))
+    rarest = _rarest_substrings(s.select("_artist").distinct(), index)
+    asked = s.join(rarest.hint("rebalance"), "_artist").withColumn("_title_hash", F.xxhash64("_title"))
+    found = asked.join(index, ["_title_hash", "_gram"]).select(*SONG, "_title", "_artist", "song_id")
+    fetched = h.select("song_id", "title", "primary_artist", "url", "hit_rank")
+    matches = found.join(fetched, "song_id").where((F.lower("title") == F.col("_title")) & performer.contains(F.col("_artist")))
+    best = matches.groupBy(*SONG).agg(F.min_by(
         F.struct("song_id", "title", "primary_artist", "url"),
         F.struct("hit_rank", "song_id")).alias("_h"))
     return songs.select(*SONG).join(best, SONG, "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,17 @@ def test_lyrics_match_rules(spark, lyrics_case):
     assert got[("Band 7", "Tune 7")] == 107
 
 
+def test_lyrics_matches_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    name = lambda: "".join(rng.choices("abÄ ", k=rng.randrange(6)))
+    songs = sorted({(name(), rng.choice("XyZ")) for _ in range(300)})
+    hits = [(i, rng.choice("xYz"), None if rng.random() < 0.1 else name() + name(), f"u{i}", rng.randrange(3)) for i in range(300)]
+    got = {(r.artist_name, r.track_name): r.song_id for r in match_lyrics(
+        spark.createDataFrame(songs, "artist_name string, track_name string"), spark.createDataFrame(hits, LYRICS_HITS)).collect()}
+    assert got == {(a, t): min([(rank, i) for i, title, by, _, rank in hits if title.lower() == t.lower() and by is not None and a.lower() in by.lower()],
+                               default=(0, None))[1] for a, t in songs}
+
+
 def test_lyrics_export_resumes_without_repeats(spark, lyrics_case, scratch_dir):
     songs, hits = lyrics_case
     path = os.path.join(scratch_dir, "lyrics_info")
