@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from encore.llm.tables import Scratch
 
-_MARKS = r"^[ \t>]*>"
-
-
 def _lines(text: Column) -> Column:
     """The lines of a message with their quote level, without the marks."""
     def line(x: Column) -> Column:
-        marks = F.regexp_extract(x, _MARKS, 0)
-        return F.struct((F.length(F.regexp_replace(marks, r"[^>]", ""))).alias("level"),
-                        F.substr(x, F.length(marks) + 1).alias("body"))
+        bare = F.ltrim(x, F.lit("> \t"))
+        marks = F.left(x, F.length(x) - F.length(bare))
+        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+        return F.struct(level.alias("level"), F.when(level > 0, bare).otherwise(x).alias("body"))
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), line)
 
 
@@ -32,6 +30,17 @@ def _sentences(lines: Column, level: Column) -> Column:
     return F.filter(F.split(plain, r"(?<=[.!?。！？]) "), lambda s: s != "")
 
 
+def _by_level(lines: Column) -> Column:
+    """Each quote level with its sentences and a hash of those quoted a level deeper."""
+    levels = F.reverse(F.array_sort(F.array_distinct(F.transform(lines, lambda x: x["level"]))))
+
+    def add(done: Column, level: Column) -> Column:
+        deeper = F.get(done, F.size(done) - 1)
+        context = F.xxhash64(F.when(deeper["level"] == level + 1, deeper["sentences"]))
+        return F.concat(done, F.array(F.struct(level.alias("level"), context.alias("context"), _sentences(lines, level).alias("sentences"))))
+    return F.aggregate(levels, F.array().cast("array<struct<level: int, context: bigint, sentences: array<string>>>"), add)
+
+
 def _own_text(lines: Column) -> Column:
     """What the author wrote: no quotes, and no line that introduces one (``... wrote:``)."""
     own = F.filter(lines, lambda x, i: (x["level"] == 0) & ~(
@@ -46,10 +55,8 @@ def quoted_sources(lines: DataFrame, scratch: Scratch) -> DataFrame:
     level deeper tells equal messages apart; without such a message, to the first that wrote it. The
     source is the one with the most quoted text. ``lines`` has message_id and the lines.
     """
-    levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
-    passages = (lines.where("message_id is not null").select("message_id", "lines", F.explode(levels).alias("level"))
-                .select("message_id", "level", F.xxhash64(_sentences(F.col("lines"), F.col("level") + 1)).alias("context"),
-                        F.explode(_sentences(F.col("lines"), F.col("level"))).alias("sentence"))
+    passages = (lines.where("message_id is not null").select("message_id", F.inline(_by_level(F.col("lines"))))
+                .select("message_id", "level", "context", F.explode("sentences").alias("sentence"))
                 .select("message_id", "level", "context", F.xxhash64("sentence").alias("passage"), F.length("sentence").alias("size")))
     passages = scratch.save(passages, "passages")
     written = passages.where("level = 0").groupBy("passage", "context").agg(F.min("message_id").alias("writer"))
