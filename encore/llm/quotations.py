@@ -8,6 +8,8 @@ functions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,21 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), line)
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value worked out once, however often it is named."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def _sentences(lines: Column, level: Column) -> Column:
     """The sentences at one level in lower case, whatever the lines they were broken into."""
-    joined = F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["body"]), " ")
-    plain = F.trim(F.regexp_replace(F.lower(joined), r"\s+", " "))
-    return F.filter(F.split(plain, r"(?<=[.!?。！？]) "), lambda s: s != "")
+    text = F.lower(F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["body"]), " "))
+    for blank in "\t\x0b\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    # Patterns are slow, and few texts hold runs of blanks.
+    text = _let(text, lambda t: F.when(F.contains(t, F.lit("  ")), F.regexp_replace(t, " +", " ")).otherwise(t))
+    for end in ".!?。！？":
+        text = F.replace(text, F.lit(end + " "), F.lit(end + "\n"))
+    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda s: s != "")
 
 
 def _by_level(lines: Column) -> Column:
@@ -44,7 +56,7 @@ def _by_level(lines: Column) -> Column:
 def _own_text(lines: Column) -> Column:
     """What the author wrote: no quotes, and no line that introduces one (``... wrote:``)."""
     own = F.filter(lines, lambda x, i: (x["level"] == 0) & ~(
-        x["body"].rlike(r":\s*$") & (F.coalesce(F.get(lines, i + 1)["level"], F.lit(0)) > 0)))
+        F.endswith(F.rtrim(x["body"], F.lit(" \t\r")), F.lit(":")) & (F.coalesce(F.get(lines, i + 1)["level"], F.lit(0)) > 0)))
     return F.btrim(F.array_join(F.transform(own, lambda x: x["body"]), "\n"), F.lit(" \t\r\n"))
 
 
