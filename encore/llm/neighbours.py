@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from encore.llm.tables import Scratch, read_table
 
 LIST_SIZE = 48
-FIRST_PASSES, FIRST_BLOCK = 2, 1024
-SETTLED = 0.08
-MOST_ROUNDS = 12
-BEAM = 24
+FIRST_PASSES, FIRST_BLOCK, FIRST_EDGES = 8, 1024, 16
+SETTLED = 0.1
+MOST_ROUNDS, MOST_STEPS = 30, 200
+BEAM = 48
 MEETING = 128
+FROM_MEETING = 6
 TASK_ROWS = 1_000_000
 QUERY_EVERY = 50
 
@@ -116,10 +117,14 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = fresh[row] & there
             good = near > bar[row][:, :, None]
             good &= (new[:, :, None] | new[:, None, :]) & there[:, :, None] & there[:, None, :]
-            group, i, j = np.nonzero(good)
-            a, b = member[row[group, i]], member[row[group, j]]
-            real = a != b
-            yield _edges(a[real], b[real], near[group, i, j][real], np.ones(int(real.sum()), bool))
+            good &= member[row][:, :, None] != member[row][:, None, :]
+            near[~good] = -2
+            # Each member takes the nearest few from a meeting; it has dozens of meetings a round.
+            kept = min(FROM_MEETING, near.shape[2])
+            best = np.argpartition(-near, kept - 1, axis=2)[:, :, :kept]
+            group, i, k = np.nonzero(np.take_along_axis(near, best, 2) > -2)
+            j = best[group, i, k]
+            yield _edges(member[row[group, i]], member[row[group, j]], near[group, i, j], np.ones(len(group), bool))
 
 
 def neighbour_graph(vectors: DataFrame, scratch: Scratch, size: int = LIST_SIZE) -> DataFrame:
@@ -128,15 +133,17 @@ def neighbour_graph(vectors: DataFrame, scratch: Scratch, size: int = LIST_SIZE)
     ``vectors`` has a distinct ``node`` and its ``code``. Rounds end once few edges are new.
     """
     count, dims = vectors.agg(F.count("*"), F.max(F.length("code"))).first()
-    first = [_first_edges(vectors, count, dims or 1, seed, size) for seed in range(FIRST_PASSES)]
+    first = [_first_edges(vectors, count, dims or 1, seed, FIRST_EDGES) for seed in range(FIRST_PASSES)]
     graph = first[0]
     for more in first[1:]:
         graph = graph.union(more)
-    graph = scratch.save(_nearest(_dealt(graph, count * size * FIRST_PASSES), size), "graph")
-    for turn in range(MOST_ROUNDS):
+    graph = scratch.save(_nearest(_dealt(graph, count * FIRST_EDGES * FIRST_PASSES), size), "graph")
+    for turn in range(MOST_ROUNDS + 1):
         edges, fresh = graph.agg(F.count("*"), F.count_if("fresh")).first()
         if fresh <= SETTLED * edges:
-            break
+            return graph
+        if turn == MOST_ROUNDS:
+            raise RuntimeError(f"the neighbour graph did not settle in {MOST_ROUNDS} rounds")
         bars = graph.groupBy("node").agg(F.when(F.count("*") >= size, F.min("nearness")).otherwise(-2.0).cast("float").alias("bar"))
         members = vectors.join(bars, "node").select(F.col("node").alias("member"), "code", "bar").hint("rebalance", "member")
         both = graph.select(F.explode(F.array(F.struct(F.col("node").alias("centre"), F.col("other").alias("member"), "fresh"),
@@ -151,7 +158,6 @@ def neighbour_graph(vectors: DataFrame, scratch: Scratch, size: int = LIST_SIZE)
                .sortWithinPartitions("centre", "meeting").select("centre", "member", "fresh", "bar", "code").mapInArrow(_meet, _EDGES))
         known = graph.withColumn("fresh", F.lit(False))
         graph = scratch.save(_nearest(_dealt(known.union(met), 4 * edges), size), "graph")
-    return graph
 
 
 def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, scratch: Scratch, beam: int = BEAM) -> DataFrame:
@@ -169,17 +175,17 @@ def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, scrat
     best = Window.partitionBy("node").orderBy(F.desc("nearness"), "other")
     links = graph.select(F.col("node").alias("other"), F.col("other").alias("next"))
     found = graph.join(queries, "node", "left_semi").withColumn("fresh", F.lit(True))
-    for _ in range(4 * MOST_ROUNDS):
+    for _ in range(MOST_STEPS):
         found = scratch.save(found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= beam).drop("rank"), "found")
         ahead = found.where("fresh")
         if ahead.isEmpty():
-            break
+            return found.select("node", "other", "nearness")
         new = (ahead.select("node", "other").join(links, "other").select("node", F.col("next").alias("other")).where("node <> other")
                .distinct().join(found, ["node", "other"], "left_anti"))
         new = new.join(vectors.select(F.col("node").alias("other"), "code"), "other").join(asked, "node")
         found = (found.withColumn("fresh", F.lit(False))
                  .union(new.select("node", "other", "query_code", "code").mapInArrow(compare, _EDGES)))
-    return found.select("node", "other", "nearness")
+    raise RuntimeError(f"the graph search did not end in {MOST_STEPS} steps")
 
 
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
