@@ -268,20 +268,8 @@ def _with_callers(apart: DataFrame) -> DataFrame:
             .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "calls"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text): n_shingles, component_id, kept.
-
-    Two documents are linked when their shingle sets share at least 75 % of their union;
-    ``component_id`` is the least doc_id reachable over links, ``kept`` marks the document that
-    carries it. Null or wordless texts have no shingles and link with nothing. Repeated rows are
-    each returned. Rows without a doc_id take part in links but lend their group no id. Other
-    columns of the input are not read.
-
-    Equal sets are one vertex, so exact copies cost nothing further. Within a bucket the likeliest
-    links are verified first, about one per member, which joins most groups of near copies. Only
-    buckets that this leaves in several parts have their other likely pairs compared, a block of
-    bounded size at a time: first by signature, then by the sets of those that may have a link.
-    """
+def _grouped(documents: DataFrame) -> DataFrame:
+    """What ``near_duplicates`` returns, with each row's ``text_hash``."""
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     prints = scratch.save(texts.mapInArrow(
@@ -291,7 +279,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = vertices.select("digest", "origin", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").count().where("count > 1").hint("rebalance")
     shared = scratch.save(members.join(crowded, "bucket"), "shared")
-    signatures = worded.select("digest", "signature", "n_shingles").join(shared.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
+    # Copies are dropped where they lie before any two meet, so a text of very many copies is no one task's.
+    signatures = worded.select("digest", "signature", "n_shingles").dropDuplicates(["digest"]).join(shared.select("digest").distinct(), "digest", "left_semi")
     shared = scratch.save(shared.join(signatures.hint("rebalance"), "digest"), "signed")
 
     near = _in_blocks(shared).select("bucket", "digest", "signature").mapInArrow(_propose, "a binary, b binary")
@@ -318,22 +307,44 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     more = _with_callers(near).mapInArrow(_between_parts, "a binary, b binary")
     groups = scratch.save(connected_components(scratch.save(links.union(more), "all-links"), scratch), "groups")
 
-    rooted = (worded.select("doc_id", "n_shingles", "digest").join(groups, F.col("digest") == F.col("node"), "left")
-              .select("doc_id", "n_shingles", F.coalesce("component", "digest").alias("root")))
+    rooted = (worded.select("doc_id", "text_hash", "n_shingles", "digest").join(groups, F.col("digest") == F.col("node"), "left")
+              .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "digest").alias("root")))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")).hint("rebalance")
-    alone = prints.where("digest is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (rooted.join(least, "root").select("doc_id", "n_shingles", "component_id").union(alone)
+    alone = prints.where("digest is null").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"))
+    return (rooted.join(least, "root").select("doc_id", "text_hash", "n_shingles", "component_id").union(alone)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text): n_shingles, component_id, kept.
+
+    Two documents are linked when their shingle sets share at least 75 % of their union;
+    ``component_id`` is the least doc_id reachable over links, ``kept`` marks the document that
+    carries it. Null or wordless texts have no shingles and link with nothing. Repeated rows are
+    each returned, an empty table gives no rows. Rows without a doc_id take part in links but lend
+    their group no id. Other columns of the input are not read.
+
+    Equal sets are one vertex, so exact copies cost nothing further. Within a bucket the likeliest
+    links are verified first, about one per member, which joins most groups of near copies. Only
+    buckets that this leaves in several parts have their other likely pairs compared, a block of
+    bounded size at a time: first by signature, then by the sets of those that may have a link.
+    """
+    return _grouped(documents).drop("text_hash")
+
+
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents with one left of each group of near duplicates, all columns kept.
 
-    The one with the least doc_id stays; fully repeated rows collapse to one.
+    The one with the least doc_id stays; rows that repeat a doc_id and its text collapse to one.
+    Of a group in which no document has an id, one of each text stays. An empty table gives an
+    empty one.
     """
-    kept = near_duplicates(documents).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    key = next(name for name in ("row_key" + "_" * k for k in range(len(documents.columns) + 1)) if name not in documents.columns)
+    # The key is a struct, which is never null. Repeated rows lie in one task after the join, so
+    # whole texts are shuffled once.
+    kept = _grouped(documents).where("kept").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
+    keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key, "text"]).drop(key)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

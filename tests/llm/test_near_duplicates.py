@@ -121,3 +121,13 @@ def test_blocks_find_the_groups_of_all_pairs(spark, monkeypatch):
     docs = documents(spark, corpus(6))
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert {r.doc_id: tuple(r)[1:] for r in nd.near_duplicates(docs).collect()} == expected(texts)
+
+
+def test_dropping_keeps_all_columns_and_one_of_each_group(spark):
+    texts = ["a b c d e f g"] * 3 + ["h i j k l m"] * 2 + [None, None]
+    docs = documents(spark, texts).withColumns({"kept_id": F.lit(7), "row_key": F.lit("k"), "text_hash": F.lit(0)})
+    docs = docs.union(docs.where("doc_id = 1")).withColumn("doc_id", F.when(~F.col("doc_id").isin(4, 5), F.col("doc_id")))
+    kept = nd.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(kept.select("doc_id", "text").collect(), key=str) == sorted([(1, texts[0]), (None, texts[3]), (6, None), (7, None)], key=str)
+    assert nd.drop_near_duplicates(docs.limit(0)).count() == 0
