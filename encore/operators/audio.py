@@ -45,8 +45,8 @@ def _weighted(feature: str) -> Column:
     return F.try_divide(num, den)
 
 
-def average_audio_features(enriched: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
-    """Time-weighted mean of each continuous feature, one row per key and feature.
+def mean_audio_features(enriched: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """Time-weighted mean of each continuous feature, one row per key and one column per feature.
 
     Each feature uses only its own non-null rows, in the weights too; null if it has none. All
     nine means come from one aggregation pass.
@@ -54,8 +54,13 @@ def average_audio_features(enriched: DataFrame, keys: Sequence[str] = LISTENER)
     present = [f for f in CONTINUOUS_FEATURES if f in enriched.columns]
     if not present:
         raise ValueError("average audio features needs audio columns; enrich the plays first")
-    wide = enriched.groupBy(*keys).agg(*[_weighted(f).alias(f) for f in present])
-    return wide.unpivot(list(keys), present, "feature", "weighted_avg")
+    return enriched.groupBy(*keys).agg(*[_weighted(f).alias(f) for f in present])
+
+
+def average_audio_features(enriched: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """The means of :func:`mean_audio_features`, one row per key and feature."""
+    wide = mean_audio_features(enriched, keys)
+    return wide.unpivot(list(keys), [c for c in wide.columns if c not in keys], "feature", "weighted_avg")
 
 
 def audio_feature_trend(enriched: DataFrame, feature: str = "energy",

@@ -30,6 +30,7 @@ from encore.functions.calendar import (
     minutes_between,
 )
 from encore.operators.prepare import LISTENER, PLAY_COLUMNS, join_on_keys
+from encore.operators.rankings import top_k
 
 GAP_MINUTES = 30
 BUCKET_MINUTES = 60
@@ -302,6 +303,38 @@ def artist_continuity(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, k
             .agg(F.coalesce(F.avg(continuity), F.lit(0.0)).alias("avg_artist_continuity")))
 
 
+def artist_changes(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, keys: Sequence[str] = LISTENER,
+                   bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """(artist_name, next_artist, times): how often a session goes from one artist straight to another.
+
+    A play without an artist stands between its neighbours. Whether two plays share a session shows in
+    their gap alone. Steps are found within time buckets, and between the last play of a bucket and the
+    first of the next.
+    """
+    here = F.struct("end_time", "artist_name")
+    bucket = F.floor(epoch_micros(F.col("end_time")) / F.lit(int(bucket_minutes) * MICROS_PER_MINUTE))
+    stops = kept.select(*keys, "end_time", "artist_name").distinct().withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("end_time", "artist_name")
+    edges = stops.groupBy(*keys, "_bucket").agg(F.min(here).alias("_first"), F.max(here).alias("_last"))
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    steps = (stops.select(F.lag(here).over(inside).alias("_from"), here.alias("_to"))
+             .union(edges.select(F.lag("_last").over(in_order), "_first")))
+    gap = micros_between(F.col("_from.end_time"), F.col("_to.end_time"))
+    changes = steps.where((gap <= int(round(threshold_minutes * MICROS_PER_MINUTE))) & F.expr("_from.artist_name <> _to.artist_name"))
+    return (changes.groupBy(F.col("_from.artist_name").alias("artist_name"), F.col("_to.artist_name").alias("next_artist"))
+            .agg(F.count("*").alias("times")))
+
+
+def next_artists(changes: DataFrame, limit: int = 10) -> DataFrame:
+    """For each artist of :func:`artist_changes`, the ``limit`` artists that follow most often.
+
+    ``share`` is each one's part of all changes from the artist, those beyond the limit too.
+    """
+    best = top_k(changes, ["artist_name"], [F.desc("times"), F.asc("next_artist")], limit)
+    totals = changes.groupBy("artist_name").agg(F.sum("times").alias("_all"))
+    return best.join(totals, "artist_name").select("artist_name", "rank", "next_artist", "times", (F.col("times") / F.col("_all")).alias("share"))
+
+
 def session_artist_variety(summary: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Mean of artists / plays over sessions of two or more plays; 0 when there are none."""
     ratio = F.when(F.col("tracks") > 1, F.col("artists") / F.col("tracks"))

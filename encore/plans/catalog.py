@@ -8,9 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import catalog as cat
+from encore.operators import fetch_list as fl
 from encore.operators import lyrics as ly
+from encore.operators.spellings import unify_spellings
 from encore.plans import inputs
 from encore.plans.builds import write_partitioned_plays
+from encore.plans.listening import KEPT_CTE
 from encore.session import work_dir
 from encore.tables import read_table
 
@@ -118,3 +121,42 @@ WITH t AS (SELECT lower(trim(track_name, ' ')) AS tk, lower(trim(artist_name, '
 SELECT listener_id, end_time, artist_name, track_name, ms_played, coalesce(track_id, found) AS track_id,
        track_id IS NULL AND found IS NOT NULL AS id_added
 FROM plays LEFT JOIN t ON tk = lower(trim(track_name, ' ')) AND ak = lower(trim(artist_name, ' '))"""
+
+
+def unify_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved play table with one spelling for every artist and song."""
+    path = work_dir(spark, "unified_plays")
+    plays = os.path.join(path, "plays")
+    write_partitioned_plays(unify_spellings(inputs.plays(spark, data_dir), os.path.join(path, "spellings")), plays)
+    return spark.read.parquet(plays).drop("year", "month")
+
+
+UNIFY_NAME_SPELLINGS_SQL = """
+WITH p AS (SELECT *, trim(regexp_replace(lower(nfc_normalize(artist_name)), ' +', ' ', 'g'), ' ') AS a,
+                  trim(regexp_replace(lower(nfc_normalize(track_name)), ' +', ' ', 'g'), ' ') AS t FROM plays),
+va AS (SELECT a, artist_name AS best_artist, row_number() OVER (PARTITION BY a ORDER BY count(*) DESC, artist_name) AS place
+       FROM p GROUP BY 1, 2),
+vt AS (SELECT a, t, track_name AS best_track, row_number() OVER (PARTITION BY a, t ORDER BY count(*) DESC, track_name) AS place
+       FROM p GROUP BY 1, 2, 3)
+SELECT listener_id, end_time, best_artist AS artist_name, best_track AS track_name, ms_played, track_id,
+       artist_name IS DISTINCT FROM best_artist OR track_name IS DISTINCT FROM best_track AS renamed
+FROM p JOIN va ON p.a IS NOT DISTINCT FROM va.a AND va.place = 1
+JOIN vt ON p.a IS NOT DISTINCT FROM vt.a AND p.t IS NOT DISTINCT FROM vt.t AND vt.place = 1"""
+
+
+def catalogue_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track, artist and audio-feature records that the kept plays lack, grouped into requests."""
+    tables = [read_table(spark, data_dir, name) for name in ("tracks", "artists", "audio_features")]
+    return fl.in_requests(fl.missing_records(inputs.kept(spark, data_dir), *tables), work_dir(spark, "fetch_list"))
+
+
+MISSING_RECORDS_SQL = f"""
+WITH {KEPT_CTE},
+u AS (SELECT track_id, count(*) AS plays FROM kept WHERE track_id IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT track_id, artist_ids[1] AS artist_id FROM tracks WHERE artist_ids[1] IS NOT NULL)
+SELECT 'track' AS kind, track_id AS id, plays FROM u WHERE NOT EXISTS (SELECT 1 FROM tracks x WHERE x.track_id = u.track_id)
+UNION ALL
+SELECT 'audio_features', track_id, plays FROM u WHERE NOT EXISTS (SELECT 1 FROM audio_features x WHERE x.track_id = u.track_id)
+UNION ALL
+SELECT 'artist', artist_id, CAST(sum(plays) AS BIGINT) FROM u JOIN c USING (track_id)
+WHERE NOT EXISTS (SELECT 1 FROM artists x WHERE x.artist_id = c.artist_id) GROUP BY 2"""

@@ -1,4 +1,5 @@
-"""The job that recommends new music and checks it against what was played afterwards."""
+"""Jobs over the taste of all listeners: new music checked against what was played afterwards, and
+groups of listeners."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import recommend as rec
+from encore.operators import segments as seg
 from encore.plans import inputs
 from encore.session import work_dir
 
@@ -21,3 +23,8 @@ def recommend_new_music(spark: SparkSession, data_dir: str, cutoff: datetime = C
     at = F.lit(cutoff).cast("timestamp_ntz")
     rec.train_recommender(rec.songs_heard(plays.where(F.col("end_time") < at)), path)
     return rec.with_heard_later(rec.recommend(spark, path, limit), rec.songs_heard(plays.where(F.col("end_time") >= at)))
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listeners in five groups of similar taste, with the mean audio features of their plays."""
+    return seg.listener_segments(seg.save_profiles(inputs.with_audio(spark, data_dir), work_dir(spark, "listener_profiles")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import sessions as ses
+from encore.operators.overlap import overlapping_listening as overlap
 from encore.plans import inputs
 from encore.operators import profiles
 from encore.plans.listening import KEPT_CTE, LONGEST_STREAK_SQL, TOP_ARTISTS_BY_TIME_SQL, WEEKDAYS_CTE
@@ -178,3 +179,34 @@ SELECT t.listener_id, t.total_songs_played, t.total_listening_hours, t.days_with
        ss.total_sessions, ss.avg_session_length, ta.artist_name AS top_artist
 FROM t LEFT JOIN ls ON ls.listener_id = t.listener_id LEFT JOIN ss ON ss.listener_id = t.listener_id
 LEFT JOIN ta ON ta.listener_id = t.listener_id AND ta.rank = 1"""
+
+
+def next_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist, the ten others that listeners most often play right after it."""
+    return ses.next_artists(ses.artist_changes(inputs.kept(spark, data_dir)))
+
+
+NEXT_ARTISTS_SQL = f"""
+WITH ds AS ({DETECT_SESSIONS_SQL}),
+o AS (SELECT artist_name, lead(artist_name) OVER (PARTITION BY listener_id, session_id ORDER BY {ORDER}) AS next_artist FROM ds),
+c AS (SELECT artist_name, next_artist, count(*) AS times FROM o WHERE artist_name <> next_artist GROUP BY 1, 2),
+r AS (SELECT artist_name, CAST(row_number() OVER (PARTITION BY artist_name ORDER BY times DESC, next_artist) AS INT) AS rank,
+             next_artist, times, times / sum(times) OVER (PARTITION BY artist_name) AS share FROM c)
+SELECT * FROM r WHERE rank <= 10"""
+
+
+def overlapping_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's listened hours beside the clock time they cover."""
+    return overlap(inputs.kept(spark, data_dir))
+
+
+OVERLAPPING_LISTENING_SQL = f"""
+WITH {KEPT_CTE},
+e AS (SELECT listener_id, epoch_us(end_time) - ms_played * 1000 AS moment, 1 AS change, 0 AS ms FROM kept
+      UNION ALL SELECT listener_id, epoch_us(end_time), -1, ms_played FROM kept),
+m AS (SELECT listener_id, moment, sum(change) AS change, sum(ms) AS ms FROM e GROUP BY 1, 2),
+r AS (SELECT *, sum(change) OVER w AS running, lead(moment) OVER w - moment AS lasts FROM m
+      WINDOW w AS (PARTITION BY listener_id ORDER BY moment))
+SELECT listener_id, sum(ms) / 3600000.0 AS hours_played, sum(lasts) FILTER (running > 0) / 3600000000.0 AS hours_covered,
+       CAST(max(running) AS BIGINT) AS most_at_once
+FROM r GROUP BY 1"""
