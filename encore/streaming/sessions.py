@@ -5,8 +5,9 @@ are merged into them in end-time order: two neighbours belong together when thei
 are at most the gap apart. A session whose last end lies more than the gap behind the
 watermark can no longer grow, so it is emitted as final and leaves the state; the state of a
 listener is therefore bounded by the allowed lateness, not by the length of its history.
-Every call also emits the listener's current open sessions, so the latest emission of a
-listener plus all final rows is the complete session table.
+A batch emits only the sessions that it changed or closed. A session is known by its listener and
+first end. One whose first end is no longer its own, since it became part of another, is emitted with
+no plays. So the latest emission of each first end, where it has plays, is the complete session table.
 """
 
 from __future__ import annotations
@@ -50,6 +51,12 @@ def merge_intervals(firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, g
     return out_first, out_last, out_count
 
 
+def changed_intervals(before: tuple[np.ndarray, ...], after: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Which (first, last, count) intervals of ``after`` are not in ``before``."""
+    known = set(zip(*(x.tolist() for x in before)))
+    return np.array([interval not in known for interval in zip(*(x.tolist() for x in after))], dtype=bool)
+
+
 def _session_updater(gap_us: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         listener_id = int(key[0])
@@ -57,6 +64,7 @@ def _session_updater(gap_us: int):
             firsts, lasts, counts = (np.asarray(x, dtype=np.int64) for x in state.get)
         else:
             firsts = lasts = counts = np.zeros(0, dtype=np.int64)
+        before = firsts, lasts, counts
         if not state.hasTimedOut:
             for pdf in batches:
                 points = pdf["_us"].to_numpy(dtype=np.int64)
@@ -71,9 +79,13 @@ def _session_updater(gap_us: int):
             state.setTimeoutTimestamp(int((lasts[still].min() + gap_us) // 1000) + 1)
         else:
             state.remove()
+        told = changed_intervals(before, (firsts, lasts, counts)) | closed
+        gone = np.setdiff1d(before[0], firsts)
         yield pd.DataFrame({
-            "listener_id": np.full(len(firsts), listener_id, dtype=np.int64),
-            "first_us": firsts, "last_us": lasts, "plays": counts, "is_final": closed})
+            "listener_id": np.full(told.sum() + len(gone), listener_id, dtype=np.int64),
+            "first_us": np.concatenate([firsts[told], gone]), "last_us": np.concatenate([lasts[told], gone]),
+            "plays": np.concatenate([counts[told], np.zeros(len(gone), dtype=np.int64)]),
+            "is_final": np.concatenate([closed[told], np.ones(len(gone), dtype=bool)])})
     return update
 
 
@@ -97,14 +109,11 @@ def start_sessions(spark: SparkSession, source: str, out_root: str, checkpoint:
 
 
 def current_sessions(spark: SparkSession, out_root: str) -> DataFrame:
-    """All final sessions plus each listener's open sessions from its latest emission."""
-    rows = read_batches(spark, out_root)
-    latest = rows.groupBy("listener_id").agg(F.max("batch").alias("_latest"))
-    open_rows = (rows.where(~F.col("is_final")).join(latest, "listener_id")
-                 .where(F.col("batch") == F.col("_latest")))
-    kept = rows.where(F.col("is_final")).unionByName(open_rows.drop("_latest"))
-    return kept.select("listener_id", from_epoch_micros(F.col("first_us")).alias("first_end"),
-                       from_epoch_micros(F.col("last_us")).alias("last_end"), "plays")
+    """Every session as it was last emitted, without those that became part of another."""
+    latest = F.max_by(F.struct("last_us", "plays"), F.col("batch")).alias("_s")
+    rows = read_batches(spark, out_root).groupBy("listener_id", "first_us").agg(latest).where("_s.plays > 0")
+    return rows.select("listener_id", from_epoch_micros(F.col("first_us")).alias("first_end"),
+                       from_epoch_micros(F.col("_s.last_us")).alias("last_end"), F.col("_s.plays").alias("plays"))
 
 
 __all__ = ["merge_intervals", "start_sessions", "current_sessions"]

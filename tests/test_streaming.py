@@ -14,7 +14,7 @@ from encore.operators.prepare import kept_plays
 from encore.streaming import enrich as st_enrich
 from encore.streaming import hourly as st_hourly
 from encore.streaming import sessions as st_sessions
-from encore.streaming.common import run_to_end
+from encore.streaming.common import read_batches, run_to_end
 from encore.streaming.sessions import merge_intervals
 from tests.helpers import artists, audio, plays, tracks
 
@@ -67,6 +67,21 @@ def test_stream_sessions_merge_after_restart(spark, scratch_dir):
     assert first == 2 and got == expect and len(got) == 1
 
 
+def test_a_batch_emits_only_changed_sessions(spark, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ck"))
+    source = os.path.join(landing, "*", "*.parquet")
+    later = [(f"2023-01-0{d} 10:00", "A", "x", 60000, "t1") for d in (2, 3, 4)]
+    # The last landing brings a play before the first session's start, so that session gets a new first end.
+    for i, rows in enumerate([ROWS[:4] + later, ROWS[5:], [("2023-01-01 09:50", "A", "x", 60000, "t1")]]):
+        _land(spark, rows, os.path.join(landing, str(i)))
+        run_to_end(st_sessions.start_sessions(spark, source, out, ck))
+    emitted = {}
+    for r in read_batches(spark, out).collect():
+        emitted.setdefault(r.batch, []).append(r.plays)
+    assert [sorted(emitted[b]) for b in sorted(emitted)] == [[1, 1, 1, 2, 2], [0, 5], [0, 6]]
+    assert sorted(r.plays for r in st_sessions.current_sessions(spark, out).collect()) == [1, 1, 1, 6]
+
+
 def test_stream_hourly_totals_after_restart(spark, scratch_dir):
     landing, out, ck = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ck"))
     source = os.path.join(landing, "*", "*.parquet")
