@@ -65,34 +65,37 @@ class PerfectHash:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one pre-token, by a heap of merges over a linked list of its bytes."""
-    size = len(word)
-    parts = [word[i:i + 1] for i in range(size)]
-    following, previous = list(range(1, size + 1)), list(range(-1, size - 1))
-    heap = []
-    for i in range(size - 1):
-        rank = ranks.get(word[i:i + 2])
-        if rank is not None:
-            heap.append((rank, i, 2))
+    """The token ids of one pre-token, by a heap of merges over a linked list of its bytes.
+
+    Symbols are known by their first byte. ``pair`` holds the rank at which each would merge with
+    the next (-1: never); a merge from the heap is stale once its rank is no longer that one.
+    """
+    size, rank_of = len(word), ranks.get
+    following, previous = list(range(1, size + 2)), list(range(-1, size))
+    pair = [rank_of(word[i:i + 2], -1) for i in range(size - 1)] + [-1]
+    heap = [rank * size + i for i, rank in enumerate(pair) if rank >= 0]
     heapq.heapify(heap)
     while heap:
-        rank, i, length = heapq.heappop(heap)
-        j = following[i]
-        if parts[i] is None or j >= size or len(parts[i]) + len(parts[j]) != length:
-            continue  # one side has been merged since
-        parts[i], parts[j] = parts[i] + parts[j], None
-        following[i] = j = following[j]
-        if j < size:
-            previous[j] = i
-            rank = ranks.get(parts[i] + parts[j])
-            if rank is not None:
-                heapq.heappush(heap, (rank, i, len(parts[i]) + len(parts[j])))
-        j = previous[i]
-        if j >= 0:
-            rank = ranks.get(parts[j] + parts[i])
-            if rank is not None:
-                heapq.heappush(heap, (rank, j, len(parts[j]) + len(parts[i])))
-    return [ranks[p] for p in parts if p is not None]
+        rank, i = divmod(heapq.heappop(heap), size)
+        if pair[i] != rank:
+            continue
+        merged = following[i]
+        pair[merged] = -1
+        following[i] = end = following[merged]
+        previous[end] = i
+        pair[i] = rank = rank_of(word[i:following[end]], -1) if end < size else -1
+        if rank >= 0:
+            heapq.heappush(heap, rank * size + i)
+        before = previous[i]
+        if before >= 0:
+            pair[before] = rank = rank_of(word[before:end], -1)
+            if rank >= 0:
+                heapq.heappush(heap, rank * size + before)
+    ids, i = [], 0
+    while i < size:
+        ids.append(ranks[word[i:following[i]]])
+        i = following[i]
+    return ids
 
 
 class WholeWords:
