@@ -199,22 +199,24 @@ def session_table(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, keys:
     Times are cut into slots as long as the threshold, so no session can end and another begin
     within one slot. That leaves sessions to be decided between slots, from their first and last
     end times alone. Plays are combined by slot and artist before anything is shuffled, and never
-    meet again as single rows.
+    meet again as single rows. Titles travel only as far as they can decide a session's first play.
     """
     threshold_us = int(round(threshold_minutes * MICROS_PER_MINUTE))
     slot = F.floor(epoch_micros(F.col("end_time")) / F.lit(max(threshold_us, 1))).alias("_slot")
     parts = kept.groupBy(*keys, slot, "artist_name").agg(
-        F.min(F.struct(*PLAY_ORDER)).alias("_first"), F.max("end_time").alias("_last"), F.count("*").alias("_plays"))
+        F.min(F.struct("end_time", "track_name", "ms_played")).alias("_first"), F.count("*").alias("_plays"))
     in_order = Window.partitionBy(*keys).orderBy("_slot")
-    # All columns of the parts are read here too, so that both uses of them share one shuffle.
-    slots = (parts.groupBy(*keys, "_slot").agg(F.min("_first").alias("_from"), F.max(F.struct("_last", "_plays")).alias("_to"))
-             .withColumn("_gap_us", micros_between(F.lag("_to._last").over(in_order), F.col("_from.end_time"))))
+    slots = (kept.groupBy(*keys, slot).agg(F.min("end_time").alias("_from"), F.max("end_time").alias("_to"))
+             .withColumn("_gap_us", micros_between(F.lag("_to").over(in_order), F.col("_from"))))
     opens = F.when(F.col("_gap_us") <= threshold_us, 0).otherwise(1)
-    slots = slots.select(*keys, "_slot", (F.sum(opens).over(in_order) - 1).cast("bigint").alias("session_id"))
-    rows = join_on_keys(parts, slots, [*keys, "_slot"])
-    agg = rows.groupBy(*keys, "session_id").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("session_end"),
-        F.sum("_plays").cast("bigint").alias("tracks"), F.countDistinct("artist_name").alias("artists"))
+    slots = slots.select(*keys, "_slot", "_to", (opens == 1).alias("_opens"),
+                         (F.sum(opens).over(in_order) - 1).cast("bigint").alias("session_id"))
+    by_artist = join_on_keys(parts, slots, [*keys, "_slot"]).groupBy(*keys, "session_id", "artist_name").agg(
+        F.min(F.when(F.col("_opens"), F.col("_first"))).alias("_first"), F.max("_to").alias("_to"), F.sum("_plays").alias("_plays"))
+    first = F.when(F.col("_first").isNotNull(), F.struct("_first.end_time", "artist_name", "_first.track_name", "_first.ms_played"))
+    agg = by_artist.groupBy(*keys, "session_id").agg(
+        F.min(first).alias("_first"), F.max("_to").alias("session_end"),
+        F.sum("_plays").cast("bigint").alias("tracks"), F.count("artist_name").alias("artists"))
     return _with_length(agg, F.col("_first.ms_played"), F.col("_first.end_time"), keys)
 
 

@@ -124,3 +124,10 @@ def test_plays_of_one_dominant_artist_are_split_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [sessions.session_table, sessions.session_statistics], ids=lambda f: f.__name__)
+def test_session_measures_leave_track_ids_unread(spark, job):
+    # Track ids hardly compress, and no measure of a session depends on them.
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(job(spark, os.path.join(data_root(), "sf0.01"))))
+    assert schemas and all("track_id" not in s for s in schemas)
