@@ -41,22 +41,23 @@ LENGTH_BINS = [(0, "0-15min"), (15, "15-30min"), (30, "30-60min"),
                (60, "60-120min"), (120, "120-240min"), (240, "240min+")]
 
 
-def _play_struct():
-    """A play's fields after its end time, in play order."""
-    return F.struct(*[F.col(c) for c in PLAY_ORDER[1:]])
+def _play_struct(plays: DataFrame) -> Column:
+    """A play's fields after its end time, as far as ``plays`` has them, in play order."""
+    return F.struct(*[F.col(c) for c in PLAY_ORDER[1:] if c in plays.columns])
 
 
 def _time_groups(weighted: DataFrame, keys: Sequence[str], with_pairs: bool) -> DataFrame:
     """One row per key and end time: plays there, the first and last play in play order, and
-    (``with_pairs``) the same-artist pairs among them: plays of a non-null artist minus its
-    distinct artists, since plays at one time are ordered by artist first. Combined map-side,
-    so any number of plays sharing an end time shrinks to one row before it leaves its task."""
+    (``with_pairs``, where ``weighted`` has one row per artist and time) the same-artist pairs
+    among them: plays of a non-null artist minus its distinct artists, since plays at one time are
+    ordered by artist first. Combined map-side, so any number of plays sharing an end time shrinks
+    to one row before it leaves its task."""
     aggs = [F.sum("_n").alias("_g_plays"),
-            F.min(_play_struct()).alias("_g_first"),
-            F.max(_play_struct()).alias("_g_last")]
+            F.min(_play_struct(weighted)).alias("_g_first"),
+            F.max(_play_struct(weighted)).alias("_g_last")]
     if with_pairs:
         named = F.when(F.col("artist_name").isNotNull(), F.col("_n")).otherwise(F.lit(0))
-        aggs.append((F.sum(named) - F.countDistinct("artist_name")).alias("_g_pairs"))
+        aggs.append((F.sum(named) - F.count("artist_name")).alias("_g_pairs"))
     return weighted.groupBy(*keys, "end_time").agg(*aggs)
 
 
@@ -145,7 +146,7 @@ def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str]
     t = times.select(*[F.col(c).alias(f"_t_{c}") for c in [*keys, "end_time"]],
                      "_g_first", "_gap_us", "new_session", "session_id")
     cond = [weighted[c].eqNullSafe(t[f"_t_{c}"]) for c in [*keys, "end_time"]]
-    first = _play_struct() == F.col("_g_first")
+    first = _play_struct(weighted) == F.col("_g_first")
     return weighted.join(t, cond).select(
         *columns, "_n",
         F.when(first, F.col("_gap_us")).otherwise(F.lit(0)).cast("bigint").alias("_gap_us"),
@@ -291,9 +292,9 @@ def artist_continuity(kept: DataFrame, threshold_minutes: float = GAP_MINUTES, k
     A null artist never continues a run. Pairs are counted per end time without ordering its
     plays: those within one time (copies included) come from its aggregate, and one more pair
     joins a time to the previous one when the last artist there equals the first artist here
-    and no session starts in between.
+    and no session starts in between. Titles, durations and ids play no part and are left out.
     """
-    _, times = _labelled_times(kept.select(*[c for c in kept.columns if c in (*keys, *PLAY_ORDER)]),
+    _, times = _labelled_times(kept.select(*keys, "end_time", "artist_name"),
                                threshold_minutes, keys, bucket_minutes, with_pairs=True)
     across = (~F.col("new_session")) & F.coalesce(
         F.col("_prev_artist") == F.col("_g_first.artist_name"), F.lit(False))

@@ -131,3 +131,8 @@ def test_session_measures_leave_track_ids_unread(spark, job):
     # Track ids hardly compress, and no measure of a session depends on them.
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(job(spark, os.path.join(data_root(), "sf0.01"))))
     assert schemas and all("track_id" not in s for s in schemas)
+
+
+def test_artist_continuity_reads_times_and_artists_alone(spark):
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(sessions.artist_continuity(spark, os.path.join(data_root(), "sf0.01"))))
+    assert schemas and all("track_name" not in s and "track_id" not in s for s in schemas)
