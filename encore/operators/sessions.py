@@ -12,6 +12,10 @@ runs within each (key, bucket), and a window over the per-bucket summary, at mos
 key and bucket, carries the previous bucket's last end time and the running session count
 across bucket edges. A window then holds at most the distinct end times of one key in one
 bucket, which the timestamps' precision bounds, whatever the number of plays.
+
+That takes several shuffles of all plays. So the fullest bucket is measured before plays are
+labelled: where none is crowded, as in any history of real listening, the same windows run over
+the plays themselves, which are then shuffled once.
 """
 
 from __future__ import annotations
@@ -29,11 +33,13 @@ from encore.functions.calendar import (
     micros_between,
     minutes_between,
 )
-from encore.operators.prepare import LISTENER, PLAY_COLUMNS, join_on_keys
+from encore.operators.prepare import LISTENER, PLAY_COLUMNS, join_on_keys, most_alike
 from encore.operators.rankings import top_k
 
 GAP_MINUTES = 30
 BUCKET_MINUTES = 60
+#: Up to so many plays of one key in one time bucket are put in order by one task.
+CROWD_PLAYS = 100_000
 PLAY_ORDER = ["end_time", "artist_name", "track_name", "ms_played", "track_id"]
 
 # Session length bins in minutes, left-closed: [0, 15), [15, 30), ..., [240, infinity).
@@ -61,9 +67,14 @@ def _time_groups(weighted: DataFrame, keys: Sequence[str], with_pairs: bool) ->
     return weighted.groupBy(*keys, "end_time").agg(*aggs)
 
 
+def _bucket(bucket_us: int) -> Column:
+    return F.coalesce(F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)), F.lit(0)).alias("_bucket")
+
+
 def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], bucket_us: int) -> DataFrame:
-    """Session labels of each (key, end time): ``_gap_us`` from the key's previous end time,
-    ``new_session``, ``session_id`` and ``_prev_artist`` (the last artist at that previous time).
+    """Session labels of each (key, end time), or of each play if ``groups`` are plays: ``_gap_us``
+    from the key's previous end time, ``new_session``, ``session_id`` and, for times,
+    ``_prev_artist`` (the last artist at that previous time).
 
     The gap window runs within (key, time bucket); a window over the per-bucket summary, at
     most one row per key and bucket, carries the previous bucket's last end time and the
@@ -71,16 +82,16 @@ def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], buck
     """
     # The keys travel as one struct, which is never null and equal where its fields are, nulls too.
     # So plain joins on it match null keys and keep the partitioning of the windows.
-    bucket = F.coalesce(F.floor(epoch_micros(F.col("end_time")) / F.lit(bucket_us)), F.lit(0))
     values = [c for c in groups.columns if c not in keys]
-    g = groups.select(F.struct(*keys, F.lit(0).alias("_")).alias("_key"), *values, bucket.alias("_bucket"))
-    # End times are unique per key, so the later sort keys never decide anything; they make
-    # both branches below read every column of the same aggregate, so Spark shuffles it once
+    g = groups.select(F.struct(*keys, F.lit(0).alias("_")).alias("_key"), *values, _bucket(bucket_us))
+    # The end times of groups are unique per key, so their later sort keys never decide anything;
+    # they make both branches below read every column of the same rows, so Spark shuffles them once
     # and reuses that exchange instead of pruning one branch into a different plan.
-    order = [c for c in ["end_time", "_g_plays", "_g_pairs", "_g_first", "_g_last"] if c in groups.columns]
+    order = [c for c in [*PLAY_ORDER, "_g_plays", "_g_pairs", "_g_first", "_g_last"] if c in values]
+    last_artist = F.col("_g_last.artist_name") if "_g_last" in values else F.lit(None).cast("string")
     w_in = Window.partitionBy("_key", "_bucket").orderBy(*order)
     inner = g.withColumns({"_prev": F.lag("end_time").over(w_in),
-                           "_prev_artist": F.lag(F.col("_g_last.artist_name")).over(w_in)})
+                           "_prev_artist": F.lag(last_artist).over(w_in)})
     inner = inner.withColumn("_gap_us", micros_between(F.col("_prev"), F.col("end_time"))).drop("_prev")
     inner = inner.withColumn(
         "_inner_breaks",
@@ -90,7 +101,7 @@ def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], buck
     summary = inner.groupBy("_key", "_bucket").agg(
         F.min("end_time").alias("_b_first"),
         F.max("end_time").alias("_b_last"),
-        F.max_by(F.col("_g_last.artist_name"), F.col("end_time")).alias("_b_last_artist"),
+        F.max_by(last_artist, F.col("end_time")).alias("_b_last_artist"),
         F.max("_inner_breaks").alias("_b_breaks"))
     w_b = Window.partitionBy("_key").orderBy("_bucket")
     summary = summary.withColumns({"_prev_last": F.lag("_b_last").over(w_b),
@@ -109,7 +120,7 @@ def _label_times(groups: DataFrame, threshold_us: int, keys: Sequence[str], buck
 
     first_in_bucket = F.col("_gap_us").isNull()
     return joined.select(
-        *[F.col("_key")[c].alias(c) for c in keys], "end_time", *[c for c in groups.columns if c.startswith("_g_")],
+        *[F.col("_key")[c].alias(c) for c in keys], *values,
         F.when(first_in_bucket, micros_between(F.col("_prev_last"), F.col("end_time")))
         .otherwise(F.col("_gap_us")).alias("_gap_us"),
         F.when(first_in_bucket, F.col("_b_opens") == 1)
@@ -155,13 +166,19 @@ def _session_core(kept: DataFrame, threshold_minutes: float, keys: Sequence[str]
 
 
 def detect_sessions(kept: DataFrame, threshold_minutes: float = GAP_MINUTES,
-                    keys: Sequence[str] = LISTENER, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+                    keys: Sequence[str] = LISTENER, bucket_minutes: int = BUCKET_MINUTES,
+                    crowd_plays: int = CROWD_PLAYS) -> DataFrame:
     """Add ``gap_minutes``, ``new_session`` and ``session_id`` (from 0 per key) to kept plays.
 
-    One output row per input row: each distinct play is expanded back to its copies, the
-    later copies with a gap of 0 that never opens a session.
+    One output row per input row. Where more than ``crowd_plays`` plays of a key share a time
+    bucket, each distinct play is labelled once and expanded back to its copies, the later copies
+    with a gap of 0 that never opens a session. Both ways give the same rows.
     """
     columns = [c for c in kept.columns if c not in ("gap_minutes", "new_session", "session_id")]
+    bucket_us = int(bucket_minutes) * MICROS_PER_MINUTE
+    if most_alike(kept, *keys, _bucket(bucket_us)) <= crowd_plays:
+        labelled = _label_times(kept.select(*columns), int(round(threshold_minutes * MICROS_PER_MINUTE)), keys, bucket_us)
+        return labelled.select(*columns, (F.col("_gap_us") / float(MICROS_PER_MINUTE)).alias("gap_minutes"), "new_session", "session_id")
     core = _session_core(kept.select(*columns), threshold_minutes, keys, bucket_minutes)
     copies = core.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
     later = F.col("_copy") > 1

@@ -136,3 +136,9 @@ def test_session_measures_leave_track_ids_unread(spark, job):
 def test_artist_continuity_reads_times_and_artists_alone(spark):
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan_text(sessions.artist_continuity(spark, os.path.join(data_root(), "sf0.01"))))
     assert schemas and all("track_name" not in s and "track_id" not in s for s in schemas)
+
+
+def test_plays_are_shuffled_once_for_their_session_labels(spark):
+    df = sessions.detect_sessions(spark, os.path.join(data_root(), "sf0.01"))
+    df.collect()
+    assert _shuffles(df) <= 3

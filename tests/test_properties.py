@@ -200,3 +200,10 @@ def test_approx_session_quantiles_are_lengths_at_their_rank(spark, kept):
             # The sketch returns a stored value whose rank is within its error of p * n.
             rank_lo, rank_hi = values.index(v) + 1, n - values[::-1].index(v)
             assert rank_lo - 1 <= math.ceil(p * n) + n / 10_000 and rank_hi + 1 >= math.ceil(p * n) - n / 10_000
+
+
+def test_crowded_sessions_are_labelled_alike(spark, kept):
+    # Labelled as if every time bucket were crowded, and with plays repeated.
+    twice = kept.union(kept.where("ms_played % 7 = 0"))
+    plain, crowded = ses.detect_sessions(twice), ses.detect_sessions(twice, crowd_plays=0)
+    assert plain.exceptAll(crowded).isEmpty() and crowded.exceptAll(plain).isEmpty()
