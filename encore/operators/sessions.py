@@ -204,7 +204,7 @@ def session_summary(sessions: DataFrame, keys: Sequence[str] = LISTENER) -> Data
     The start is the first play's end time minus that play's duration; the end is the latest
     end time; ``tracks`` counts plays and ``artists`` distinct non-null artists.
     """
-    first = F.min_by(F.col("ms_played"), F.struct(*[F.col(c) for c in PLAY_ORDER]))
+    first = F.max(F.when(F.col("new_session"), F.col("ms_played")))  # Only a session's first play opens it.
     agg = sessions.groupBy(*keys, "session_id").agg(
         first.alias("_first_ms"), F.min("end_time").alias("_first_end"), F.max("end_time").alias("session_end"),
         F.count("*").alias("tracks"), F.countDistinct("artist_name").alias("artists"))
