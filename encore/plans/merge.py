@@ -11,13 +11,14 @@ import os
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.joins import fits_broadcast
 from encore.operators.patterns import basic_stats
-from encore.operators.prepare import kept_plays
+from encore.operators.prepare import kept_plays, most_alike
+from encore.operators.sessions import CROWD_PLAYS
 from encore.plans import inputs
-from encore.plans.builds import write_partitioned_plays
 from encore.session import work_dir
 from encore.sources import history as hist
 from encore.sources import ledger
@@ -27,6 +28,8 @@ from encore.tables import read_table
 PLAY_KEY = ["listener_id", "end_time", "artist_name", "track_name", "ms_played"]
 HISTORY_COLUMNS = ("listener_id bigint, end_time timestamp_ntz, artist_name string, track_name string, ms_played bigint, "
                    "track_id string, in_history boolean, uploads bigint")
+#: A month is written by at most so many tasks, each into one file.
+MONTH_SLICES = 16
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,10 +39,31 @@ def _months(plays: DataFrame) -> list[str]:
     return sorted(f"year={_NO_MONTH if r.y is None else r.y}/month={_NO_MONTH if r.m is None else r.m}" for r in rows)
 
 
-def _copies_joined(plays: DataFrame) -> DataFrame:
-    """One row per play, from rows that each stand for some copies of it."""
-    return plays.groupBy(*PLAY_KEY).agg(F.min("track_id").alias("track_id"), F.max("in_history").alias("in_history"),
-                                        F.sum("uploads").alias("uploads"))
+def _copies_joined(plays: DataFrame, *within: str) -> DataFrame:
+    """One row per play, from rows that each stand for some copies of it; all copies agree in ``within``."""
+    return plays.groupBy(*within, *PLAY_KEY).agg(F.min("track_id").alias("track_id"), F.max("in_history").alias("in_history"),
+                                                 F.sum("uploads").alias("uploads"))
+
+
+def _month() -> dict[str, Column]:
+    return {"year": F.year("end_time"), "month": F.month("end_time")}
+
+
+def _each_play_once(plays: DataFrame) -> DataFrame:
+    """Join the copies of each play, and add its ``year`` and ``month``.
+
+    Copies meet in slices of their month, from which files can be written as they are, so plays are
+    shuffled once. Only where very many rows are alike are they joined before they meet.
+    """
+    if most_alike(plays, "listener_id", F.date_trunc("hour", "end_time")) > CROWD_PLAYS:
+        plays = _copies_joined(plays)
+    place = {**_month(), "_slice": F.pmod(F.xxhash64("listener_id"), F.lit(MONTH_SLICES))}
+    return _copies_joined(plays.withColumns(place).repartition(*place), *place).drop("_slice")
+
+
+def _save(plays: DataFrame, path: str) -> None:
+    (plays.sortWithinPartitions("year", "month", "listener_id", "end_time")
+     .write.mode("errorifexists").partitionBy("year", "month").parquet(path))
 
 
 def _read(spark: SparkSession, store: str, months: dict[str, str]) -> DataFrame:
@@ -60,7 +84,7 @@ def start_history_store(plays: DataFrame, store: str) -> None:
     if ledger.latest(spark, store):
         raise ValueError(f"{store} already holds a history")
     rows = plays.select(*PLAY_KEY, "track_id", F.lit(True).alias("in_history"), F.lit(0).cast("bigint").alias("uploads"))
-    write_partitioned_plays(_copies_joined(rows), os.path.join(store, "plays", run))
+    _save(_each_play_once(rows), os.path.join(store, "plays", run))
     ledger.record(spark, store, {"months": dict.fromkeys(_months(plays), run), "runs": []})
 
 
@@ -87,7 +111,18 @@ def merge_uploads(uploads: DataFrame, store: str) -> list[str]:
             held = _read(spark, store, {m: r for m, r in state["months"].items() if m in months})
             fresh = records.groupBy(*PLAY_KEY).agg(F.min("track_id").alias("track_id"), F.lit(False).alias("in_history"),
                                                    F.countDistinct("upload_id").alias("uploads"))
-            write_partitioned_plays(_copies_joined(held.unionByName(fresh)), os.path.join(store, "plays", run))
+            # Only plays of a listener and month that the uploads hold too can have copies there.
+            # A struct is equal where its fields are, nulls too.
+            place = F.struct("listener_id", F.date_trunc("month", "end_time")).alias("_place")
+            shared = records.select(place).distinct()
+            if fits_broadcast(shared):
+                held, shared = held.withColumn("_place", place), F.broadcast(shared)
+                alone = held.join(shared, "_place", "left_anti").drop("_place").withColumns(_month())
+                held = held.join(shared, "_place", "left_semi").drop("_place")
+                merged = _each_play_once(held.unionByName(fresh)).unionByName(alone)
+            else:
+                merged = _each_play_once(held.unionByName(fresh))
+            _save(merged, os.path.join(store, "plays", run))
         corrupt = parsed.where("is_corrupt").select("upload_id")
         taken.join(corrupt, "upload_id", "left_semi").select(*taken.columns).write.parquet(os.path.join(store, "quarantine", run))
         parsed.select("upload_id").distinct().write.parquet(os.path.join(store, "uploads", run))

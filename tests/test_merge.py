@@ -55,3 +55,21 @@ def test_a_history_can_begin_with_uploads_alone(spark, scratch_dir):
     assert merge.read_history_store(spark, store).count() == 0
     assert len(merge.merge_uploads(spark.createDataFrame([row], HISTORY_FILES), store)) == 2
     assert _rows(spark, store) == {("2024-12-31", "A"): (None, False, 1), (None, "A"): (None, False, 1)}
+
+
+def test_plays_beside_the_uploads_are_kept_as_they_are(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "history")
+    at = datetime(2024, 3, 5, 10)
+    plays = [(1, at, "A", "x", 40_000, None), (2, at, "A", "x", 40_000, None), (None, at, "E", "x", 40_000, None)]
+    merge.start_history_store(spark.createDataFrame(plays, PLAYS), store)
+    march = _body(("2024-03-05 10:00", "A", "x", 40_000, "t1"))
+    merge.merge_uploads(spark.createDataFrame([(7, 1, "StreamingHistory0.json", at, march)], HISTORY_FILES), store)
+    rows = {(r.listener_id, r.artist_name, r.track_id, r.uploads) for r in merge.read_history_store(spark, store).collect()}
+    assert rows == {(1, "A", "t1", 1), (2, "A", None, 0), (None, "E", None, 0)}
+
+
+def test_copies_are_joined_in_one_shuffle(spark):
+    plays = spark.createDataFrame([(1, datetime(2024, 3, 5), "A", "x", 1, None, True, 0)] * 2, merge.HISTORY_COLUMNS)
+    joined = merge._each_play_once(plays)
+    assert joined.count() == 1 and joined._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
