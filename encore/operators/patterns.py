@@ -87,15 +87,17 @@ def hourly_rollup(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
             .agg(F.sum("ms_played").alias("ms_played"), F.count("*").alias("plays")))
 
 
-def song_rollup(kept: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+def song_rollup(kept: DataFrame, keys: Sequence[str] = LISTENER, monthly: bool = True) -> DataFrame:
     """Kept plays summed per key, calendar month and song, in the play table's own columns.
 
     ``end_time`` becomes the song's first end time of the month and ``ms_played`` its total there
     (``plays`` counts the rows, ``last_end_time`` is the last). The overview, the monthly artists
-    and the artist and track rankings are the same on this table as on the plays.
+    and the artist and track rankings are the same on this table as on the plays. Without
+    ``monthly`` a song has one row per key, which serves all of these but the monthly artists.
     """
     t = F.col("end_time")
-    return (kept.groupBy(*keys, F.year(t).alias("_year"), F.month(t).alias("_month"), "artist_name", "track_name")
+    months = [F.year(t).alias("_year"), F.month(t).alias("_month")] if monthly else []
+    return (kept.groupBy(*keys, *months, "artist_name", "track_name")
             .agg(F.min(t).alias("end_time"), F.max(t).alias("last_end_time"), F.sum("ms_played").alias("ms_played"), F.count("*").alias("plays"))
             .drop("_year", "_month"))
 

@@ -31,8 +31,10 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -
 
 
 def _ranked(df: DataFrame, keys: Sequence[str], group: Sequence[str], measure: Column,
-            measure_name: str, n: int) -> DataFrame:
-    agg = df.groupBy(*keys, *group).agg(measure.alias(measure_name))
+            measure_name: str, n: int, summed: bool = False) -> DataFrame:
+    """Rank ``group`` by an aggregate ``measure``, or by a column if ``df`` is ``summed`` to one row each."""
+    measured = measure.alias(measure_name)
+    agg = df.select(*keys, *group, measured) if summed else df.groupBy(*keys, *group).agg(measured)
     order = [F.col(measure_name).desc(), *[F.col(g).asc() for g in group]]
     return top_k(agg, keys, order, n)
 
@@ -55,17 +57,22 @@ def _songs(kept: DataFrame) -> DataFrame:
     return kept.where(F.col("track_name").isNotNull() & F.col("artist_name").isNotNull())
 
 
-def top_tracks_by_count(kept: DataFrame, limit: int = 10, keys: Sequence[str] = LISTENER) -> DataFrame:
-    """Most played songs, a song being a (title, artist) pair."""
-    ranked = _ranked(_songs(kept), keys, ["track_name", "artist_name"], number_of_plays(kept),
-                     "play_count", limit)
+def top_tracks_by_count(kept: DataFrame, limit: int = 10, keys: Sequence[str] = LISTENER,
+                        summed: bool = False) -> DataFrame:
+    """Most played songs, a song being a (title, artist) pair.
+
+    ``summed`` says that ``kept`` is a rollup with one row per key and song, which is ranked as it is.
+    """
+    ranked = _ranked(_songs(kept), keys, ["track_name", "artist_name"],
+                     F.col("plays") if summed else number_of_plays(kept), "play_count", limit, summed)
     return ranked.select(*keys, "rank", "track_name", "artist_name", "play_count")
 
 
-def top_tracks_by_time(kept: DataFrame, limit: int = 10, keys: Sequence[str] = LISTENER) -> DataFrame:
-    """Songs with the most time listened, as hours."""
-    ranked = _ranked(_songs(kept), keys, ["track_name", "artist_name"], F.sum("ms_played"),
-                     "_ms", limit)
+def top_tracks_by_time(kept: DataFrame, limit: int = 10, keys: Sequence[str] = LISTENER,
+                       summed: bool = False) -> DataFrame:
+    """Songs with the most time listened, as hours; ``summed`` as in :func:`top_tracks_by_count`."""
+    ranked = _ranked(_songs(kept), keys, ["track_name", "artist_name"],
+                     F.col("ms_played") if summed else F.sum("ms_played"), "_ms", limit, summed)
     return ranked.select(*keys, "rank", "track_name", "artist_name",
                          hours(F.col("_ms")).alias("hours_played"))
 

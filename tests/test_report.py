@@ -47,3 +47,18 @@ def test_hourly_rollup_gives_the_same_patterns(spark, op, keys):
 def test_song_rollup_gives_the_same_answers(spark, op, keys):
     kept = kept_plays(read_table(spark, os.path.join(data_root(), "odd"), "plays"))
     assert_same_rows(op(pat.song_rollup(kept, keys), keys=keys), op(kept, keys=keys).toPandas())
+
+
+@pytest.mark.parametrize("op", [rk.top_tracks_by_count, rk.top_tracks_by_time], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("keys", [("listener_id",), ()])
+def test_songs_summed_once_are_ranked_without_summing_them_again(spark, op, keys):
+    kept = kept_plays(read_table(spark, os.path.join(data_root(), "odd"), "plays"))
+    ranked = op(pat.song_rollup(kept, keys, monthly=False), keys=keys, summed=True)
+    assert_same_rows(ranked, op(kept, keys=keys).toPandas())
+
+
+def test_report_saves_plays_without_ids_and_each_song_once(spark, report):
+    _, out, _ = report
+    assert "track_id" not in spark.read.parquet(os.path.join(out, "kept_plays")).columns
+    songs = spark.read.parquet(os.path.join(out, "song_rollup"))
+    assert songs.count() == songs.select("listener_id", "artist_name", "track_name").distinct().count()
