@@ -13,6 +13,7 @@ from encore.operators import streaks as stk
 from encore.operators.prepare import kept_plays
 from encore.plans import builds, listening
 from encore.tables import read_table
+from tests.helpers import plays
 from tests.support import assert_same_rows, data_root
 
 
@@ -49,16 +50,23 @@ def test_song_rollup_gives_the_same_answers(spark, op, keys):
     assert_same_rows(op(pat.song_rollup(kept, keys), keys=keys), op(kept, keys=keys).toPandas())
 
 
+# Repeated songs, equal titles of two artists, months apart, nulls, and a listener without an id.
+SONG_ROWS = [(1, "2023-01-01 10:00", "A", "x", 60000, "t1"), (1, "2023-02-01 10:00", "A", "x", 90000, "t1"),
+             (1, "2023-02-01 10:00", "B", "x", 200000, None), (1, "2023-02-02 10:00", None, "x", 60000, "t1"),
+             (2, "2023-02-02 10:00", "A", None, 60000, "t1"), (2, "2023-02-02 10:00", "A", "x", 60000, "t1"),
+             (None, "2023-02-02 10:00", "A", "y", 60000, "t2"), (None, "2023-02-02 10:00", "A", "y", 60000, "t2")]
+
+
 @pytest.mark.parametrize("op", [rk.top_tracks_by_count, rk.top_tracks_by_time], ids=lambda f: f.__name__)
 @pytest.mark.parametrize("keys", [("listener_id",), ()])
 def test_songs_summed_once_are_ranked_without_summing_them_again(spark, op, keys):
-    kept = kept_plays(read_table(spark, os.path.join(data_root(), "odd"), "plays"))
+    kept = plays(spark, SONG_ROWS)
     ranked = op(pat.song_rollup(kept, keys, monthly=False), keys=keys, summed=True)
     assert_same_rows(ranked, op(kept, keys=keys).toPandas())
 
 
-def test_report_saves_plays_without_ids_and_each_song_once(spark, report):
-    _, out, _ = report
+def test_report_saves_plays_without_ids_and_each_song_once(spark, tmp_path):
+    out = str(tmp_path / "bundle")
+    builds.write_report(plays(spark, SONG_ROWS), out)
     assert "track_id" not in spark.read.parquet(os.path.join(out, "kept_plays")).columns
-    songs = spark.read.parquet(os.path.join(out, "song_rollup"))
-    assert songs.count() == songs.select("listener_id", "artist_name", "track_name").distinct().count()
+    assert spark.read.parquet(os.path.join(out, "song_rollup")).count() == 6
