@@ -3,8 +3,9 @@
 Each listener's open sessions are kept in state as (first end, last end, plays). New plays
 are merged into them in end-time order: two neighbours belong together when their end times
 are at most the gap apart. A session whose last end lies more than the gap behind the
-watermark can no longer grow, so it is emitted as final and leaves the state; the state of a
-listener is therefore bounded by the allowed lateness, not by the length of its history.
+watermark can no longer grow, so it is emitted as final and leaves the state with the listener's next
+plays, or once all its sessions have closed; the state of a listener is therefore bounded by the
+allowed lateness, not by the length of its history.
 A batch emits only the sessions that it changed or closed. A session is known by its listener and
 first end. One whose first end is no longer its own, since it became part of another, is emitted with
 no plays. So the latest emission of each first end, where it has plays, is the complete session table.
@@ -76,7 +77,8 @@ def _session_updater(gap_us: int):
         still = ~closed
         if still.any():
             state.update((firsts[still].tolist(), lasts[still].tolist(), counts[still].tolist()))
-            state.setTimeoutTimestamp(int((lasts[still].min() + gap_us) // 1000) + 1)
+            # Only a listener whose last session has closed is called without new plays.
+            state.setTimeoutTimestamp(int((lasts[still].max() + gap_us) // 1000) + 1)
         else:
             state.remove()
         told = changed_intervals(before, (firsts, lasts, counts)) | closed

@@ -82,6 +82,16 @@ def test_a_batch_emits_only_changed_sessions(spark, scratch_dir):
     assert sorted(r.plays for r in st_sessions.current_sessions(spark, out).collect()) == [1, 1, 1, 6]
 
 
+def test_a_listener_is_called_without_new_plays_only_once_all_sessions_have_closed(spark, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ck"))
+    days = ["2023-01-01", "2023-03-15", "2023-04-01"]
+    _land(spark, [(f"{d} 10:00", "A", "x", 60000, "t1") for d in days], landing)
+    run_to_end(st_sessions.start_sessions(spark, os.path.join(landing, "*.parquet"), out, ck))
+    # The watermark passes the first session after the batch, which alone is no reason for another call.
+    assert [r.plays for r in read_batches(spark, out).collect()] == [1, 1, 1]
+    assert st_sessions.current_sessions(spark, out).count() == 3
+
+
 def test_stream_hourly_totals_after_restart(spark, scratch_dir):
     landing, out, ck = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ck"))
     source = os.path.join(landing, "*", "*.parquet")
